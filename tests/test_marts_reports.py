@@ -32,3 +32,26 @@ CASES = [
 def test_matches_reference_sql(spark, job, sql, folder, request):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+from stockroom.plans import ingest, ingest_sql  # noqa: E402
+
+INGEST_CASES = [
+    (ingest.run_drop_null_keys, ingest_sql.DROP_NULL_KEYS_SQL),
+    (ingest.run_dedupe_last_wins, ingest_sql.LAST_TAG_ROWS_SQL),
+    (ingest.run_group_having, ingest_sql.GROUP_HAVING_SQL),
+    (ingest.run_ingest_ratings, ingest_sql.RATINGS_TABLE_SQL),
+    (ingest.run_ingest_tags, ingest_sql.TAGS_TABLE_SQL),
+    (ingest.run_upsert_rating_batch, ingest_sql.RATINGS_TABLE_SQL),
+    (ingest.run_replay_ratings, ingest_sql.RATINGS_TABLE_SQL),
+    (ingest.run_replace_by_keys, ingest_sql.REPLACE_BY_KEYS_SQL),
+    (ingest.run_snapshot_table, ingest_sql.RATINGS_TABLE_SQL),
+    (ingest.run_check_unique, ingest_sql.CHECK_UNIQUE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", INGEST_CASES, ids=[c[0].__name__ for c in INGEST_CASES])
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_ingest_matches_reference_sql(spark, job, sql, folder, request):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(job(spark, data_dir), duck(data_dir), sql)
