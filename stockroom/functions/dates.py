@@ -13,7 +13,7 @@ def safe_date(month: str | Column, day: str | Column) -> Column:
     """
     m = F.col(month) if isinstance(month, str) else month
     d = F.col(day) if isinstance(day, str) else day
-    return F.try_to_date(F.concat(m, F.lit("-"), d.cast("string")), F.lit("yyyy-M-d"))
+    return F.try_to_date(F.concat(m, F.lit("-"), d.cast("string")), "yyyy-M-d")
 
 
 def period_start(grain: str, day: str | Column) -> Column:
