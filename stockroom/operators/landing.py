@@ -230,3 +230,34 @@ def verify_manifests(files: DataFrame) -> DataFrame:
         F.when(lp, F.coalesce(F.col("l_size") == F.col("size"), F.lit(False))).alias("size_ok"),
         F.when(lp, F.coalesce(F.col("l_md5") == F.col("md5"), F.lit(False))).alias("md5_ok"),
         F.when(lp, F.coalesce(F.col("l_rows") == F.col("rows"), F.lit(False))).alias("rows_ok"))
+
+
+def compress_batches(files: DataFrame, marks: DataFrame, out_root: str) -> DataFrame:
+    """Write gzip copies of the .csv parts of batches marked for compression.
+
+    For each part P ending .csv of a marked batch: when P.gz already exists nothing is
+    written; otherwise P.gz, holding P's bytes, is written below ``out_root`` (a new
+    location; nothing is removed in place). The check reads every gzip copy back and
+    reports the MD5 of its decompressed bytes next to the original's size and MD5.
+    Loads read .csv and .csv.gz alike, ordering files by the name without .gz.
+    """
+    from stockroom.sources.files import gzip_files
+
+    marked = marks.where(F.col("compress")).select(*BATCH_COLS)
+    parts = (batch_files(files).where(is_part() & F.col("rel").endswith(".csv"))
+             .join(marked, BATCH_COLS, "left_semi").select("path", "content"))
+    gz = files.where(F.col("path").endswith(".gz")).select(
+        F.col("path").alias("gz_path"), F.col("content").alias("gz_content"))
+    both = parts.withColumn("gz_path", F.concat("path", F.lit(".gz"))).join(gz, "gz_path", "left")
+    base = both.select("path", "gz_path", F.octet_length("content").cast("bigint").alias("size"),
+                       F.md5("content").alias("md5"), "content", "gz_content")
+    existing = (base.where(F.col("gz_content").isNotNull())
+                .withColumn("content", F.col("gz_content")))
+    from stockroom.sources.files import gunzip
+    kept = existing.select("path", "gz_path", F.lit(False).alias("written"), "size", "md5",
+                           F.md5(gunzip("content")).alias("gz_md5"))
+    fresh = gzip_files(base.where(F.col("gz_content").isNull()).select("path", "content"), out_root)
+    new = (base.where(F.col("gz_content").isNull()).select("path", "gz_path", "size", "md5")
+           .join(fresh, "path")
+           .select("path", "gz_path", F.lit(True).alias("written"), "size", "md5", "gz_md5"))
+    return kept.unionByName(new)

@@ -85,3 +85,24 @@ def uncompressed(files: DataFrame) -> DataFrame:
     gz = F.col("path").endswith(".gz")
     return (files.where(~gz).unionByName(
         files.where(gz).withColumn("content", gunzip("content"))))
+
+
+def gzip_files(df: DataFrame, root: str) -> DataFrame:
+    """Sink: write each row's content gzip-compressed to ``root/<path>.gz``, read the
+    written file back and return (path, gz_md5), the MD5 of its decompressed bytes."""
+    import hashlib
+
+    def write(batches):
+        fs, base = _open_fs(root)
+        for pdf in batches:
+            sums = []
+            for p, c in zip(pdf["path"], pdf["content"]):
+                full = f"{base.rstrip('/')}/{p}.gz"
+                fs.create_dir(full.rsplit("/", 1)[0], recursive=True)
+                with fs.open_output_stream(full) as out:
+                    out.write(gzip.compress(bytes(c) if c is not None else b""))
+                with fs.open_input_stream(full) as back:
+                    sums.append(hashlib.md5(gzip.decompress(back.read())).hexdigest())
+            yield pd.DataFrame({"path": pdf["path"], "gz_md5": sums})
+
+    return df.select("path", "content").mapInPandas(write, "path string, gz_md5 string")
