@@ -32,6 +32,12 @@ class VersionedTable:
         v = self.versions()
         return v[-1] if v else None
 
+    def latest_before(self, version: int) -> int | None:
+        """Newest complete version older than ``version`` (what a retried write of
+        ``version`` must start from)."""
+        v = [x for x in self.versions() if x < version]
+        return v[-1] if v else None
+
     def path(self, version: int) -> str:
         return f"{self.root}/v={version:08d}"
 

@@ -9,6 +9,9 @@ them only when their measured size is under the threshold.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -248,3 +251,108 @@ def run_fct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_obt_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_wide(spark, data_dir)
+
+
+# Declared column tests: model -> (columns tested unique and not null, not-null only).
+WAREHOUSE_TESTS = {
+    "dim_product": (["product_key", "productid"], ["product_name"]),
+    "dim_address": (["address_key", "addressid"], []),
+    "dim_customer": (["customer_key", "customerid"], []),
+    "dim_credit_card": (["creditcardid"], ["creditcard_key", "cardtype"]),
+    "dim_order_status": (["order_status_key", "order_status"], []),
+    "dim_date": (["date_key", "date_day"], []),
+    "fct_sales": (["sales_key"], ["product_key", "customer_key", "creditcard_key",
+                                  "ship_address_key", "order_status_key", "order_date_key",
+                                  "salesorderid", "salesorderdetailid", "unitprice", "orderqty"]),
+    "obt_sales": (["sales_key"], ["salesorderid", "salesorderdetailid", "unitprice", "orderqty"]),
+}
+
+
+def model_tests(model: str, df: DataFrame) -> list[DataFrame]:
+    from stockroom.operators.quality import check_not_null, check_unique
+    unique, not_null = WAREHOUSE_TESTS[model]
+    tests = [check_not_null(df, model, unique + not_null)]
+    tests += [check_unique(df, model, [c]) for c in unique]
+    return tests
+
+
+def build_warehouse(spark: SparkSession, data_dir: str, warehouse_root: str,
+                    schema: str = "marts") -> DataFrame:
+    """Build and store every model in dependency order, then run all declared tests.
+
+    Dimensions and the fact are stored first; the wide table is built from the stored
+    models. Every test runs even when others fail, and failures are reported as rows
+    (model, column_name, test, failures) rather than raised.
+    """
+    from stockroom.operators.quality import run_tests
+    from stockroom.operators.store import materialize
+    t = sales_tables(spark, data_dir)
+    dims = star_dimensions(t)
+    names = {"product": "dim_product", "customer": "dim_customer",
+             "credit_card": "dim_credit_card", "address": "dim_address",
+             "order_status": "dim_order_status", "date": "dim_date"}
+    stored = {n: materialize(df, warehouse_root, names[n], "table", schema)
+              for n, df in dims.items()}
+    fact = materialize(fct_sales(t["order_headers"], t["order_details"]), warehouse_root,
+                       "fct_sales", "table", schema)
+    wide = materialize(obt_sales(fact, stored), warehouse_root, "obt_sales", "table", schema)
+    models = {names[n]: df for n, df in stored.items()} | {"fct_sales": fact, "obt_sales": wide}
+    tests = [t for m in WAREHOUSE_TESTS for t in model_tests(m, models[m])]
+    return run_tests(tests)
+
+
+def run_build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    from stockroom import session
+    return build_warehouse(spark, data_dir, session.scratch_dir(spark, "warehouse"))
+
+
+def run_obt_sales_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide sales table, stored as a table and read back."""
+    from stockroom import session
+    from stockroom.operators.store import materialize
+    return materialize(sales_wide(spark, data_dir), session.scratch_dir(spark, "obt"),
+                       "obt_sales", "table", "marts")
+
+
+def incremental_fact(spark: SparkSession, order_headers: DataFrame, order_details: DataFrame,
+                     table_root: str, state_path: str, upper: str | None = None) -> int | None:
+    """Transform only orders changed since the last run and upsert them by sales_key.
+
+    Orders with modifieddate at or after the recorded high-water mark (and before
+    ``upper`` when given) are transformed with their lines and upserted. The new mark
+    (``upper``, or just past the newest change seen) is recorded after the write. A run
+    with no new rows writes nothing. Returns the table version written, if any.
+    """
+    from stockroom import session
+    from stockroom.operators.merge import upsert
+    from stockroom.operators.store import VersionedTable
+    state = session.read_text_file(spark, state_path)
+    mark = json.loads(state)["mark"] if state else None
+    changed = order_headers
+    if mark is not None:
+        changed = changed.where(F.col("modifieddate") >= F.lit(mark).cast("timestamp_ntz"))
+    if upper is not None:
+        changed = changed.where(F.col("modifieddate") < F.lit(upper).cast("timestamp_ntz"))
+    newest = changed.agg(F.max("modifieddate").alias("m")).first()["m"]
+    if newest is None:
+        return None
+    table = VersionedTable(spark, table_root)
+    batch = fct_sales(changed, order_details)
+    version = table.write(upsert(table.read(), batch, ["sales_key"], [F.lit(0)]))
+    new_mark = upper if upper is not None else (
+        (newest + dt.timedelta(microseconds=1)).isoformat(sep=" "))
+    session.write_text_file(spark, state_path, json.dumps({"mark": new_mark}))
+    return version
+
+
+def run_incremental_fct_sales(spark: SparkSession, data_dir: str,
+                              first_upper: str = "2024-07-01 00:00:00") -> DataFrame:
+    """First run: orders changed before ``first_upper``; second run: everything since."""
+    from stockroom import session
+    from stockroom.operators.store import VersionedTable
+    t = sales_tables(spark, data_dir)
+    work = session.scratch_dir(spark, "incremental_fct_sales")
+    root, state = f"{work}/fct_sales", f"{work}/state/high_water_mark.json"
+    incremental_fact(spark, t["order_headers"], t["order_details"], root, state, first_upper)
+    incremental_fact(spark, t["order_headers"], t["order_details"], root, state)
+    return VersionedTable(spark, root).read()

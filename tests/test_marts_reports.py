@@ -55,3 +55,26 @@ INGEST_CASES = [
 def test_ingest_matches_reference_sql(spark, job, sql, folder, request):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_incremental_fact_equals_full_fact(spark, sf01):
+    assert_same(marts.run_incremental_fct_sales(spark, sf01), duck(sf01), marts_sql.FCT_SALES_SQL)
+
+
+def test_incremental_rerun_changes_nothing(spark, sf01, tmp_path):
+    from stockroom.sources.tables import sales_tables
+    t = sales_tables(spark, sf01)
+    root, state = str(tmp_path / "f"), str(tmp_path / "hwm.json")
+    assert marts.incremental_fact(spark, t["order_headers"], t["order_details"], root, state) == 1
+    assert marts.incremental_fact(spark, t["order_headers"], t["order_details"], root, state) is None
+
+
+def test_build_warehouse_reports_43_tests(spark, sf01, tmp_path):
+    out = marts.build_warehouse(spark, sf01, str(tmp_path / "wh")).collect()
+    assert len(out) == 43
+    got = {(r.model, r.column_name, r.test): r.failures for r in out}
+    assert got[("fct_sales", "sales_key", "unique")] == 0
+    assert got[("obt_sales", "sales_key", "not_null")] == 0
+    # Orders without a card still get the key of NULL, so the key is never NULL.
+    assert got[("fct_sales", "creditcard_key", "not_null")] == 0
+    assert got[("dim_order_status", "order_status", "not_null")] == 1
