@@ -57,7 +57,7 @@ def _open_bytes(path: str, limit: int) -> bytes:
         fs, p = pafs.FileSystem.from_uri(path)
     else:
         fs, p = pafs.LocalFileSystem(), path[len("file:"):] if path.startswith("file:") else path
-    with fs.open_input_stream(p) as raw:
+    with fs.open_input_stream(p, compression=None) as raw:
         if path.endswith(".gz"):
             with gzip.GzipFile(fileobj=raw) as g:
                 return g.read(limit)

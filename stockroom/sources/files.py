@@ -60,7 +60,7 @@ def write_files(df: DataFrame, root: str) -> DataFrame:
                 full = f"{base.rstrip('/')}/{p}"
                 fs.create_dir(full.rsplit("/", 1)[0], recursive=True)
                 data = bytes(c) if c is not None else b""
-                with fs.open_output_stream(full) as out:
+                with fs.open_output_stream(full, compression=None) as out:
                     out.write(data)
                 if has_time and pdf["modified_at"].iloc[i] is not None and os.path.exists(full):
                     ts = pd.Timestamp(pdf["modified_at"].iloc[i]).timestamp()
@@ -99,9 +99,9 @@ def gzip_files(df: DataFrame, root: str) -> DataFrame:
             for p, c in zip(pdf["path"], pdf["content"]):
                 full = f"{base.rstrip('/')}/{p}.gz"
                 fs.create_dir(full.rsplit("/", 1)[0], recursive=True)
-                with fs.open_output_stream(full) as out:
+                with fs.open_output_stream(full, compression=None) as out:
                     out.write(gzip.compress(bytes(c) if c is not None else b""))
-                with fs.open_input_stream(full) as back:
+                with fs.open_input_stream(full, compression=None) as back:
                     sums.append(hashlib.md5(gzip.decompress(back.read())).hexdigest())
             yield pd.DataFrame({"path": pdf["path"], "gz_md5": sums})
 
