@@ -124,10 +124,11 @@ def valid_table_batches(files: DataFrame, spec: TableSpec) -> DataFrame:
                                       & (F.col("table_name") == spec.table))
 
 
-def skipped_batches(files: DataFrame, spec: TableSpec) -> DataFrame:
-    """Batch folders of the table that are not loaded, with the reason."""
-    b = batch_files(files.select("path")).select(*BATCH_COLS).distinct().where(
-        (F.col("namespace") == spec.namespace) & (F.col("table_name") == spec.table))
+def skipped_batches(files: DataFrame, spec: TableSpec | None = None) -> DataFrame:
+    """Batch folders (of one table, or of all) that are not loaded, with the reason."""
+    b = batch_files(files.select("path")).select(*BATCH_COLS).distinct()
+    if spec is not None:
+        b = b.where((F.col("namespace") == spec.namespace) & (F.col("table_name") == spec.table))
     problems = validate_batches(files).groupBy(*BATCH_COLS).agg(
         F.concat_ws("; ", F.sort_array(F.collect_set("problem"))).alias("problems"))
     reason = (F.when(F.col("batch_id").endswith(".tmp"), F.lit("unfinished (.tmp)"))
@@ -193,25 +194,52 @@ def new_batch_id(now: dt.datetime | None = None) -> str:
 
 
 def drop_folders(spark: SparkSession, drop_root: str) -> DataFrame:
-    """Drop files (path, namespace, table_name, name, content) below ``drop/``."""
+    """Drop files (path, namespace, table_name, name, size, content) below ``drop/``.
+
+    The listing comes from the file system, so empty files are included; contents are
+    read by the executors.
+    """
     base = session.qualify(spark, drop_root).rstrip("/") + "/"
     rx = r"^drop/namespace=([^/]*)/table=([^/]*)/([^/]+)$"
-    files = session.glob_files(spark, f"{drop_root.rstrip('/')}/drop/namespace=*/table=*/*")
-    if not files:
-        return spark.createDataFrame([], "path string, namespace string, table_name string, "
-                                         "name string, size bigint, content binary")
-    df = spark.read.format("binaryFile").load(files)
+    found = session.glob_files(spark, f"{drop_root.rstrip('/')}/drop/namespace=*/table=*/*")
+    listing = spark.createDataFrame([(p[len(base):],) for p in found], "path string")
+    if not found:
+        return listing.select("path", *[F.lit(None).cast(t).alias(c) for c, t in
+                                        [("namespace", "string"), ("table_name", "string"),
+                                         ("name", "string"), ("size", "bigint"),
+                                         ("content", "binary")]])
     rel = F.expr(f"substring(path, {len(base) + 1})")
-    return (df.select(rel.alias("path"), "content", F.col("length").alias("size"))
+    content = spark.read.format("binaryFile").load(found).select(rel.alias("path"), "content")
+    return (listing.join(content, "path", "left")
+            .withColumn("content", F.coalesce("content", F.lit(b"").cast("binary")))
             .where(F.col("path").rlike(rx))
             .select("path", F.regexp_extract("path", rx, 1).alias("namespace"),
                     F.regexp_extract("path", rx, 2).alias("table_name"),
-                    F.regexp_extract("path", rx, 3).alias("name"), "size", "content"))
+                    F.regexp_extract("path", rx, 3).alias("name"),
+                    F.octet_length("content").cast("bigint").alias("size"), "content"))
+
+
+def landed_checksums(spark: SparkSession, landing_root: str) -> DataFrame | None:
+    """(namespace, table_name, name, md5) of every file listed in a landed manifest."""
+    found = session.glob_files(
+        spark, f"{landing_root.rstrip('/')}/landing/namespace=*/table=*/run_date=*/batch_id=*/manifest.json")
+    if not found:
+        return None
+    rx = r"/landing/namespace=([^/]*)/table=([^/]*)/run_date=[^/]*/batch_id=[^/]*/manifest.json$"
+    docs = spark.read.format("binaryFile").load(found).select(
+        F.regexp_extract("path", rx, 1).alias("namespace"),
+        F.regexp_extract("path", rx, 2).alias("table_name"),
+        F.from_json(F.col("content").cast("string"),
+                    "struct<files: array<struct<path: string, md5: string>>>").alias("m"))
+    return (docs.select("namespace", "table_name", F.explode("m.files").alias("e"))
+            .select("namespace", "table_name",
+                    F.regexp_replace("e.path", r"^parts/", "").alias("name"),
+                    F.col("e.md5").alias("md5")).distinct())
 
 
 def land_drop_files(spark: SparkSession, drop_root: str, landing_root: str, run_date: str,
                     now: dt.datetime | None = None, dry_run: bool = False,
-                    source: str = "manual") -> DataFrame:
+                    source: str = "manual", skip_landed: bool = False) -> DataFrame:
     """Land each drop folder's files byte for byte as a new batch with a manifest.
 
     Files are copied by the executors into ``batch_id=<id>.tmp/parts/``; the manifest
@@ -220,9 +248,12 @@ def land_drop_files(spark: SparkSession, drop_root: str, landing_root: str, run_
     loadable. A dry run returns the same summary and writes nothing. Landing the same
     source again makes another batch.
     """
-    drops = drop_folders(spark, drop_root)
+    drops = drop_folders(spark, drop_root).withColumn("md5", F.md5("content"))
+    already = landed_checksums(spark, landing_root) if skip_landed else None
+    if already is not None:
+        drops = drops.join(already, ["namespace", "table_name", "name", "md5"], "left_anti")
     entries = drops.select("namespace", "table_name", "name", "size",
-                           F.md5("content").alias("md5"), data_row_count("content").alias("rows"))
+                           "md5", data_row_count("content").alias("rows"))
     summary = (entries.groupBy("namespace", "table_name")
                .agg(F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"),
                     F.sum("rows").alias("rows"),
@@ -314,12 +345,8 @@ def sweep_drop_folders(spark: SparkSession, drop_root: str, landing_root: str, t
     column is missing); one folder's failure does not stop the others. Files already
     landed with the same name and checksum are not landed again.
     """
-    pending = drop_folders(spark, drop_root)
-    already = _landed_checksums(spark, landing_root)
-    if already is not None:
-        pending = pending.join(already, ["namespace", "table_name", "name", "md5"], "left_anti") \
-            if "md5" in pending.columns else pending
-    landed = land_drop_files(spark, drop_root, landing_root, run_date, now).collect()
+    landed = land_drop_files(spark, drop_root, landing_root, run_date, now,
+                             skip_landed=True).collect()
     files = list_tree(spark, landing_root)
     out = []
     for b in landed:
@@ -351,6 +378,3 @@ def sweep_drop_folders(spark: SparkSession, drop_root: str, landing_root: str, t
     return spark.createDataFrame(out, "namespace string, table_name string, files bigint, "
                                       "records bigint, keys bigint, status string")
 
-
-def _landed_checksums(spark: SparkSession, landing_root: str):
-    return None

@@ -72,3 +72,8 @@ def run_append_observations(spark: SparkSession, data_dir: str,
         append_observations(spark, part, f"{work}/observations", f"{work}/quarantine",
                             dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     return read_observation_table(spark, f"{work}/observations")
+
+
+def run_quarantined_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error payloads set aside by the weather jobs, with request id and arrival time."""
+    return quarantine(read_table(spark, data_dir, "weather_payloads"))

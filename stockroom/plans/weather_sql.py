@@ -21,3 +21,8 @@ SELECT city, day, daily_avg,
                             ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS moving_avg
 FROM d
 """
+
+QUARANTINED_PAYLOADS_SQL = """
+SELECT request_id, received_at, payload FROM weather_payloads
+WHERE json_type(payload, '$.current') IS DISTINCT FROM 'OBJECT'
+"""
