@@ -211,10 +211,24 @@ def star_dimensions(t: dict[str, DataFrame], names=tuple(STAR)) -> dict[str, Dat
     return {n: makers[n]() for n in names}
 
 
-def sales_wide(spark: SparkSession, data_dir: str, dims=tuple(STAR)) -> DataFrame:
-    """The wide sales table from the export in ``data_dir``, with the named dimensions."""
+def order_year(year: int) -> Column:
+    """Orders whose order date falls in ``year``, as a range the Parquet scan can use to
+    skip row groups (the calendar day of an order is its order date)."""
+    lo = F.lit(f"{year:04d}-01-01 00:00:00").cast("timestamp_ntz")
+    hi = F.lit(f"{year + 1:04d}-01-01 00:00:00").cast("timestamp_ntz")
+    return (F.col("orderdate") >= lo) & (F.col("orderdate") < hi)
+
+
+def sales_wide(spark: SparkSession, data_dir: str, dims=tuple(STAR),
+               orders_where: Column | None = None) -> DataFrame:
+    """The wide sales table from the export in ``data_dir``, with the named dimensions.
+
+    ``orders_where`` restricts the fact to some orders before any join (dimensions are
+    still built from all rows), so a report on one year reads and joins only that year.
+    """
     t = sales_tables(spark, data_dir)
-    return obt_sales(fct_sales(t["order_headers"], t["order_details"]), star_dimensions(t, dims))
+    headers = t["order_headers"] if orders_where is None else t["order_headers"].where(orders_where)
+    return obt_sales(fct_sales(headers, t["order_details"]), star_dimensions(t, dims))
 
 
 def run_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:

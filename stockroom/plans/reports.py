@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from stockroom.functions.dates import period_start
 from stockroom.functions.keys import natural_key, sequence_key
 from stockroom.functions.text import like
-from stockroom.plans.marts import sales_wide
+import re
+
+from stockroom.plans.marts import order_year, sales_wide
 from stockroom.sources.tables import read_table
 
 
@@ -195,13 +197,23 @@ def run_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_values(sales_wide(spark, data_dir, ("product",)), "product_category_name")
 
 
-def run_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_sales(sales_wide(spark, data_dir, ("product", "date")), "%", "2024")
+def exact_year(pattern: str) -> int | None:
+    """The year a LIKE pattern names when it holds no wildcard, else None."""
+    return int(pattern) if re.fullmatch(r"\d{4}", pattern) else None
+
+
+def run_monthly_sales(spark: SparkSession, data_dir: str, category: str = "%",
+                      year: str = "2024") -> DataFrame:
+    y = exact_year(year)
+    obt = sales_wide(spark, data_dir, ("product", "date"),
+                     order_year(y) if y is not None else None)
+    return monthly_sales(obt, category, year)
 
 
-def run_revenue_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    obt = sales_wide(spark, data_dir, ("product", "address", "order_status", "date"))
-    return revenue_breakdown(obt, 2024)
+def run_revenue_breakdown(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    obt = sales_wide(spark, data_dir, ("product", "address", "order_status", "date"),
+                     order_year(year))
+    return revenue_breakdown(obt, year)
 
 
 def run_top_products_report(spark: SparkSession, data_dir: str) -> DataFrame:

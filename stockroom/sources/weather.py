@@ -51,7 +51,8 @@ def quarantine(payloads: DataFrame) -> DataFrame:
 def flatten_observations(payloads: DataFrame) -> DataFrame:
     """One observation per distinct request id with a success payload.
 
-    Repeated deliveries share a request id and are identical, so the duplicate drop is a
+    Repeated deliveries share a request id and are identical. Payloads are parsed where
+    they are read and only the small flat rows are shuffled for the duplicate drop, a
     hash aggregate with a map-side partial step.
     """
-    return flatten_payloads(payloads.dropDuplicates(["request_id"]))
+    return flatten_payloads(payloads).dropDuplicates(["request_id"])

@@ -1,9 +1,10 @@
 """Continuous weather ingestion: parse, drop repeated deliveries, quarantine errors.
 
-Repeated deliveries may arrive long after the first, so no watermark can bound the
-duplicate state. Instead each micro-batch drops duplicates within itself and then
-anti-joins against the request ids already stored; the stored table is the state, and it
-lives in shared storage rather than in the stream's state store. Late rows are kept.
+A repeated delivery may arrive long after the first, so no watermark can bound how long a
+request id must be remembered. The stream drops duplicates by request id in Spark's state
+store, partitioned by id across the cluster and checkpointed with the stream's progress,
+so a restart still recognises ids seen before it. Payloads are parsed before the
+duplicate check, so the state and the shuffle carry small flat rows. Late rows are kept.
 """
 
 from __future__ import annotations
@@ -13,40 +14,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockroom import session
-from stockroom.sources.weather import OBSERVATION_COLS, flatten_payloads, quarantine
+from stockroom.sources.weather import OBSERVATION_COLS, observation_fields, parse_payloads
 
 PAYLOAD_SCHEMA = "request_id string, received_at timestamp_ntz, payload string"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _stored(spark: SparkSession, root: str, before: int) -> DataFrame | None:
-    if not session.list_dirs(spark, f"{root.rstrip('/')}/batch=*"):
-        return None
-    return spark.read.parquet(root).where(F.col("batch") < before)
+def write_micro_batch(table_root: str, quarantine_root: str, rows: DataFrame, batch_id: int) -> None:
+    """Write one micro-batch's observations and error payloads to ``batch=<id>`` folders.
 
-
-def process_micro_batch(spark: SparkSession, table_root: str, quarantine_root: str,
-                        payloads: DataFrame, batch_id: int) -> None:
-    """Append the new observations and error payloads of one micro-batch.
-
-    Output lands in ``batch=<id>`` folders written with overwrite, so a retry rewrites
-    only its own folder, and duplicates are checked against earlier folders only.
+    Folders are written with overwrite, so a retried micro-batch (which sees the same
+    input and state) rewrites only its own output.
     """
-    rows = flatten_payloads(payloads.dropDuplicates(["request_id"]))
-    seen = _stored(spark, table_root, batch_id)
-    if seen is not None:
-        rows = rows.join(seen.select("request_id"), "request_id", "left_anti")
-    rows.write.mode("overwrite").parquet(f"{table_root.rstrip('/')}/batch={batch_id}")
-    errors = quarantine(payloads)
-    errors.write.mode("overwrite").parquet(f"{quarantine_root.rstrip('/')}/batch={batch_id}")
+    rows = rows.persist()
+    try:
+        rows.where("is_success").select("request_id", *OBSERVATION_COLS).write.mode("overwrite") \
+            .parquet(f"{table_root.rstrip('/')}/batch={batch_id}")
+        rows.where(~F.col("is_success")).select("request_id", "received_at", "payload") \
+            .write.mode("overwrite").parquet(f"{quarantine_root.rstrip('/')}/batch={batch_id}")
+    finally:
+        rows.unpersist()
 
 
 def start(spark: SparkSession, source_dir: str, table_root: str, quarantine_root: str,
-          checkpoint: str, max_files_per_trigger: int = 1,
-          available_now: bool = True) -> StreamingQuery:
+          checkpoint: str, max_files_per_trigger: int = 1, available_now: bool = True,
+          rocksdb_state: bool = True) -> StreamingQuery:
+    """Start the stream over payload files arriving in ``source_dir``.
+
+    With ``rocksdb_state`` the duplicate state is kept in RocksDB on executor disks
+    rather than on the JVM heap (set before the stream's first start).
+    """
+    if rocksdb_state:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     stream = (spark.readStream.schema(PAYLOAD_SCHEMA)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
-    writer = (stream.writeStream.foreachBatch(
-        lambda df, bid: process_micro_batch(spark, table_root, quarantine_root, df, bid))
+    parsed = parse_payloads(stream).select(
+        "request_id", "received_at", "payload", "is_success", *observation_fields())
+    # Error payloads keep their raw text; success rows need only the parsed fields.
+    slim = parsed.withColumn("payload", F.when(~F.col("is_success"), F.col("payload")))
+    unique = slim.dropDuplicates(["request_id"])
+    writer = (unique.writeStream.foreachBatch(
+        lambda df, bid: write_micro_batch(table_root, quarantine_root, df, bid))
         .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
