@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the keyed loads, over the landed row tables."""
+"""Expected-result SQL (DuckDB dialect) for the keyed loads, over the landed row tables."""
 
 _LAST = """
 SELECT {cols} FROM (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the landing-zone jobs, over landing_files."""
+"""Expected-result SQL (DuckDB dialect) for the landing-zone jobs, over landing_files."""
 
 _RE = r"^landing/namespace=([^/]*)/table=([^/]*)/run_date=([^/]*)/batch_id=([^/]*)/(.+)$"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the star schema, over the export tables as views.
+"""Expected-result SQL (DuckDB dialect) for the star schema, over the export tables as views.
 
 Used by the test suite as an independent statement of what each model returns.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sales reports, over the export tables as views."""
+"""Expected-result SQL (DuckDB dialect) for the sales reports, over the export tables as views."""
 
 from stockroom.plans.marts_sql import over_obt
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the weather jobs, over weather_payloads."""
+"""Expected-result SQL (DuckDB dialect) for the weather jobs, over weather_payloads."""
 
 FLATTEN_OBSERVATIONS_SQL = """
 SELECT DISTINCT request_id,

@@ -1,4 +1,4 @@
-"""Comparison helpers: Spark results against DuckDB reference SQL or expected rows."""
+"""Comparison helpers: Spark results against DuckDB expected-result SQL or expected rows."""
 
 from __future__ import annotations
 

@@ -20,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
-def test_matches_reference_sql(spark, job, sql, folder, request):
+def test_matches_expected_sql(spark, job, sql, folder, request):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
 

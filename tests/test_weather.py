@@ -5,13 +5,13 @@ from stockroom.sources.weather import flatten_observations, quarantine
 from tests.helpers import assert_same, duck, rows_of
 
 
-def test_flatten_matches_reference_sql(spark, sf01, odd):
+def test_flatten_matches_expected_sql(spark, sf01, odd):
     for d in (sf01, odd):
         assert_same(weather.run_flatten_observations(spark, d), duck(d),
                     weather_sql.FLATTEN_OBSERVATIONS_SQL)
 
 
-def test_daily_moving_average_matches_reference_sql(spark, sf01, odd):
+def test_daily_moving_average_matches_expected_sql(spark, sf01, odd):
     for d in (sf01, odd):
         assert_same(weather.run_weather_moving_average(spark, d), duck(d),
                     weather_sql.WEATHER_MOVING_AVERAGE_SQL)
