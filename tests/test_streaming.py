@@ -53,3 +53,19 @@ def test_weather_stream_drops_repeats_across_restarts(spark, tmp_path):
     weather.start(spark, f"{src}/*", table, quar, ckpt).awaitTermination()
     assert sorted(r.request_id for r in weather.read_table(spark, table).collect()) == ["r1", "r3"]
     assert [r.request_id for r in spark.read.parquet(quar).collect()] == ["r2"]
+
+
+def test_drop_folder_stream_loads_in_name_order(spark, tmp_path):
+    from stockroom.plans.landed import TableSpec
+    from stockroom.streaming import drop_folder
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    (drop / "b.csv").write_bytes(b"k,v\n1,late\n2,x,,\n3,y,z\n")
+    spec = TableSpec("n", "t", ("k",))
+    table, ckpt = str(tmp_path / "t"), str(tmp_path / "c")
+    drop_folder.start(spark, str(drop), spec, table, ckpt).awaitTermination()
+    # A file named earlier that arrives later does not override later-named files.
+    (drop / "a.csv").write_bytes(b"v,k\nearly,1\nfirst,4\n")
+    drop_folder.start(spark, str(drop), spec, table, ckpt).awaitTermination()
+    got = rows_of(drop_folder.read_table(spark, table).select("k", "v"))
+    assert got == [("1", "late"), ("2", "x"), ("4", "first")]
