@@ -59,23 +59,15 @@ def spec_for(namespace: str, table: str) -> TableSpec:
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
     """Files of a landing tree as (path, size, modified_at, content); content is read
     for manifests only, straight from the files, and is NULL for the rest."""
-    jvm = spark.sparkContext._jvm
     base = session.qualify(spark, root).rstrip("/") + "/"
-    fs, p = session._fs(spark, root)
-    it = fs.listFiles(p, True)
-    rows = []
-    while it.hasNext():
-        st = it.next()
-        path = str(st.getPath().toString())
-        rows.append((path[len(base):], int(st.getLen()),
-                     dt.datetime.fromtimestamp(st.getModificationTime() / 1000, dt.timezone.utc)
-                     .replace(tzinfo=None)))
-    del jvm
+    rows = [(rel, size, dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).replace(tzinfo=None))
+            for rel, size, ms in session.list_tree_meta(spark, root)]
     listing = spark.createDataFrame(rows, "path string, size bigint, modified_at timestamp_ntz")
-    manifests = [base + r[0] for r in rows if r[0].endswith("/manifest.json")]
-    if not manifests:
+    if not any(r[0].endswith("/manifest.json") for r in rows):
         return listing.withColumn("content", F.lit(None).cast("binary"))
-    content = (spark.read.format("binaryFile").load(manifests)
+    # One glob for all manifests, so the read lists folders once instead of per path.
+    pattern = f"{root.rstrip('/')}/landing/namespace=*/table=*/run_date=*/batch_id=*/manifest.json"
+    content = (spark.read.format("binaryFile").load(pattern)
                .select(F.expr(f"substring(path, {len(base) + 1})").alias("path"), "content"))
     return listing.join(content, "path", "left")
 
@@ -146,10 +138,15 @@ def load_landed(spark: SparkSession, root: str, spec: TableSpec, table_root: str
     .csv and .csv.gz parts read alike; headers are unioned by name. With ``table_root``
     the result is stored as a new table version and optionally snapshotted.
     """
-    files = list_tree(spark, root)
-    for r in skipped_batches(files, spec).collect():
-        log.warning("skipping batch %s/%s: %s", r["run_date"], r["batch_id"], r["reason"])
-    parts = [r["path"] for r in batch_parts(files, valid_table_batches(files, spec)).collect()]
+    # The listing is one small row per file (contents only for manifests); it is kept in
+    # memory while the batch checks below run over it several times.
+    files = list_tree(spark, root).persist()
+    try:
+        for r in skipped_batches(files, spec).collect():
+            log.warning("skipping batch %s/%s: %s", r["run_date"], r["batch_id"], r["reason"])
+        parts = [r["path"] for r in batch_parts(files, valid_table_batches(files, spec)).collect()]
+    finally:
+        files.unpersist()
     records = read_batches(spark, root, parts, spec)
     if table_root is None:
         return load_records(records, spec)

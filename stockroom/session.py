@@ -57,16 +57,82 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"rename failed: {src} -> {dst}")
 
 
+def _arrow_fs(path: str):
+    """A pyarrow filesystem for ``path`` and the path inside it, or None when pyarrow has
+    no filesystem for the scheme (the Hadoop API is used then)."""
+    import pyarrow.fs as pafs
+    if "://" not in path:
+        return pafs.LocalFileSystem(), path[len("file:"):] if path.startswith("file:") else path
+    scheme = path.split("://", 1)[0]
+    try:
+        return pafs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1) if scheme == "s3a" else path)
+    except Exception:  # unknown scheme: fall back to the Hadoop API
+        return None
+
+
+def list_tree_meta(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:
+    """(relative path, size, modification time in ms) of every file below ``root``,
+    empty files included, from one recursive listing call."""
+    af = _arrow_fs(root)
+    if af is not None:
+        import pyarrow.fs as pafs
+        fs, base = af
+        base = base.rstrip("/")
+        try:
+            infos = fs.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True))
+        except FileNotFoundError:
+            return []
+        return sorted((i.path[len(base) + 1:], int(i.size), int(i.mtime_ns // 1_000_000))
+                      for i in infos if i.type == pafs.FileType.File)
+    qbase = qualify(spark, root).rstrip("/") + "/"
+    fs, p = _fs(spark, root)
+    it = fs.listFiles(p, True)
+    out = []
+    while it.hasNext():
+        st = it.next()
+        out.append((str(st.getPath().toString())[len(qbase):], int(st.getLen()),
+                    int(st.getModificationTime())))
+    return sorted(out)
+
+
 def glob_files(spark: SparkSession, pattern: str) -> list[str]:
-    """Qualified paths of the files matching a glob, in path order (metadata only)."""
-    fs, p = _fs(spark, pattern)
-    statuses = fs.globStatus(p)
-    if statuses is None:
-        return []
-    return sorted(str(s.getPath().toString()) for s in statuses if s.isFile())
+    """Qualified paths of the files matching a glob, in path order (metadata only).
+
+    Wildcards match within one path segment, as in a shell glob.
+    """
+    import fnmatch
+    parts = pattern.rstrip("/").split("/")
+    fixed = next((i for i, seg in enumerate(parts) if any(ch in seg for ch in "*?[")), len(parts))
+    if fixed == len(parts):
+        return [qualify(spark, pattern)] if exists(spark, pattern) else []
+    base = "/".join(parts[:fixed])
+    rest = parts[fixed:]
+    prefix = qualify(spark, base).rstrip("/")
+    out = []
+    for rel, _, _ in list_tree_meta(spark, base):
+        segs = rel.split("/")
+        if len(segs) == len(rest) and all(fnmatch.fnmatchcase(s, r) for s, r in zip(segs, rest)):
+            out.append(f"{prefix}/{rel}")
+    return sorted(out)
 
 
 def list_dirs(spark: SparkSession, pattern: str) -> list[str]:
+    """Qualified paths of the folders matching a glob whose last segment is the only one
+    with wildcards (``root/v=*``)."""
+    import fnmatch
+    base, last = pattern.rstrip("/").rsplit("/", 1)
+    af = _arrow_fs(base)
+    if af is not None:
+        import pyarrow.fs as pafs
+        fs, b = af
+        try:
+            infos = fs.get_file_info(pafs.FileSelector(b.rstrip("/"), recursive=False,
+                                                       allow_not_found=True))
+        except FileNotFoundError:
+            return []
+        prefix = qualify(spark, base).rstrip("/")
+        return sorted(f"{prefix}/{i.base_name}" for i in infos
+                      if i.type == pafs.FileType.Directory and fnmatch.fnmatchcase(i.base_name, last))
     fs, p = _fs(spark, pattern)
     statuses = fs.globStatus(p)
     if statuses is None:
