@@ -14,6 +14,7 @@ import datetime as dt
 import json
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -190,7 +191,8 @@ def new_batch_id(now: dt.datetime | None = None) -> str:
     return now.strftime("%Y%m%dT%H%M%SZ") + "_" + uuid.uuid4().hex[:8]
 
 
-def drop_folders(spark: SparkSession, drop_root: str) -> DataFrame:
+def drop_folders(spark: SparkSession, drop_root: str,
+                 only: tuple[str, str] | None = None) -> DataFrame:
     """Drop files (path, namespace, table_name, name, size, content) below ``drop/``.
 
     The listing comes from the file system, so empty files are included; contents are
@@ -198,7 +200,8 @@ def drop_folders(spark: SparkSession, drop_root: str) -> DataFrame:
     """
     base = session.qualify(spark, drop_root).rstrip("/") + "/"
     rx = r"^drop/namespace=([^/]*)/table=([^/]*)/([^/]+)$"
-    found = session.glob_files(spark, f"{drop_root.rstrip('/')}/drop/namespace=*/table=*/*")
+    ns, tb = only if only is not None else ("*", "*")
+    found = session.glob_files(spark, f"{drop_root.rstrip('/')}/drop/namespace={ns}/table={tb}/*")
     listing = spark.createDataFrame([(p[len(base):],) for p in found], "path string")
     if not found:
         return listing.select("path", *[F.lit(None).cast(t).alias(c) for c, t in
@@ -236,7 +239,8 @@ def landed_checksums(spark: SparkSession, landing_root: str) -> DataFrame | None
 
 def land_drop_files(spark: SparkSession, drop_root: str, landing_root: str, run_date: str,
                     now: dt.datetime | None = None, dry_run: bool = False,
-                    source: str = "manual", skip_landed: bool = False) -> DataFrame:
+                    source: str = "manual", skip_landed: bool = False,
+                    parallel: int = 4, only: tuple[str, str] | None = None) -> DataFrame:
     """Land each drop folder's files byte for byte as a new batch with a manifest.
 
     Files are copied by the executors into ``batch_id=<id>.tmp/parts/``; the manifest
@@ -245,7 +249,7 @@ def land_drop_files(spark: SparkSession, drop_root: str, landing_root: str, run_
     loadable. A dry run returns the same summary and writes nothing. Landing the same
     source again makes another batch.
     """
-    drops = drop_folders(spark, drop_root).withColumn("md5", F.md5("content"))
+    drops = drop_folders(spark, drop_root, only).withColumn("md5", F.md5("content"))
     already = landed_checksums(spark, landing_root) if skip_landed else None
     if already is not None:
         drops = drops.join(already, ["namespace", "table_name", "name", "md5"], "left_anti")
@@ -258,12 +262,11 @@ def land_drop_files(spark: SparkSession, drop_root: str, landing_root: str, run_
                         F.concat(F.lit("parts/"), F.col("name")).alias("path"), "size", "md5",
                         "rows"))).alias("entries"))
                .collect())
-    out = []
-    for r in summary:
+    def land(r):
         bid = new_batch_id(now)
-        out.append((r["namespace"], r["table_name"], run_date, bid, r["files"], r["bytes"], r["rows"]))
+        row = (r["namespace"], r["table_name"], run_date, bid, r["files"], r["bytes"], r["rows"])
         if dry_run:
-            continue
+            return row
         folder = (f"landing/namespace={r['namespace']}/table={r['table_name']}/"
                   f"run_date={run_date}/batch_id={bid}")
         tmp = f"{landing_root.rstrip('/')}/{folder}.tmp"
@@ -278,6 +281,11 @@ def land_drop_files(spark: SparkSession, drop_root: str, landing_root: str, run_
                     "files": [e.asDict() for e in r["entries"]], "notes": "landed from drop folder"}
         session.write_text_file(spark, f"{tmp}/manifest.json", json.dumps(manifest, indent=2))
         session.rename(spark, tmp, f"{landing_root.rstrip('/')}/{folder}")
+        return row
+
+    # Folders are independent batches: copy up to ``parallel`` of them at once.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(summary)))) as pool:
+        out = list(pool.map(land, summary))
     return spark.createDataFrame(out, "namespace string, table_name string, run_date string, "
                                       "batch_id string, files bigint, bytes bigint, rows bigint")
 
@@ -306,8 +314,8 @@ def run_ingest_flow(spark: SparkSession, drop_root: str, landing_root: str, tabl
     With no drop files the flow does nothing and returns the current table.
     """
     table = VersionedTable(spark, table_root)
-    landed = land_drop_files(spark, drop_root, landing_root, run_date, now).where(
-        (F.col("namespace") == spec.namespace) & (F.col("table_name") == spec.table)).collect()
+    landed = land_drop_files(spark, drop_root, landing_root, run_date, now,
+                             only=(spec.namespace, spec.table)).collect()
     if not landed:
         return table.read()
     bid = landed[0]["batch_id"]
@@ -334,44 +342,51 @@ def run_ingest_flow(spark: SparkSession, drop_root: str, landing_root: str, tabl
 
 def sweep_drop_folders(spark: SparkSession, drop_root: str, landing_root: str, tables_root: str,
                        run_date: str, now: dt.datetime | None = None,
-                       specs: list[TableSpec] = TABLE_SPECS) -> DataFrame:
+                       specs: list[TableSpec] = TABLE_SPECS, parallel: int = 4) -> DataFrame:
     """Land and load every drop folder that holds files, each into its own table.
 
     Per folder: files landed, data records read (after preamble and header), distinct
-    keys loaded, and 'ok', or 'failed' when the folder cannot load (for instance a key
-    column is missing); one folder's failure does not stop the others. Files already
-    landed with the same name and checksum are not landed again.
+    keys loaded, and 'ok', or 'failed' when the folder cannot load (it fails validation
+    or a key column is missing); one folder's failure does not stop the others. Records
+    still wider than their header are set aside under ``tables_root/_rejected``. Files
+    already landed with the same name and checksum are not landed again. Folders are
+    independent, so up to ``parallel`` of them are loaded at once as concurrent jobs.
     """
     landed = land_drop_files(spark, drop_root, landing_root, run_date, now,
-                             skip_landed=True).collect()
-    files = list_tree(spark, landing_root)
-    out = []
-    for b in landed:
-        try:
-            spec = spec_for(b["namespace"], b["table_name"])
-        except LookupError:
-            out.append((b["namespace"], b["table_name"], b["files"], None, None, "failed"))
-            continue
+                             skip_landed=True, parallel=parallel).collect()
+    files = list_tree(spark, landing_root).persist()
+    try:
+        failed = {r["batch_id"] for r in validate_batches(files).select("batch_id").distinct().collect()}
+        parts: dict[str, list[str]] = {}
+        for r in batch_files(files.select("path")).where(is_csv_part()).select("batch_id", "path").collect():
+            parts.setdefault(r["batch_id"], []).append(r["path"])
+    finally:
+        files.unpersist()
+    known = {(s.namespace, s.table): s for s in specs}
+
+    def one(b):
+        spec = known.get((b["namespace"], b["table_name"]))
         try:
-            this = ((F.col("namespace") == spec.namespace) & (F.col("table_name") == spec.table)
-                    & (F.col("batch_id") == b["batch_id"]))
-            if validate_batches(files).where(this).count():
+            if spec is None:
+                raise ValueError("no table spec")
+            if b["batch_id"] in failed:
                 raise ValueError("batch failed validation")
-            parts = [r["path"] for r in batch_parts(
-                files, batch_files(files.select("path")).where(this).select(*BATCH_COLS).distinct()
-            ).collect()]
-            records = read_batches(spark, landing_root, parts, spec, keep_raw=True)
+            records = read_batches(spark, landing_root, parts.get(b["batch_id"], []), spec,
+                                   keep_raw=True)
             good, wide = split_wide(records)
             loaded = load_records(good.drop("fields", "changed", "too_wide", "_fields", "_m"), spec)
-            table = VersionedTable(spark, f"{tables_root.rstrip('/')}/{spec.namespace}/{spec.table}")
-            version = table.write(loaded)
-            stored = table.read(version)
-            n_records = records.count()
+            folder = f"{spec.namespace}/{spec.table}"
+            wide.select("source_file", "_raw").write.mode("overwrite").parquet(
+                f"{tables_root.rstrip('/')}/_rejected/{folder}/batch_id={b['batch_id']}")
+            table = VersionedTable(spark, f"{tables_root.rstrip('/')}/{folder}")
+            stored = table.read(table.write(loaded))
             keys = stored.select(*spec.key).distinct().count()
-            out.append((spec.namespace, spec.table, b["files"], n_records, keys, "ok"))
+            return (spec.namespace, spec.table, b["files"], records.count(), keys, "ok")
         except (HeaderError, ValueError) as e:
             log.error("folder %s.%s failed: %s", b["namespace"], b["table_name"], e)
-            out.append((b["namespace"], b["table_name"], b["files"], None, None, "failed"))
+            return (b["namespace"], b["table_name"], b["files"], None, None, "failed")
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(landed)))) as pool:
+        out = list(pool.map(one, landed))
     return spark.createDataFrame(out, "namespace string, table_name string, files bigint, "
                                       "records bigint, keys bigint, status string")
-

@@ -305,10 +305,17 @@ def build_warehouse(spark: SparkSession, data_dir: str, warehouse_root: str,
     names = {"product": "dim_product", "customer": "dim_customer",
              "credit_card": "dim_credit_card", "address": "dim_address",
              "order_status": "dim_order_status", "date": "dim_date"}
-    stored = {n: materialize(df, warehouse_root, names[n], "table", schema)
-              for n, df in dims.items()}
-    fact = materialize(fct_sales(t["order_headers"], t["order_details"]), warehouse_root,
-                       "fct_sales", "table", schema)
+    from concurrent.futures import ThreadPoolExecutor
+
+    # The dimensions and the fact depend only on the export, so they are stored as
+    # concurrent jobs; the wide table waits for all of them.
+    models = {names[n]: df for n, df in dims.items()}
+    models["fct_sales"] = fct_sales(t["order_headers"], t["order_details"])
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        done = dict(zip(models, pool.map(
+            lambda name: materialize(models[name], warehouse_root, name, "table", schema), models)))
+    stored = {n: done[names[n]] for n in dims}
+    fact = done["fct_sales"]
     wide = materialize(obt_sales(fact, stored), warehouse_root, "obt_sales", "table", schema)
     models = {names[n]: df for n, df in stored.items()} | {"fct_sales": fact, "obt_sales": wide}
     tests = [t for m in WAREHOUSE_TESTS for t in model_tests(m, models[m])]
