@@ -21,12 +21,11 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def versions(self) -> list[int]:
-        out = []
-        for d in session.list_dirs(self.spark, f"{self.root}/v=*"):
-            m = re.search(r"/v=(\d+)$", d)
-            if m and session.exists(self.spark, f"{d}/_SUCCESS"):
-                out.append(int(m.group(1)))
-        return sorted(out)
+        """Complete versions, oldest first (one listing and one existence check)."""
+        dirs = [(d, re.search(r"/v=(\d+)$", d)) for d in session.list_dirs(self.spark, f"{self.root}/v=*")]
+        dirs = [(d, int(m.group(1))) for d, m in dirs if m]
+        done = session.exists_many(self.spark, [f"{d}/_SUCCESS" for d, _ in dirs])
+        return sorted(v for (d, v), ok in zip(dirs, done) if ok)
 
     def current(self) -> int | None:
         v = self.versions()

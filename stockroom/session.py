@@ -47,6 +47,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def exists_many(spark: SparkSession, paths: list[str]) -> list[bool]:
+    """Whether each path exists, in one filesystem call where possible."""
+    if not paths:
+        return []
+    af = _arrow_fs(paths[0])
+    if af is None:
+        return [exists(spark, p) for p in paths]
+    import pyarrow.fs as pafs
+    fs, _ = af
+    local = [(_arrow_fs(p) or (None, p))[1] for p in paths]
+    return [i.type != pafs.FileType.NotFound for i in fs.get_file_info(local)]
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Publish a finished folder under its final name in one rename."""
     fs, p = _fs(spark, src)
