@@ -106,3 +106,11 @@ def replace_by_keys(target: DataFrame, batch: DataFrame, replace_keys: list[str]
     cols = [c for c in target.columns]
     return kept.unionByName(batch.select(*[c for c in batch.columns if c in cols]),
                             allowMissingColumns=True).select(*cols)
+
+
+def star_except(df: DataFrame, *cols: str) -> DataFrame:
+    """Every column but the listed ones, in their order (``SELECT * EXCEPT``)."""
+    unknown = [c for c in cols if c not in df.columns]
+    if unknown:
+        raise ValueError(f"columns {unknown} are not columns of {df.columns}")
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in cols])

@@ -185,6 +185,7 @@ def obt_sales(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     need only some attributes pass only those dimensions; an unused left join would
     otherwise still run.
     """
+    from stockroom.operators.merge import star_except
     out = fact
     attrs: list[str] = []
     for name in STAR:
@@ -195,7 +196,10 @@ def obt_sales(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         dim = F.broadcast(dim) if small else dim
         out = out.join(dim, fk, "left")
         attrs += [c for c in dims[name].columns if c != dk]
-    return out.select(*FACT_MEASURES, *attrs)
+    # Fact columns first, then each dimension's attributes; surrogate keys other than
+    # sales_key are dropped.
+    keys = [fk for fk, _, _ in STAR.values()]
+    return star_except(out.select(*fact.columns, *attrs), *keys)
 
 
 def star_dimensions(t: dict[str, DataFrame], names=tuple(STAR)) -> dict[str, DataFrame]:

@@ -102,9 +102,11 @@ def top_products_report(obt: DataFrame, time_grain: str = "month", top_n: int =
 def period_rollup(obt: DataFrame) -> DataFrame:
     """Weekly, monthly and quarterly metrics in one table keyed by (period_type, start).
 
-    Lines are first summed to order grain (an order falls on one day), then each order is
-    placed in its three periods and summed again, so the second shuffle carries one row
-    per order and period rather than one per line.
+    Lines are first summed to order grain (an order falls on one day and has one
+    customer), then each order is placed in its three periods and summed again, so the
+    second shuffle carries one row per order and period rather than one per line. Order
+    ids are unique among headers, so counting the order-grain rows counts distinct
+    orders, and only the customer count needs a distinct aggregate.
     """
     per_order = (obt.where(F.col("date_day").isNotNull())
                  .groupBy("date_day", "salesorderid", "customerid")
@@ -116,7 +118,7 @@ def period_rollup(obt: DataFrame) -> DataFrame:
                              "revenue", "lines")
             .groupBy("p.period_type", "p.period_start_date")
             .agg(F.sum("revenue").alias("revenue"),
-                 F.countDistinct("salesorderid").alias("orders"),
+                 F.count(F.lit(1)).alias("orders"),
                  F.sum("lines").cast("bigint").alias("lines"),
                  F.countDistinct("customerid").alias("customers")))
 
