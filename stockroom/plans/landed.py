@@ -132,12 +132,15 @@ def skipped_batches(files: DataFrame, spec: TableSpec | None = None) -> DataFram
 
 
 def load_landed(spark: SparkSession, root: str, spec: TableSpec, table_root: str | None = None,
-                snapshot_root: str | None = None, snapshot_date: str | None = None) -> DataFrame:
+                snapshot_root: str | None = None, snapshot_date: str | None = None,
+                since: str | None = None) -> DataFrame:
     """Load every valid landed batch of one table into a keyed text table.
 
     Unfinished (.tmp), superseded (.bak) and invalid batches are skipped and logged;
-    .csv and .csv.gz parts read alike; headers are unioned by name. With ``table_root``
-    the result is stored as a new table version and optionally snapshotted.
+    .csv and .csv.gz parts read alike; headers are unioned by name. With ``since`` only
+    batches with run_date >= since (as text) are read: a replay, upserted in one merge
+    into the stored table, which is not emptied first. With ``table_root`` the result is
+    stored as a new table version and optionally snapshotted.
     """
     # The listing is one small row per file (contents only for manifests); it is kept in
     # memory while the batch checks below run over it several times.
@@ -145,7 +148,10 @@ def load_landed(spark: SparkSession, root: str, spec: TableSpec, table_root: str
     try:
         for r in skipped_batches(files, spec).collect():
             log.warning("skipping batch %s/%s: %s", r["run_date"], r["batch_id"], r["reason"])
-        parts = [r["path"] for r in batch_parts(files, valid_table_batches(files, spec)).collect()]
+        chosen = valid_table_batches(files, spec)
+        if since is not None:
+            chosen = chosen.where(F.col("run_date") >= since)
+        parts = [r["path"] for r in batch_parts(files, chosen).collect()]
     finally:
         files.unpersist()
     records = read_batches(spark, root, parts, spec)

@@ -115,3 +115,17 @@ def test_record_numbers_do_not_depend_on_split_size(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == sorted((f"f{i}.csv", j + 1, str(i), str(j)) for i in range(6) for j in range(50))
+
+
+def test_record_numbers_across_file_splits(spark, tmp_path):
+    root = tmp_path / "split"
+    write(root / "big.csv", ("k,v\n" + "".join(f"{j},{j * 2}\n" for j in range(2000))).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        df = read_csv_text(spark, [str(root / "big.csv")], str(root), record_numbers=True,
+                           multi_line=False)
+        assert df.rdd.getNumPartitions() > 1
+        got = rows_of(df.select("source_row", "k"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == [(j + 1, str(j)) for j in range(2000)]

@@ -79,3 +79,18 @@ def test_dry_run_writes_nothing(spark, tmp_path):
                                  dry_run=True).collect()
     assert [(r.files, r.bytes, r.rows) for r in out] == [(2, 11, 2)]
     assert not (tmp_path / "landing").exists()
+
+
+def test_replay_since_equals_loading_everything(spark, tmp_path):
+    root = tmp_path / "tree"
+    batch(root, "links", "20250101", "20250101T000000Z_aaaaaaaa",
+          {"l1.csv": b"movieId,imdbId,tmdbId\n1,11,100.0\n2,22,200.0\n"})
+    batch(root, "links", "20250201", "20250201T000000Z_bbbbbbbb",
+          {"l1.csv": b"movieId,imdbId,tmdbId\n1,12,\n3,33,300.0\n"})
+    spec = landed.spec_for("cinema", "links")
+    full = landed.load_landed(spark, str(root), spec)
+    table = str(tmp_path / "t")
+    landed.load_landed(spark, str(root), spec, table)
+    again = landed.load_landed(spark, str(root), spec, table, since="20250201")
+    assert rows_of(again) == rows_of(full)
+    assert rows_of(landed.load_landed(spark, str(root), spec, table, since="20250201")) == rows_of(full)
