@@ -107,18 +107,14 @@ def date_spine(spark: SparkSession, start: str, end: str) -> DataFrame:
     return calendar_columns(days)
 
 
+CALENDAR_COLS = ["date_day", "prior_date_day", "next_date_day", "prior_year_date_day",
+                 "prior_year_over_year_date_day", "day_of_week", "day_of_week_name",
+                 "day_of_month", "day_of_year"]
+
+
 def calendar_columns(days: DataFrame) -> DataFrame:
-    d = F.col("date_day")
-    return days.select(
-        d,
-        F.date_sub(d, 1).alias("prior_date_day"),
-        F.date_add(d, 1).alias("next_date_day"),
-        F.add_months(d, -12).alias("prior_year_date_day"),
-        F.date_sub(d, 364).alias("prior_year_over_year_date_day"),
-        ((F.dayofweek(d) + 5) % 7 + 1).alias("day_of_week"),
-        F.date_format(d, "EEEE").alias("day_of_week_name"),
-        F.dayofmonth(d).alias("day_of_month"),
-        F.dayofyear(d).alias("day_of_year"))
+    """The calendar attributes of each ``date_day``."""
+    return _with_calendar(days.select("date_day")).select(*CALENDAR_COLS)
 
 
 def order_calendar(order_headers: DataFrame) -> DataFrame:
@@ -381,3 +377,57 @@ def run_incremental_fct_sales(spark: SparkSession, data_dir: str,
     incremental_fact(spark, t["order_headers"], t["order_details"], root, state, first_upper)
     incremental_fact(spark, t["order_headers"], t["order_details"], root, state)
     return VersionedTable(spark, root).read()
+
+
+def sales_lines(spark: SparkSession, data_dir: str, dims=tuple(STAR),
+                orders_where: Column | None = None) -> DataFrame:
+    """The rows of the wide sales table, joined on natural ids instead of hashed keys.
+
+    Each surrogate key is a one-to-one hash of its natural id, so joining on the id finds
+    the same dimension row while hashing nothing per line and comparing 8-byte ids
+    instead of 32-character strings. Statuses join null-safe, because a NULL status has
+    a dimension row of its own (the key of NULL). The date attributes are computed from
+    the order date, since the calendar spans every order date by construction. Columns
+    are named as in ``obt_sales``; attributes of a missing dimension row are NULL.
+    """
+    t = sales_tables(spark, data_dir)
+    headers = t["order_headers"] if orders_where is None else t["order_headers"].where(orders_where)
+    h = headers.select("salesorderid", F.col("customerid").alias("_customerid"),
+                       F.col("creditcardid").alias("_creditcardid"),
+                       F.col("shiptoaddressid").alias("_addressid"),
+                       F.col("status").alias("_status"), "orderdate")
+    d = t["order_details"].select("salesorderid", "salesorderdetailid",
+                                  F.col("productid").alias("_productid"), "unitprice", "orderqty")
+    out = (d.join(h, "salesorderid", "inner")
+           .withColumn("revenue", F.col("unitprice") * F.col("orderqty")))
+    if "product" in dims:
+        p = dim_product(t["products"], t["product_subcategories"]).drop("product_key")
+        out = out.join(F.broadcast(p), out["_productid"] == p["productid"], "left")
+    if "customer" in dims:
+        c = dim_customer(t["shoppers"]).drop("customer_key")
+        out = out.join(c, out["_customerid"] == c["customerid"], "left")
+    if "credit_card" in dims:
+        cc = dim_credit_card(t["order_headers"], t["credit_cards"]).drop("creditcard_key")
+        out = out.join(cc, out["_creditcardid"] == cc["creditcardid"], "left")
+    if "address" in dims:
+        a = dim_address(t["addresses"], t["provinces"]).drop("address_key")
+        out = out.join(a, out["_addressid"] == a["addressid"], "left")
+    if "order_status" in dims:
+        s = dim_order_status(t["order_headers"]).drop("order_status_key")
+        out = out.join(F.broadcast(s), out["_status"].eqNullSafe(s["order_status"]), "left")
+    if "date" in dims:
+        out = _with_calendar(out.withColumn("date_day", F.to_date("orderdate")))
+    return out.drop("_productid", "_customerid", "_creditcardid", "_addressid", "_status",
+                    "orderdate")
+
+
+def _with_calendar(df: DataFrame) -> DataFrame:
+    d = F.col("date_day")
+    return (df.withColumn("prior_date_day", F.date_sub(d, 1))
+            .withColumn("next_date_day", F.date_add(d, 1))
+            .withColumn("prior_year_date_day", F.add_months(d, -12))
+            .withColumn("prior_year_over_year_date_day", F.date_sub(d, 364))
+            .withColumn("day_of_week", (F.dayofweek(d) + 5) % 7 + 1)
+            .withColumn("day_of_week_name", F.date_format(d, "EEEE"))
+            .withColumn("day_of_month", F.dayofmonth(d))
+            .withColumn("day_of_year", F.dayofyear(d)))

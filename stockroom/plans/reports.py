@@ -14,7 +14,7 @@ from stockroom.functions.keys import natural_key, sequence_key
 from stockroom.functions.text import like
 import re
 
-from stockroom.plans.marts import order_year, sales_wide
+from stockroom.plans.marts import order_year, sales_lines
 from stockroom.sources.tables import read_table
 
 
@@ -196,7 +196,7 @@ def customer_keys(shoppers: DataFrame) -> DataFrame:
 # Jobs over a data folder holding the export tables.
 
 def run_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_values(sales_wide(spark, data_dir, ("product",)), "product_category_name")
+    return distinct_values(sales_lines(spark, data_dir, ("product",)), "product_category_name")
 
 
 def exact_year(pattern: str) -> int | None:
@@ -207,35 +207,35 @@ def exact_year(pattern: str) -> int | None:
 def run_monthly_sales(spark: SparkSession, data_dir: str, category: str = "%",
                       year: str = "2024") -> DataFrame:
     y = exact_year(year)
-    obt = sales_wide(spark, data_dir, ("product", "date"),
+    obt = sales_lines(spark, data_dir, ("product", "date"),
                      order_year(y) if y is not None else None)
     return monthly_sales(obt, category, year)
 
 
 def run_revenue_breakdown(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
-    obt = sales_wide(spark, data_dir, ("product", "address", "order_status", "date"),
+    obt = sales_lines(spark, data_dir, ("product", "address", "order_status", "date"),
                      order_year(year))
     return revenue_breakdown(obt, year)
 
 
 def run_top_products_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_products_report(sales_wide(spark, data_dir, ("product", "date")), "month", 3)
+    return top_products_report(sales_lines(spark, data_dir, ("product", "date")), "month", 3)
 
 
 def run_rank_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rank_in_period(sales_wide(spark, data_dir, ("product", "date")), 5)
+    return rank_in_period(sales_lines(spark, data_dir, ("product", "date")), 5)
 
 
 def run_share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return share_of_total(sales_wide(spark, data_dir, ("product", "date")))
+    return share_of_total(sales_lines(spark, data_dir, ("product", "date")))
 
 
 def run_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return period_rollup(sales_wide(spark, data_dir, ("customer", "date")))
+    return period_rollup(sales_lines(spark, data_dir, ("customer", "date")))
 
 
 def run_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    return country_growth(sales_wide(spark, data_dir, ("address", "date")))
+    return country_growth(sales_lines(spark, data_dir, ("address", "date")))
 
 
 def run_order_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,3 +78,12 @@ def test_build_warehouse_reports_43_tests(spark, sf01, tmp_path):
     # Orders without a card still get the key of NULL, so the key is never NULL.
     assert got[("fct_sales", "creditcard_key", "not_null")] == 0
     assert got[("dim_order_status", "order_status", "not_null")] == 1
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_natural_id_lines_equal_the_star_join(spark, folder, request):
+    from tests.helpers import rows_of
+    d = request.getfixturevalue(folder)
+    obt = marts.sales_wide(spark, d)
+    cols = [c for c in obt.columns if c != "sales_key"]
+    assert rows_of(marts.sales_lines(spark, d).select(*cols)) == rows_of(obt.select(*cols))
