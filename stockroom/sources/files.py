@@ -33,10 +33,11 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _open_fs(root: str):
+    """A pyarrow filesystem and path for ``root`` (local paths, file:, hdfs:, s3a: as s3:)."""
     import pyarrow.fs as pafs
     if "://" in root:
-        fs, base = pafs.FileSystem.from_uri(root)
-        return fs, base
+        uri = root.replace("s3a://", "s3://", 1) if root.startswith("s3a://") else root
+        return pafs.FileSystem.from_uri(uri)
     if root.startswith("file:"):
         root = root[len("file:"):]
     return pafs.LocalFileSystem(), root

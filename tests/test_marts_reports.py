@@ -1,6 +1,6 @@
 import pytest
 
-from stockroom.plans import marts, marts_sql, reports, reports_sql
+from stockroom.plans import ingest, ingest_sql, marts, marts_sql, reports, reports_sql
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -34,8 +34,6 @@ def test_matches_expected_sql(spark, job, sql, folder, request):
     assert_same(job(spark, data_dir), duck(data_dir), sql)
 
 
-from stockroom.plans import ingest, ingest_sql  # noqa: E402
-
 INGEST_CASES = [
     (ingest.run_drop_null_keys, ingest_sql.DROP_NULL_KEYS_SQL),
     (ingest.run_dedupe_last_wins, ingest_sql.LAST_TAG_ROWS_SQL),
