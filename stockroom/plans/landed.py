@@ -16,7 +16,7 @@ import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom import session
@@ -24,7 +24,7 @@ from stockroom.functions.text import data_row_count
 from stockroom.operators.landing import BATCH_COLS, batch_files, is_csv_part, valid_batches, validate_batches
 from stockroom.operators.merge import drop_null_keys, evolve_columns, upsert
 from stockroom.operators.store import VersionedTable, snapshot_table
-from stockroom.sources.csv import HeaderError, read_csv_text, read_headers, repair_records
+from stockroom.sources.csv import HeaderError, header_frame, read_csv_text, repair_records
 from stockroom.sources.files import write_files
 
 log = logging.getLogger(__name__)
@@ -170,26 +170,42 @@ def load_landed(spark: SparkSession, root: str, spec: TableSpec, table_root: str
 def evolve_schema(spark: SparkSession, root: str, spec: TableSpec,
                   auto_add_columns: bool = True) -> DataFrame:
     """How the table's column list grows over its valid batches: each column with its
-    position and the batch that first brought it. With ``auto_add_columns`` off, only
-    the first batch's columns are kept and later ones are reported in a warning."""
-    files = list_tree(spark, root)
-    parts = batch_parts(files, valid_table_batches(files, spec)).collect()
-    ordered = sorted(parts, key=lambda r: (r["run_date"], r["batch_id"],
-                                           r["rel"].removesuffix(".gz")))
-    heads = read_headers(spark, [f"{root.rstrip('/')}/{r['path']}" for r in ordered],
-                         spec.encoding, spec.skip_rows)
-    columns: list[str] | None = None
-    first_batch: dict[str, str] = {}
-    for r in ordered:
-        h = heads.get(f"{root.rstrip('/')}/{r['path']}") or []
-        if not h:
-            continue
-        new = evolve_columns(columns, h, auto_add_columns)
-        for c in new:
-            first_batch.setdefault(c, r["batch_id"])
-        columns = new
-    rows = [(c, i + 1, first_batch[c]) for i, c in enumerate(columns or [])]
-    return spark.createDataFrame(rows, "column_name string, position int, first_batch_id string")
+    position and the batch that first brought it.
+
+    Batches are taken in (run date, batch id) order and files in name order; a column's
+    place is its first appearance in that order, then its position in that header. With
+    ``auto_add_columns`` off, only the first header's columns are kept and the others
+    are reported in a warning.
+    """
+    files = list_tree(spark, root).persist()
+    try:
+        parts = batch_parts(files, valid_table_batches(files, spec)).collect()
+    finally:
+        files.unpersist()
+    base = root.rstrip("/")
+    meta = spark.createDataFrame(
+        [(f"{base}/{r['path']}", r["run_date"], r["batch_id"], r["rel"].removesuffix(".gz"))
+         for r in parts], "path string, run_date string, batch_id string, name string")
+    heads = header_frame(spark, [f"{base}/{r['path']}" for r in parts], spec.encoding,
+                         spec.skip_rows) if parts else None
+    if heads is None:
+        return spark.createDataFrame([], "column_name string, position int, first_batch_id string")
+    cols = (heads.join(meta, "path").select("run_date", "batch_id", "name",
+                                            F.posexplode("header").alias("pos", "column_name")))
+    first = (cols.groupBy("column_name")
+             .agg(F.min(F.struct("run_date", "batch_id", "name", "pos")).alias("f")))
+    if not auto_add_columns:
+        opening = first.agg(F.min(F.struct("f.run_date", "f.batch_id", "f.name")).alias("o")).first()["o"]
+        keep = ((F.col("f.run_date") == opening["run_date"]) & (F.col("f.batch_id") == opening["batch_id"])
+                & (F.col("f.name") == opening["name"]))
+        dropped = [r["column_name"] for r in first.where(~keep).select("column_name").collect()]
+        if dropped:
+            log.warning("ignoring new columns %s (auto_add_columns is off)", dropped)
+        first = first.where(keep)
+    # One row per distinct column name: a window over them all is small by construction.
+    order = Window.orderBy("f.run_date", "f.batch_id", "f.name", "f.pos")
+    return first.select("column_name", F.row_number().over(order).alias("position"),
+                        F.col("f.batch_id").alias("first_batch_id"))
 
 
 def new_batch_id(now: dt.datetime | None = None) -> str:

@@ -78,11 +78,9 @@ def parse_header(data: bytes, encoding: str, skip_rows: int) -> list[str] | None
     return next(csv.reader([line]), [])
 
 
-def read_headers(spark: SparkSession, paths: list[str], encoding: str = "utf-8",
-                 skip_rows: int = 0) -> dict[str, list[str] | None]:
-    """Header of every file, read by executor tasks from each file's first bytes."""
-    if not paths:
-        return {}
+def header_frame(spark: SparkSession, paths: list[str], encoding: str = "utf-8",
+                 skip_rows: int = 0) -> DataFrame:
+    """(path, header) of every file, read by executor tasks from each file's first bytes."""
     n = max(1, min(len(paths), spark.sparkContext.defaultParallelism * 4))
     listing = spark.createDataFrame([(p,) for p in paths], "path string").repartition(n)
 
@@ -94,7 +92,15 @@ def read_headers(spark: SparkSession, paths: list[str], encoding: str = "utf-8",
                 out.append(h)
             yield pd.DataFrame({"path": pdf["path"], "header": out})
 
-    rows = listing.mapInPandas(heads, "path string, header array<string>").collect()
+    return listing.mapInPandas(heads, "path string, header array<string>")
+
+
+def read_headers(spark: SparkSession, paths: list[str], encoding: str = "utf-8",
+                 skip_rows: int = 0) -> dict[str, list[str] | None]:
+    """Header of every file (one small row per file reaches the driver)."""
+    if not paths:
+        return {}
+    rows = header_frame(spark, paths, encoding, skip_rows).collect()
     return {r["path"]: (list(r["header"]) if r["header"] is not None else None) for r in rows}
 
 

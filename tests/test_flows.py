@@ -1,6 +1,7 @@
 """Landing flows on small trees the tests write: land, validate, load, sweep, ingest."""
 
 import datetime as dt
+import gzip
 import json
 
 from stockroom.plans import landed
@@ -94,3 +95,18 @@ def test_replay_since_equals_loading_everything(spark, tmp_path):
     again = landed.load_landed(spark, str(root), spec, table, since="20250201")
     assert rows_of(again) == rows_of(full)
     assert rows_of(landed.load_landed(spark, str(root), spec, table, since="20250201")) == rows_of(full)
+
+
+def test_evolve_schema_appends_new_columns_in_first_seen_order(spark, tmp_path):
+    root = tmp_path / "tree"
+    batch(root, "ratings", "20250101", "20250101T000000Z_aaaaaaaa",
+          {"r1.csv": b"userId,movieId\n1,2\n", "r2.csv": b"movieId,userId,rating\n2,1,3.0\n"})
+    batch(root, "ratings", "20250102", "20250102T000000Z_bbbbbbbb",
+          {"r1.csv.gz": gzip.compress(b"channel,userId,movieId\nweb,1,2\n")})
+    spec = landed.spec_for("cinema", "ratings")
+    got = rows_of(landed.evolve_schema(spark, str(root), spec))
+    assert sorted(got, key=lambda r: r[1]) == [
+        ("userId", 1, "20250101T000000Z_aaaaaaaa"), ("movieId", 2, "20250101T000000Z_aaaaaaaa"),
+        ("rating", 3, "20250101T000000Z_aaaaaaaa"), ("channel", 4, "20250102T000000Z_bbbbbbbb")]
+    fixed = rows_of(landed.evolve_schema(spark, str(root), spec, auto_add_columns=False))
+    assert sorted(r[0] for r in fixed) == ["movieId", "userId"]
