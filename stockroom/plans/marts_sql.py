@@ -101,3 +101,41 @@ LEFT JOIN dd ON f.order_date_key = dd.date_key
 def over_obt(select: str) -> str:
     """A report query over the wide table, with the wide table as a CTE."""
     return f"WITH obt_sales AS ({OBT_SALES_SQL})\n{select}"
+
+
+_MODEL_SQL = {
+    "dim_product": DIM_PRODUCT_SQL, "dim_address": DIM_ADDRESS_SQL,
+    "dim_customer": DIM_CUSTOMER_SQL, "dim_credit_card": DIM_CREDIT_CARD_SQL,
+    "dim_order_status": DIM_ORDER_STATUS_SQL, "dim_date": DIM_DATE_SQL,
+    "fct_sales": FCT_SALES_SQL, "obt_sales": OBT_SALES_SQL,
+}
+
+# The declared column tests: model -> (unique and not null, not null only).
+_TESTS = {
+    "dim_product": (["product_key", "productid"], ["product_name"]),
+    "dim_address": (["address_key", "addressid"], []),
+    "dim_customer": (["customer_key", "customerid"], []),
+    "dim_credit_card": (["creditcardid"], ["creditcard_key", "cardtype"]),
+    "dim_order_status": (["order_status_key", "order_status"], []),
+    "dim_date": (["date_key", "date_day"], []),
+    "fct_sales": (["sales_key"], ["product_key", "customer_key", "creditcard_key",
+                                  "ship_address_key", "order_status_key", "order_date_key",
+                                  "salesorderid", "salesorderdetailid", "unitprice", "orderqty"]),
+    "obt_sales": (["sales_key"], ["salesorderid", "salesorderdetailid", "unitprice", "orderqty"]),
+}
+
+
+def _warehouse_tests_sql() -> str:
+    parts = []
+    for model, (unique, not_null) in _TESTS.items():
+        for col in unique + not_null:
+            parts.append(f"SELECT '{model}' AS model, '{col}' AS column_name, 'not_null' AS test, "
+                         f"count(*) FILTER (WHERE {col} IS NULL) AS failures FROM {model}")
+        for col in unique:
+            parts.append(f"SELECT '{model}', '{col}', 'unique', count(*) FROM (SELECT {col} FROM "
+                         f"{model} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1)")
+    ctes = ",\n".join(f"{m} AS ({sql})" for m, sql in _MODEL_SQL.items())
+    return f"WITH {ctes}\n" + "\nUNION ALL\n".join(parts)
+
+
+WAREHOUSE_TESTS_SQL = _warehouse_tests_sql()

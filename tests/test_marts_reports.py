@@ -85,3 +85,8 @@ def test_natural_id_lines_equal_the_star_join(spark, folder, request):
     obt = marts.sales_wide(spark, d)
     cols = [c for c in obt.columns if c != "sales_key"]
     assert rows_of(marts.sales_lines(spark, d).select(*cols)) == rows_of(obt.select(*cols))
+
+
+def test_build_warehouse_matches_expected_sql(spark, sf01, tmp_path):
+    out = marts.build_warehouse(spark, sf01, str(tmp_path / "wh"))
+    assert_same(out, duck(sf01), marts_sql.WAREHOUSE_TESTS_SQL)
