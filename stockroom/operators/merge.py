@@ -3,10 +3,10 @@
 Keys compare as exact text: '17', ' 17', '17.0' and '017' are four keys. "Last" follows a
 load order given as columns (for landed rows: run date, batch id, file, row).
 
-The merge is one shuffle on the key: the existing table and the new rows are unioned,
-each row tagged with its precedence, and a row number over the key keeps the newest row.
-Spark plans ``row_number() == 1`` with a partial group limit before the shuffle, so a key
-repeated many times (a hot user, a re-sent batch) is cut down on the map side.
+The new rows are cut to the last row per key with ``row_number() == 1``, which Spark
+plans with a partial group limit before the shuffle, so a key repeated many times (a hot
+user, a re-sent batch) is cut down on the map side. The stored table is then anti-joined
+with the new keys and the new rows are added.
 """
 
 from __future__ import annotations
@@ -66,30 +66,26 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys: list[str], order: l
     """Insert new keys and replace the whole row of existing ones; never delete.
 
     ``batch`` may hold several rows per key; the last in ``order`` wins. Order columns
-    given by name (the lineage) are not stored in the table. An existing row
-    is replaced whole, so a NULL or absent column in the winning batch row erases the old
-    value. Running the same batch again gives the same table.
+    given by name (the lineage) are not stored in the table. An existing row is replaced
+    whole, so a NULL or absent column in the winning batch row erases the old value.
+    Running the same batch again gives the same table.
+
+    Only the batch is shuffled to pick its last rows. The stored table is anti-joined
+    with the batch's keys: adaptive execution broadcasts those keys when they are small,
+    so a small batch merged into a large table scans it without shuffling it, and falls
+    back to a sort-merge join (split for skewed keys) when the batch is large.
     """
     require_columns(batch, keys)
     order_names = {c for c in order if isinstance(c, str)}
     data_cols = [c for c in batch.columns if not c.startswith("_") and c not in order_names]
-    order_cols = _cols(order)
-    tagged = batch.select(*data_cols, F.lit(1).alias("_prec"),
-                          *[c.alias(f"_o{i}") for i, c in enumerate(order_cols)])
+    latest = dedupe_last_wins(batch, keys, order).select(*data_cols)
     if target is None:
-        columns = data_cols
-        combined = tagged
-    else:
-        require_columns(target, keys)
-        columns = evolve_columns(target.columns, data_cols, auto_add_columns)
-        old = target.select(*[c for c in target.columns if c in columns], F.lit(0).alias("_prec"))
-        combined = tagged.select(*[c for c in tagged.columns if c in columns or c.startswith("_")])
-        combined = old.unionByName(combined, allowMissingColumns=True)
-    ranks = [F.col("_prec").desc()] + [F.col(f"_o{i}").desc_nulls_last()
-                                       for i in range(len(order_cols))]
-    w = Window.partitionBy(*keys).orderBy(*ranks)
-    return (combined.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .select(*columns))
+        return latest
+    require_columns(target, keys)
+    columns = evolve_columns(target.columns, data_cols, auto_add_columns)
+    kept = target.join(latest.select(*keys), keys, "left_anti")
+    new = latest.select(*[c for c in data_cols if c in columns])
+    return kept.unionByName(new, allowMissingColumns=True).select(*columns)
 
 
 def replace_by_keys(target: DataFrame, batch: DataFrame, replace_keys: list[str]) -> DataFrame:
