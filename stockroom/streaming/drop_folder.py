@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockroom.operators.merge import dedupe_last_wins, drop_null_keys
+from stockroom.operators.merge import drop_null_keys, upsert_newest
 from stockroom.operators.store import VersionedTable
 from stockroom.plans.landed import TableSpec, data_columns, split_wide
 from stockroom.sources.csv import HeaderError, read_csv_text
@@ -52,8 +52,13 @@ def merge_files(spark: SparkSession, paths: list[str], spec: TableSpec, table_ro
     rows = (drop_null_keys(good, list(spec.key))
             .select(*cols, F.regexp_extract("_file", r"([^/]*?)(\.gz)?$", 1).alias("_name"),
                     F.col("source_row").alias("_row")))
-    combined = rows if stored is None else stored.unionByName(rows, allowMissingColumns=True)
-    table.write(dedupe_last_wins(combined, list(spec.key), ORDER), version)
+    if stored is not None:
+        for c in stored.columns:
+            if c not in rows.columns:
+                rows = rows.withColumn(c, F.lit(None).cast("string"))
+        stored = stored.select(*stored.columns, *[F.lit(None).cast("string").alias(c)
+                                                  for c in rows.columns if c not in stored.columns])
+    table.write(upsert_newest(stored, rows, list(spec.key), ORDER), version)
 
 
 def start(spark: SparkSession, drop_dir: str, spec: TableSpec, table_root: str,

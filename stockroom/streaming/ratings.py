@@ -1,8 +1,7 @@
 """Continuous ratings ingestion: each micro-batch is upserted into a versioned keyed table.
 
 The table keeps each row's arrival-order lineage (batch id, source file, source row), and
-a merge keeps, per key, the row that is last in that order among the stored row and the
-new ones. The final table is therefore the same whatever the grouping of batches into
+a merge replaces a stored row only with a row that comes later in that order. The final table is therefore the same whatever the grouping of batches into
 micro-batches and however often the stream is stopped and restarted. Late data is settled
 by arrival: a back-dated batch that lands later still wins.
 """
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockroom.operators.merge import dedupe_last_wins, drop_null_keys
+from stockroom.operators.merge import drop_null_keys, upsert_newest
 from stockroom.operators.store import VersionedTable
 
 RATING_ROWS_SCHEMA = ("batch_id string, run_date string, source_file string, source_row bigint, "
@@ -37,8 +36,8 @@ def merge_micro_batch(spark: SparkSession, table_root: str, rows: DataFrame, bat
                         F.col("source_file").alias("_source_file"),
                         F.col("source_row").alias("_source_row")))
     base = table.latest_before(version)
-    combined = incoming if base is None else table.read(base).unionByName(incoming)
-    table.write(dedupe_last_wins(combined, KEY, ARRIVAL), version)
+    stored = None if base is None else table.read(base)
+    table.write(upsert_newest(stored, incoming, KEY, ARRIVAL), version)
 
 
 def start(spark: SparkSession, source_dir: str, table_root: str, checkpoint: str,
