@@ -292,10 +292,9 @@ def land_drop_files(spark: SparkSession, drop_root: str, landing_root: str, run_
         folder = (f"landing/namespace={r['namespace']}/table={r['table_name']}/"
                   f"run_date={run_date}/batch_id={bid}")
         tmp = f"{landing_root.rstrip('/')}/{folder}.tmp"
-        copies = (drops.where((F.col("namespace") == r["namespace"])
-                              & (F.col("table_name") == r["table_name"]))
-                  .select(F.concat(F.lit("parts/"), F.col("name")).alias("path"), "content"))
-        write_files(copies, tmp).count()
+        write_files(folder_copies(spark, drop_root, r["namespace"], r["table_name"],
+                                  [e["path"] for e in r["entries"]], [e["size"] for e in r["entries"]]),
+                    tmp).count()
         manifest = {"namespace": r["namespace"], "table": r["table_name"], "run_date": run_date,
                     "batch_id": bid, "source": source,
                     "extracted_at": (now or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ"),
@@ -312,6 +311,24 @@ def land_drop_files(spark: SparkSession, drop_root: str, landing_root: str, run_
                                       "batch_id string, files bigint, bytes bigint, rows bigint")
 
 
+def folder_copies(spark: SparkSession, drop_root: str, namespace: str, table: str,
+                  parts: list[str], sizes: list[int]) -> DataFrame:
+    """(path under the batch folder, content) for one drop folder's files, reading only
+    those files; empty files, which the binary reader skips, are added as empty content."""
+    folder = f"{drop_root.rstrip('/')}/drop/namespace={namespace}/table={table}"
+    names = [p[len("parts/"):] for p in parts]
+    base = session.qualify(spark, folder).rstrip("/") + "/"
+    full = [f"{folder}/{n}" for n, size in zip(names, sizes) if size > 0]
+    empty = spark.createDataFrame([(f"parts/{n}", bytearray()) for n, size in zip(names, sizes)
+                                   if size == 0], "path string, content binary")
+    if not full:
+        return empty
+    read = spark.read.format("binaryFile").load(full).select(
+        F.concat(F.lit("parts/"), F.expr(f"substring(path, {len(base) + 1})")).alias("path"),
+        "content")
+    return read.unionByName(empty)
+
+
 def spec_encoding(namespace: str, table: str) -> str:
     try:
         return spec_for(namespace, table).encoding

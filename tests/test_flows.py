@@ -110,3 +110,18 @@ def test_evolve_schema_appends_new_columns_in_first_seen_order(spark, tmp_path):
         ("rating", 3, "20250101T000000Z_aaaaaaaa"), ("channel", 4, "20250102T000000Z_bbbbbbbb")]
     fixed = rows_of(landed.evolve_schema(spark, str(root), spec, auto_add_columns=False))
     assert sorted(r[0] for r in fixed) == ["movieId", "userId"]
+
+
+def test_landing_copies_bytes_including_empty_files(spark, tmp_path):
+    drop = tmp_path / "drop_root"
+    data = b"\xef\xbb\xbfmovieId,title\r\n1,\"A, The\"\r\n"
+    write(drop / "drop/namespace=cinema/table=movies/a.csv", data)
+    write(drop / "drop/namespace=cinema/table=movies/b.csv", b"")
+    land = tmp_path / "landing"
+    out = landed.land_drop_files(spark, str(drop), str(land), "20260105", NOW).collect()
+    folder = land / f"landing/namespace=cinema/table=movies/run_date=20260105/batch_id={out[0].batch_id}"
+    assert (folder / "parts/a.csv").read_bytes() == data
+    assert (folder / "parts/b.csv").read_bytes() == b""
+    manifest = json.loads((folder / "manifest.json").read_text())
+    assert [(f["path"], f["size"], f["rows"]) for f in manifest["files"]] == [
+        ("parts/a.csv", len(data), 1), ("parts/b.csv", 0, 0)]
