@@ -117,7 +117,8 @@ def period_rollup(obt: DataFrame) -> DataFrame:
     return (per_order.select(F.explode(periods).alias("p"), "salesorderid", "customerid",
                              "revenue", "lines")
             .groupBy("p.period_type", "p.period_start_date")
-            .agg(F.sum("revenue").alias("revenue"),
+            # The order-grain sums add up to the same exact total as summing the lines.
+            .agg(F.sum("revenue").cast("decimal(35,4)").alias("revenue"),
                  F.count(F.lit(1)).alias("orders"),
                  F.sum("lines").cast("bigint").alias("lines"),
                  F.countDistinct("customerid").alias("customers")))
