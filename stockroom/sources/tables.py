@@ -15,3 +15,13 @@ def sales_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     names = ["order_headers", "order_details", "products", "product_subcategories",
              "provinces", "addresses", "shoppers", "credit_cards"]
     return {n: read_table(spark, data_dir, n) for n in names}
+
+
+def scan(spark: SparkSession, source: str) -> DataFrame:
+    """Read a stored model by name, a Parquet path, or the result of a SQL query."""
+    text = source.lstrip().lower()
+    if text.startswith(("select ", "with ")):
+        return spark.sql(source)
+    if spark.catalog.tableExists(source):
+        return spark.table(source)
+    return spark.read.parquet(source)
