@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -22,6 +24,6 @@ def scan(spark: SparkSession, source: str) -> DataFrame:
     text = source.lstrip().lower()
     if text.startswith(("select ", "with ")):
         return spark.sql(source)
-    if spark.catalog.tableExists(source):
+    if re.fullmatch(r"[A-Za-z_][\w.]*", source) and spark.catalog.tableExists(source):
         return spark.table(source)
     return spark.read.parquet(source)

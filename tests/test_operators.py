@@ -146,3 +146,17 @@ def test_upsert_newest_ignores_older_rows(spark):
                                   "k string, v string, b string")
     got = rows_of(upsert_newest(target, batch, ["k"], ["b"]))
     assert got == [("1", "new", "B2"), ("2", "y", "B3"), ("3", "z", "B1")]
+
+
+def test_materialize_and_scan(spark, tmp_path):
+    from stockroom.operators.store import materialize, snapshot_table
+    from stockroom.sources.tables import scan
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string")
+    stored = materialize(df, str(tmp_path / "wh"), "demo_model", "table", " marts ")
+    assert rows_of(stored) == [(1, "a"), (2, "b")]
+    assert rows_of(scan(spark, "SELECT id FROM marts_demo_model WHERE v = 'b'")) == [(2,)]
+    materialize(df.where("id = 1"), str(tmp_path / "wh"), "demo_view", "view")
+    assert rows_of(scan(spark, "demo_view")) == [(1, "a")]
+    path = snapshot_table(df, str(tmp_path / "snap"), "20260105", "demo")
+    snapshot_table(df.where("id = 2"), str(tmp_path / "snap"), "20260105", "demo")
+    assert rows_of(scan(spark, path)) == [(2, "b")]
