@@ -28,6 +28,8 @@ def py_records(data: bytes, encoding="utf-8", skip_rows=0):
 @pytest.fixture()
 def tree(tmp_path):
     root = tmp_path / "tree"
+    # Made-up files with deliberately awkward text: a byte-order mark, CRLF, a quoted line
+    # break, tripled quotes, a repeated header name, surplus fields, no final newline.
     write(root / "in/a.csv",
           b'\xef\xbb\xbfk,a,a\r\n1,"x\nsecond",y\r\n2,"""artsy""",\r\n3,NA,"q,r"\r\n4,,z,,\r\n5')
     write(root / "in/b.csv", b"b,a,k\nB1,A1,6\nB2,,7")
@@ -77,6 +79,7 @@ def test_harmonize_rules():
 
 def test_trailing_comma_repair(spark, tmp_path):
     root = tmp_path / "t"
+    # Made-up records with deliberately broken widths.
     write(root / "r.csv", b'k,v\n1,x,,\n1,,\n1,x,y,\n1\n"a,b",c\n')
     got = {r.source_row: (r.fields, r.changed, r.too_wide)
            for r in raw_files.repair_trailing_commas(spark, str(root), "*.csv",

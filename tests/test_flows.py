@@ -43,6 +43,7 @@ def test_load_landed_last_row_wins_and_skips_bad_batches(spark, tmp_path):
 
 def test_land_then_ingest_flow_and_rerun(spark, tmp_path):
     drop = tmp_path / "drop_root"
+    # Made-up drop file with one all-empty surplus field and one too-wide record.
     write(drop / "drop/namespace=cinema/table=links/a.csv",
           b"movieId,imdbId,tmdbId\r\n5,55,500.0\r\n6,66,600.0,\r\n7,77,700.0,x\r\n")
     land = tmp_path / "landing"

@@ -16,6 +16,7 @@ def rating_rows(spark, rows):
 
 def test_ratings_stream_restart(spark, tmp_path):
     src, table, ckpt = str(tmp_path / "src"), str(tmp_path / "t"), str(tmp_path / "c")
+    # Made-up landed rows: a repeated key, an empty key, then a back-dated batch.
     first = [("B1", "20250101", "r1.csv", 1, "1", "10", "4.0", "1", None),
              ("B1", "20250101", "r1.csv", 2, "1", "10", "5.0", "2", None),
              ("B1", "20250101", "r1.csv", 3, "", "11", "1.0", "3", None)]
@@ -44,6 +45,7 @@ def test_ratings_micro_batch_retry_is_idempotent(spark, tmp_path):
 def test_weather_stream_drops_repeats_across_restarts(spark, tmp_path):
     src, table, quar, ckpt = (str(tmp_path / n) for n in ("src", "t", "q", "c"))
     t = dt.datetime(2025, 1, 1)
+    # Made-up payloads in the API's shape: a success, an error object.
     ok = '{"location": {"name": "A", "localtime": "2025-01-01 10:00", "utc_offset": "1.0"}, "current": {"temperature": 1}}'
     bad = '{"success": false, "error": {"code": 1}}'
     schema = "request_id string, received_at timestamp_ntz, payload string"
