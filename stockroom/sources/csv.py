@@ -161,7 +161,8 @@ def _scan(spark: SparkSession, paths: list[str], names: list[str], encoding: str
     # The scan position is taken straight off the scan, before any filter.
     out = df.select("*", F.col("_metadata.file_path").alias("_file"),
                     F.col("_metadata.file_block_start").alias("_blk"),
-                    F.monotonically_increasing_id().alias("_mid"))
+                    F.monotonically_increasing_id().alias("_mid"),
+                    F.col(f"`{names[0]}`").alias("_first"))
     if keep_raw:
         out = out.withColumn("_width", F.lit(len(names))).withColumn(
             "_pos", F.array(*[F.coalesce(F.col(f"`{n}`"), F.lit("")) for n in names]))
@@ -190,7 +191,7 @@ def empty_frame(spark: SparkSession, columns: list[str], record_numbers: bool) -
         fields.append(T.StructField("source_row", T.LongType()))
     fields += [T.StructField(c, T.StringType()) for c in columns]
     fields += [T.StructField("_file", T.StringType()), T.StructField("_blk", T.LongType()),
-               T.StructField("_mid", T.LongType())]
+               T.StructField("_mid", T.LongType()), T.StructField("_first", T.StringType())]
     return spark.createDataFrame([], T.StructType(fields))
 
 
@@ -202,7 +203,8 @@ def read_csv_text(spark: SparkSession, paths: list[str], root: str | None = None
 
     Output: ``source_file`` (relative to ``root`` when given), ``source_row`` when
     ``record_numbers`` (or preamble lines must be skipped), the unified columns in
-    first-seen order, and the lineage columns ``_file``, ``_blk``, ``_mid``. With
+    first-seen order, the lineage columns ``_file``, ``_blk``, ``_mid``, and ``_first``
+    (the record's value in its own file's first column). With
     ``keep_raw``, also ``_width`` (the file's header width), ``_pos`` (the fields in file
     order) and ``_raw`` (raw text of records whose width differs from the header).
     """
@@ -234,7 +236,8 @@ def read_csv_text(spark: SparkSession, paths: list[str], root: str | None = None
     df = df.withColumn("source_file", src)
     lead = ["source_file"] + (["source_row"] if number else [])
     extra = ["_width", "_pos", "_raw"] if keep_raw else []
-    return df.select(*lead, *[F.col(f"`{c}`") for c in cols], "_file", "_blk", "_mid", *extra)
+    return df.select(*lead, *[F.col(f"`{c}`") for c in cols], "_file", "_blk", "_mid", "_first",
+                     *extra)
 
 
 def record_fields(df: DataFrame) -> DataFrame:

@@ -132,3 +132,11 @@ def test_record_numbers_across_file_splits(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == [(j + 1, str(j)) for j in range(2000)]
+
+
+def test_select_by_header_uses_each_files_first_cell(spark, tmp_path):
+    root = tmp_path / "s2"
+    write(root / "a.csv", b"movieId,tmdbId\n1,10\n,11\n")
+    write(root / "b.csv", b"tmdbId,movieId\n20,2\n  ,3\n")
+    got = rows_of(raw_files.select_by_header(spark, str(root), "*.csv", ["movieId", "tmdbId"]))
+    assert got == [("a.csv", 1, "1", "10"), ("b.csv", 1, "2", "20")]
