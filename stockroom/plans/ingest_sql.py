@@ -44,9 +44,19 @@ SELECT * FROM t WHERE userid NOT IN (SELECT userid FROM b)
 UNION ALL SELECT * FROM b
 """
 
-CHECK_NOT_NULL_SQL = """
-UNPIVOT (SELECT {counts} FROM order_headers) ON COLUMNS(*) INTO NAME column_name VALUE failures
-"""
+# The columns of order_headers, in table order.
+ORDER_HEADER_COLUMNS = [
+    "salesorderid", "revisionnumber", "orderdate", "duedate", "shipdate", "status",
+    "onlineorderflag", "purchaseordernumber", "accountnumber", "customerid", "salespersonid",
+    "territoryid", "billtoaddressid", "shiptoaddressid", "shipmethodid", "creditcardid",
+    "creditcardapprovalcode", "currencyrateid", "subtotal", "taxamt", "freight", "totaldue",
+    "comment", "modifieddate", "rowguid",
+]
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT 'order_headers' AS model, '{c}' AS column_name, 'not_null' AS test, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS failures FROM order_headers"
+    for c in ORDER_HEADER_COLUMNS)
 
 _UNIQUE = """
 SELECT '{t}' AS model, '{name}' AS column_name, 'unique' AS test, count(*) AS failures FROM (

@@ -45,6 +45,7 @@ INGEST_CASES = [
     (ingest.run_replace_by_keys, ingest_sql.REPLACE_BY_KEYS_SQL),
     (ingest.run_snapshot_table, ingest_sql.RATINGS_TABLE_SQL),
     (ingest.run_check_unique, ingest_sql.CHECK_UNIQUE_SQL),
+    (ingest.run_check_not_null, ingest_sql.CHECK_NOT_NULL_SQL),
 ]
 
 
