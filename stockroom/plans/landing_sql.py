@@ -76,3 +76,17 @@ FROM landing_files
 WHERE regexp_matches(path, '^csv/.+/[^/]+$') AND path LIKE '%.csv'
   AND modified_at < TIMESTAMP '2026-01-01 00:00:00' - INTERVAL 60 DAY
 """
+
+# Line ends counted on the bytes as hex pairs: each LF, and each CR not followed by LF; a
+# last line without a break counts too.
+BUILD_MANIFEST_SQL = """
+WITH f AS (SELECT path, content, regexp_extract_all(hex(content), '..') AS l
+           FROM landing_files WHERE path LIKE 'drop/%' OR path LIKE 'csv/%')
+SELECT path, octet_length(content) AS size, md5(content) AS md5,
+       greatest(len(list_filter(l, lambda x: x = '0A'))
+                + len(list_filter(range(1, len(l) + 1),
+                                  lambda i: l[i] = '0D' AND (i = len(l) OR l[i + 1] <> '0A')))
+                + CASE WHEN len(l) > 0 AND l[len(l)] NOT IN ('0A', '0D') THEN 1 ELSE 0 END
+                - 1, 0) AS rows
+FROM f
+"""

@@ -15,6 +15,7 @@ CASES = [
     (landing.run_promote_batch, landing_sql.PROMOTE_BATCH_SQL),
     (landing.run_landing_retention, landing_sql.LANDING_RETENTION_SQL),
     (landing.run_file_retention, landing_sql.FILE_RETENTION_SQL),
+    (landing.run_build_manifest, landing_sql.BUILD_MANIFEST_SQL),
 ]
 
 
