@@ -167,6 +167,28 @@ def load_landed(spark: SparkSession, root: str, spec: TableSpec, table_root: str
     return stored
 
 
+def promoted_rows(spark: SparkSession, root: str, spec: TableSpec, run_date: str | None = None,
+                  batch_id: str | None = None) -> DataFrame:
+    """Records of the batch a load should read (the named one, else the greatest run date
+    and batch id), with lineage: run_date, batch_id, source_file and source_row. A batch
+    that does not exist is an error."""
+    from stockroom.operators.landing import resolve_batch
+    files = list_tree(spark, root).persist()
+    try:
+        rd, bid = resolve_batch(files, spec.namespace, spec.table, run_date, batch_id)
+        this = ((F.col("namespace") == spec.namespace) & (F.col("table_name") == spec.table)
+                & (F.col("run_date") == rd) & (F.col("batch_id") == bid))
+        parts = [r["path"] for r in batch_files(files.select("path")).where(this & is_csv_part())
+                 .collect()]
+    finally:
+        files.unpersist()
+    paths = [f"{root.rstrip('/')}/{p}" for p in sorted(parts)]
+    df = read_csv_text(spark, paths, root, encoding=spec.encoding, skip_rows=spec.skip_rows,
+                       record_numbers=True)
+    return df.select(F.lit(rd).alias("run_date"), F.lit(bid).alias("batch_id"), "source_file",
+                     "source_row", *data_columns(df))
+
+
 def evolve_schema(spark: SparkSession, root: str, spec: TableSpec,
                   auto_add_columns: bool = True) -> DataFrame:
     """How the table's column list grows over its valid batches: each column with its

@@ -126,3 +126,42 @@ def test_landing_copies_bytes_including_empty_files(spark, tmp_path):
     manifest = json.loads((folder / "manifest.json").read_text())
     assert [(f["path"], f["size"], f["rows"]) for f in manifest["files"]] == [
         ("parts/a.csv", len(data), 1), ("parts/b.csv", 0, 0)]
+
+
+def test_promoted_rows_and_missing_batch(spark, tmp_path):
+    import pytest
+    root = tmp_path / "tree"
+    batch(root, "links", "20250101", "20250101T000000Z_aaaaaaaa", {"l1.csv": b"movieId\n1\n"})
+    batch(root, "links", "20250102", "20250102T000000Z_bbbbbbbb", {"l1.csv": b"movieId\n2\n3\n"})
+    spec = landed.spec_for("cinema", "links")
+    got = rows_of(landed.promoted_rows(spark, str(root), spec))
+    folder = "landing/namespace=cinema/table=links/run_date=20250102/batch_id=20250102T000000Z_bbbbbbbb"
+    assert got == [("20250102", "20250102T000000Z_bbbbbbbb", f"{folder}/parts/l1.csv", 1, "2"),
+                   ("20250102", "20250102T000000Z_bbbbbbbb", f"{folder}/parts/l1.csv", 2, "3")]
+    with pytest.raises(LookupError):
+        landed.promoted_rows(spark, str(root), spec, batch_id="nope")
+
+
+def test_ingest_flow_stops_on_a_bad_batch(spark, tmp_path):
+    root = tmp_path / "tree"
+    batch(root, "links", "20250101", "20250101T000000Z_aaaaaaaa", {"l1.csv": b"movieId,imdbId\n1,11\n"})
+    spec = landed.spec_for("cinema", "links")
+    table = str(tmp_path / "t")
+    before = rows_of(landed.load_landed(spark, str(root), spec, table))
+    drop = tmp_path / "drop_root"
+    write(drop / "drop/namespace=cinema/table=links/readme.txt", b"not a csv\n")
+    out = landed.run_ingest_flow(spark, str(drop), str(tmp_path / "landing"), table, spec,
+                                 "20260105", None, NOW)
+    assert rows_of(out) == before
+
+
+def test_manifests_are_written_sorted_by_path(spark, tmp_path):
+    from stockroom.operators.landing import build_manifest
+    from stockroom.plans.landing import write_manifests
+    rows = [("drop/namespace=n/table=t/b.csv", 2, dt.datetime(2025, 1, 1), bytearray(b"k\n")),
+            ("drop/namespace=n/table=t/a.csv", 4, dt.datetime(2025, 1, 1), bytearray(b"k\n1\n"))]
+    files = spark.createDataFrame(rows, "path string, size bigint, modified_at timestamp_ntz, content binary")
+    assert write_manifests(build_manifest(files), str(tmp_path / "m")) == 1
+    doc = json.loads((tmp_path / "m/drop/namespace=n/table=t/manifest.json").read_text())
+    assert [(f["path"], f["size"], f["rows"]) for f in doc["files"]] == [
+        ("drop/namespace=n/table=t/a.csv", 4, 1), ("drop/namespace=n/table=t/b.csv", 2, 0)]
