@@ -42,3 +42,20 @@ def test_hot_key_merge(spark):
     got = {r.k: r.v for r in out.collect()}
     assert len(got) == 1 + (n - n // 3)
     assert got["hot"] == str(max(i for i in range(n) if i % 3 == 0))
+
+
+def test_results_do_not_depend_on_partition_count(spark, sf01):
+    from tests.helpers import rows_of
+    jobs = [lambda: ingest.load_rows(read_table(spark, sf01, "rating_rows"), ingest.RATING_KEY,
+                                     ingest.RATING_COLS),
+            lambda: reports.run_top_products_report(spark, sf01),
+            lambda: reports.run_sequence_key(spark, sf01)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = [rows_of(j()) for j in jobs]
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = [rows_of(j()) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many
