@@ -59,3 +59,17 @@ def test_results_do_not_depend_on_partition_count(spark, sf01):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_batch_at_a_time_equals_one_load_and_reloading_changes_nothing(spark, odd):
+    from tests.helpers import rows_of
+    rows = read_table(spark, odd, "rating_rows")
+    full = ingest.load_rows(rows, ingest.RATING_KEY, ingest.RATING_COLS)
+    batches = sorted((r.run_date, r.batch_id) for r in rows.select("run_date", "batch_id").distinct().collect())
+    table = None
+    for run_date, batch_id in batches:
+        part = rows.where((F.col("run_date") == run_date) & (F.col("batch_id") == batch_id))
+        table = ingest.load_rows(part, ingest.RATING_KEY, ingest.RATING_COLS, table)
+    assert rows_of(table) == rows_of(full)
+    again = ingest.load_rows(rows, ingest.RATING_KEY, ingest.RATING_COLS, full)
+    assert rows_of(again) == rows_of(full)
