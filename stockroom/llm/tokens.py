@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -16,11 +17,13 @@ import pyarrow as pa
 
 from stockroom.llm.words import SPACES, binary_array, text_bytes
 
-#: Distinct chunks a worker remembers before it starts afresh.
-REMEMBERED = 250_000
+#: A worker remembers the chunks it met since this many distinct ones, and as many before them.
+REMEMBERED = 500_000
 #: First bytes of characters that may be white space, and control characters that some
 #: definitions count as such. No text is cut before them.
 MAYBE_SPACE = SPACES | np.isin(np.arange(256), [0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3])
+LETTERS = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+STOPS = np.isin(np.arange(256), list(b".,;:!?"))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -28,15 +31,23 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def stop_cuts(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is a stop or comma after an ASCII letter, where letter runs end for all tokenizers."""
+    cut = STOPS[data]
+    cut[1:] &= LETTERS[data[:-1]]
+    return cut
+
+
 def space_cuts(data: np.ndarray, bounds: np.ndarray, closed: np.ndarray = MAYBE_SPACE) -> np.ndarray:
-    """Where chunks begin: at each text, and at each space that a visible character follows.
+    """Where chunks begin: at each text, at stops, and at each space that a visible character follows.
 
     Byte-level tokenizers join exactly that space to the word after it, so no token spans a cut.
     """
     cut = np.zeros(len(data), bool)
     cut[:-1] = (data[:-1] == 0x20) & ~closed[data[1:]]
-    ends = bounds[1:][(bounds[1:] > 0)]
-    cut[ends - 1] = False  # the next byte belongs to another text
+    cut |= stop_cuts(data)
+    ends = bounds[1:][bounds[:-1] < bounds[1:]] - 1
+    cut[ends[data[ends] == 0x20]] = False  # the next byte belongs to another text
     cut[bounds[:-1][bounds[:-1] < bounds[1:]]] = True
     return np.flatnonzero(cut)
 
@@ -67,18 +78,27 @@ class ChunkEncoder:
         first = [token["content"].encode()[0] for token in spec["added_tokens"]]
         self.closed = MAYBE_SPACE | np.isin(np.arange(256), first)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def chunk_ids(self, distinct: pa.Array) -> pa.Array:
         """The ids of each distinct chunk, as bytes."""
-        chunks = distinct.to_pylist()
-        new = [c for c in chunks if c not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = chunks
-        encoded = self.tokenizer.encode_batch_fast([c.decode("utf-8", "replace") for c in new],
+        found = []
+        missing = []
+        for at, chunk in enumerate(distinct.to_pylist()):
+            ids = self.known.get(chunk)
+            if ids is None:
+                ids = self.older.get(chunk)
+                if ids is None:
+                    missing.append((at, chunk))
+                else:
+                    self.known[chunk] = ids
+            found.append(ids)
+        encoded = self.tokenizer.encode_batch_fast([c.decode("utf-8", "replace") for _, c in missing],
                                                    add_special_tokens=False)
-        self.known.update((c, np.array(e.ids, np.uint32).tobytes()) for c, e in zip(new, encoded))
-        found = [self.known[c] for c in chunks]
+        for (at, chunk), one in zip(missing, encoded):
+            found[at] = self.known[chunk] = array("I", one.ids).tobytes()
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
         return binary_array(np.frombuffer(b"".join(found), np.uint8), np.fromiter(map(len, found), np.int64, len(found)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -88,6 +108,7 @@ class ChunkEncoder:
             inside = ~SPACES[data]
             first = inside.copy()
             first[1:] &= ~inside[:-1]
+            first |= stop_cuts(data)
             begins = bounds[:-1][bounds[:-1] < bounds[1:]]
             first[begins] = inside[begins]
             starts = np.flatnonzero(first)
