@@ -63,23 +63,20 @@ def lay_out(distinct: pa.Array, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 class ChunkEncoder:
-    """Encodes batches of texts as the library's own ``encode`` does, without added special tokens."""
+    """Encodes batches of texts chunk by chunk; subclasses encode the chunks not met before."""
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
+    #: White space never reaches the vocabulary, so words can be encoded one by one.
+    drops_space = False
+    closed = MAYBE_SPACE
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core for each Spark task
-        self.tokenizer = Tokenizer.from_file(path)
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        pattern = json.dumps(spec["pre_tokenizer"])
-        #: White space never reaches the vocabulary, so words can be encoded one by one.
-        self.drops_space = '"Removed"' in pattern
-        first = [token["content"].encode()[0] for token in spec["added_tokens"]]
-        self.closed = MAYBE_SPACE | np.isin(np.arange(256), first)
+    def __init__(self) -> None:
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
+    def encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
+        """The ids of each chunk, as little-endian 32-bit numbers."""
+        raise NotImplementedError
+
     def chunk_ids(self, distinct: pa.Array) -> pa.Array:
         """The ids of each distinct chunk, as bytes."""
         found = []
@@ -93,10 +90,8 @@ class ChunkEncoder:
                 else:
                     self.known[chunk] = ids
             found.append(ids)
-        encoded = self.tokenizer.encode_batch_fast([c.decode("utf-8", "replace") for _, c in missing],
-                                                   add_special_tokens=False)
-        for (at, chunk), one in zip(missing, encoded):
-            found[at] = self.known[chunk] = array("I", one.ids).tobytes()
+        for (at, chunk), ids in zip(missing, self.encode_chunks([chunk for _, chunk in missing])):
+            found[at] = self.known[chunk] = ids
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
         return binary_array(np.frombuffer(b"".join(found), np.uint8), np.fromiter(map(len, found), np.int64, len(found)))
@@ -125,7 +120,28 @@ class ChunkEncoder:
         return ids, np.diff(edges)
 
 
+class LibraryEncoder(ChunkEncoder):
+    """Gives the ids of the tokenizers library's own ``encode``, without added special tokens."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core for each Spark task
+        self.tokenizer = Tokenizer.from_file(path)
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        self.drops_space = '"Removed"' in json.dumps(spec["pre_tokenizer"])
+        first = [token["content"].encode()[0] for token in spec["added_tokens"]]
+        self.closed = MAYBE_SPACE | np.isin(np.arange(256), first)
+
+    def encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast([c.decode("utf-8", "replace") for c in chunks],
+                                                   add_special_tokens=False)
+        return [array("I", one.ids).tobytes() for one in encoded]
+
+
 @lru_cache(maxsize=2)
-def chunk_encoder(path: str) -> ChunkEncoder:
+def chunk_encoder(path: str) -> LibraryEncoder:
     """The worker's encoder for a vocabulary file, kept between tasks."""
-    return ChunkEncoder(path)
+    return LibraryEncoder(path)
