@@ -18,7 +18,7 @@ import pyarrow as pa
 from stockroom.llm.words import SPACES, binary_array, text_bytes
 
 #: A worker remembers the chunks it met since this many distinct ones, and as many before them.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 #: First bytes of characters that may be white space, and control characters that some
 #: definitions count as such. No text is cut before them.
 MAYBE_SPACE = SPACES | np.isin(np.arange(256), [0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3])

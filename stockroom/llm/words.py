@@ -18,7 +18,7 @@ SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 NEWLINE = np.arange(256) == 0x0A
 
 #: Text bytes worked on at a time; one longer text is a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 class Pieces(NamedTuple):
