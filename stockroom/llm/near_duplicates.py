@@ -6,8 +6,9 @@ band, and documents that agree in a band are candidates. An estimate corrected f
 agreement drops most false ones, and full shingle sets confirm every link.
 
 Texts with equal shingle sets are one class and take part once. Within a band's bucket all members
-are first compared with one leader. Only where a bucket still spans several components do further
-leaders follow, eight times as many in each round, until all its pairs are linked or compared.
+are first compared with one leader. Where a bucket still spans several components, its members'
+registers are compared in blocks, and only pairs that may be links leave a block: for each member
+the likeliest in each other component, and more in later rounds until none was held back.
 """
 
 from __future__ import annotations
@@ -31,10 +32,10 @@ MANTISSA_BITS = 10
 #: 64-bit number tell the documents of one slice apart while they are sorted.
 HASH_BITS, VALUE_BITS = 52, 45
 SLICE_ROWS = 1 << (64 - HASH_BITS)
-#: Estimates lie within five standard errors of the truth for sets of at least this many shingles.
-#: Smaller sets go straight to confirmation.
-ESTIMATED_FROM = 512
-LEAST_ESTIMATE = 0.56
+#: A true link's estimate lies less than this many standard errors below the threshold.
+ERRORS = 5
+#: Members of a bucket that are compared at once, and partners that one may name in the first round.
+BLOCK_ROWS, FIRST_PARTNERS = 2000, 4
 LOWERED = np.where(np.isin(np.arange(256), np.arange(65, 91)), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 #: For each register a fixed random order of registers to borrow from when it is empty.
 DONORS = (mix(np.arange(1, REGISTERS * 4096 + 1)) % np.uint64(REGISTERS)).astype(np.int64).reshape(4096, REGISTERS)
@@ -126,19 +127,24 @@ def chance_agreement(n: np.ndarray, m: np.ndarray) -> np.ndarray:
     return (held[0] * held[1]).sum(axis=0) / (1 << MANTISSA_BITS)
 
 
+def may_link(agreeing: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
+    """Whether sets of these sizes may be similar enough, given the share of registers that agree."""
+    share = SIMILAR_PERCENT / 100
+    chance = chance_agreement(n, m)
+    error = np.sqrt(share * (1 - share) * (1 / REGISTERS + 1 / np.minimum(n, m)))
+    return ((agreeing - chance) / (1 - chance) >= share - ERRORS * error) & (
+        np.minimum(n, m) >= share * np.maximum(n, m))
+
+
 def likely(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs whose sizes and registers allow a link."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            n, m = batch.column("n").to_numpy(), batch.column("m").to_numpy()
-            left, right = (text_bytes(batch.column(c))[0].view(np.uint16).reshape(-1, REGISTERS) for c in ("r", "s"))
-            chance = chance_agreement(n, m)
-            estimate = ((left == right).mean(axis=1) - chance) / (1 - chance)
-            good = (estimate >= LEAST_ESTIMATE) | (np.minimum(n, m) < ESTIMATED_FROM)
-            yield batch.select(["a", "b"]).filter(pa.array(good))
+            if batch.num_rows:
+                left, right = (text_bytes(batch.column(c))[0].view(np.uint16).reshape(-1, REGISTERS) for c in "rs")
+                good = may_link((left == right).mean(axis=1), batch.column("n").to_numpy(), batch.column("m").to_numpy())
+                yield batch.select(["a", "b"]).filter(pa.array(good))
 
     kind = members.schema["id"].dataType.simpleString()
     one = members.select(F.col("id").alias("a"), F.col("n_shingles").alias("n"), F.col("registers").alias("r"))
@@ -147,6 +153,50 @@ def likely(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return near.select("a", "b", "n", "m", "r", "s").mapInArrow(run, f"a {kind}, b {kind}")
 
 
+def across_components(open_: DataFrame, members: DataFrame, partners: int) -> DataFrame:
+    """Likely pairs between the components that meet in a bucket, with ``more`` where some were held back.
+
+    ``open_`` has bucket, id, component and size. A large bucket is dealt to blocks, and each pair of
+    blocks is a group of its own, so no task holds more than two blocks.
+    """
+    kind = members.schema["id"].dataType.simpleString()
+
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        held = text_bytes(rows.column("registers"))[0].view(np.uint16).reshape(-1, REGISTERS)
+        n, component = rows.column("n_shingles").to_numpy(), rows.column("component").to_numpy()
+        side, one_block = rows.column("block").to_numpy(), rows.column("i")[0] == rows.column("j")[0]
+        left = np.arange(len(n)) if one_block else np.flatnonzero(side == rows.column("i")[0].as_py())
+        right = left if one_block else np.flatnonzero(side == rows.column("j")[0].as_py())
+        first, second, more = [], [], []
+        for x in left:
+            others = right[component[right] != component[x]]
+            if one_block:
+                others = others[others > x]
+            agreeing = (held[others] == held[x]).mean(axis=1)
+            good = may_link(agreeing, np.full(len(others), n[x]), n[others])
+            others, agreeing = others[good], agreeing[good]
+            others = others[np.lexsort((-agreeing, component[others]))]
+            begins = np.searchsorted(component[others], component[others])
+            ranked = np.arange(len(others)) - begins
+            named = others[ranked < partners]
+            first.append(np.full(len(named), x))
+            second.append(named)
+            more.append(np.full(len(named), len(named) < len(others)))
+        ids = rows.column("id")
+        return pa.table({"a": ids.take(pa.array(np.concatenate(first))), "b": ids.take(pa.array(np.concatenate(second))),
+                         "more": pa.array(np.concatenate(more).astype(bool))})
+
+    blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
+    dealt = open_.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.join(members.select("id", "n_shingles", "registers"), "id").select(
+        "bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id",
+        "component", "n_shingles", "registers")
+    found = dealt.groupBy("bucket", "i", "j").applyInArrow(run, f"a {kind}, b {kind}, more boolean")
+    return found.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("more").alias("more"))
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, key: str) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     kind = pairs.schema["a"].dataType.simpleString()
@@ -176,25 +226,22 @@ def link_classes(members: DataFrame, docs: DataFrame, key: str) -> DataFrame:
     shared = banded.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1")
     buckets = saved(banded.join(shared, "bucket"), "buckets")
     pairs = buckets.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    tested, links, leaders = None, None, 1
+    links = saved(confirmed(saved(likely(pairs, members), "likely"), docs, key), "confirmed")
+    tested, partners = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), "tested"), FIRST_PARTNERS
     while True:
-        pairs = saved(pairs, "pairs")
-        found = confirmed(saved(likely(pairs, members), "likely"), docs, key)
-        links = saved(found if links is None else links.union(found), "confirmed")
-        tested = pairs if tested is None else tested.union(pairs)
         labels = saved(connected_components(links), "labels")
         placed = buckets.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn(
             "component", F.coalesce("component", "id"))
-        spread = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-        open_ = placed.where(F.col("size") > leaders).join(spread.where("x <> y").select("bucket"), "bucket")
-        ranked = saved(open_.selectExpr("bucket", "id", "component",
-                                        "row_number() over (partition by bucket order by id) as place"), "open")
-        if ranked.isEmpty():
+        spread = placed.where("size > 2").groupBy("bucket").agg(
+            F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("bucket")
+        met = saved(across_components(placed.join(spread, "bucket"), members, partners), "met")
+        new = saved(met.join(tested, ["a", "b"], "left_anti"), "new")
+        found = saved(confirmed(new.select("a", "b"), docs, key), "confirmed")
+        if not found.isEmpty():
+            links = links.union(found)
+        elif met.where("more").isEmpty():
             return labels
-        ahead = ranked.where((F.col("place") > leaders) & (F.col("place") <= leaders * 8)).toDF("bucket", "a", "x", "i")
-        pairs = (ahead.join(ranked, "bucket").where("place > i and component <> x")
-                 .select("a", F.col("id").alias("b")).distinct().join(tested, ["a", "b"], "left_anti"))
-        leaders *= 8
+        tested, partners = tested.union(new.select("a", "b")), partners * 16
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:
