@@ -6,9 +6,8 @@ band, and documents that agree in a band are candidates. An estimate corrected f
 agreement drops most false ones, and full shingle sets confirm every link.
 
 Texts with equal shingle sets are one class and take part once. Within a band's bucket all members
-are first compared with one leader. Where a bucket still spans several components, its members'
-registers are compared in blocks, and only pairs that may be links leave a block: for each member
-the likeliest in each other component, and more in later rounds until none was held back.
+are first compared with one leader. Where a bucket still spans several components, its members' full
+sets are intersected in blocks, and a block returns no more links than it takes to join components.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm.components import connected_components, saved
-from stockroom.llm.words import mix, owners, slices, split, text_bytes, windows
+from stockroom.llm.words import LOWERED, mix, owners, slices, split, text_bytes, windows
 
 SHINGLE = 5
 SIMILAR_PERCENT = 75
@@ -34,9 +33,8 @@ HASH_BITS, VALUE_BITS = 52, 45
 SLICE_ROWS = 1 << (64 - HASH_BITS)
 #: A true link's estimate lies less than this many standard errors below the threshold.
 ERRORS = 5
-#: Members of a bucket that are compared at once, and partners that one may name in the first round.
-BLOCK_ROWS, FIRST_PARTNERS = 2000, 4
-LOWERED = np.where(np.isin(np.arange(256), np.arange(65, 91)), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
+#: Members and shingles of a bucket in one block at most, on average. Two blocks are compared at once.
+BLOCK_ROWS, BLOCK_SHINGLES = 1000, 1_000_000
 #: For each register a fixed random order of registers to borrow from when it is empty.
 DONORS = (mix(np.arange(1, REGISTERS * 4096 + 1)) % np.uint64(REGISTERS)).astype(np.int64).reshape(4096, REGISTERS)
 
@@ -153,48 +151,74 @@ def likely(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return near.select("a", "b", "n", "m", "r", "s").mapInArrow(run, f"a {kind}, b {kind}")
 
 
-def across_components(open_: DataFrame, members: DataFrame, partners: int) -> DataFrame:
-    """Likely pairs between the components that meet in a bucket, with ``more`` where some were held back.
-
-    ``open_`` has bucket, id, component and size. A large bucket is dealt to blocks, and each pair of
-    blocks is a group of its own, so no task holds more than two blocks.
+def common_shingles(shingles: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """For every two sets the number of shingles that they share."""
+    owner = owners(edges)
+    order = np.argsort(shingles, kind="stable")
+    first = np.ones(len(order), bool)
+    first[1:] = shingles[order[1:]] != shingles[order[:-1]]
+    number = np.cumsum(first) - 1
+    several = np.bincount(number) > 1
+    column = np.cumsum(several) - 1
+    kept = several[number]
+    rows, columns = owner[order][kept], column[number[kept]]
+    shared = np.zeros((len(edges) - 1,) * 2, np.float32)
+    for begin in range(0, int(several.sum()), 4096):
+        low, high = np.searchsorted(columns, (begin, begin + 4096))
+        held = np.zeros((len(edges) - 1, 4096), np.float32)
+        held[rows[low:high], columns[low:high] - begin] = 1
+        shared += held @ held.T
+    return shared
+
+
+def joining_links(texts: pa.Array, component: np.ndarray) -> list[tuple[int, int]]:
+    """Links between similar texts of different components, no more than join all that can be joined."""
+    parts = [shingle_sets(texts.slice(i, SLICE_ROWS)) for i in range(0, len(texts), SLICE_ROWS)]
+    sizes = np.concatenate([np.diff(edges) for _, edges in parts])
+    shared = common_shingles(np.concatenate([shingles for shingles, _ in parts]), np.append(0, np.cumsum(sizes)))
+    similar = (100 + SIMILAR_PERCENT) * shared >= SIMILAR_PERCENT * (sizes[:, None] + sizes)
+    one, two = np.nonzero(np.triu(similar & (component[:, None] != component), 1))
+    _, which = np.unique(np.stack([component[one], component[two]]), axis=1, return_index=True)
+    root = {c: c for c in component.tolist()}
+
+    def find(c: int) -> int:
+        while root[c] != c:
+            root[c] = c = root[root[c]]
+        return c
+
+    links = []
+    for i, j in zip(one[which].tolist(), two[which].tolist()):
+        a, b = find(int(component[i])), find(int(component[j]))
+        if a != b:
+            root[a] = b
+            links.append((i, j))
+    return links
+
+
+def across_components(open_: DataFrame, docs: DataFrame, key: str) -> DataFrame:
+    """Links that join the components which meet in a bucket, found by their full shingle sets.
+
+    ``open_`` has bucket, id, component, size and weight (the bucket's shingles). A large bucket is dealt
+    to blocks, and each pair of blocks is a group of its own, so no task holds more than two blocks.
     """
-    kind = members.schema["id"].dataType.simpleString()
+    kind = open_.schema["id"].dataType.simpleString()
 
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
-        held = text_bytes(rows.column("registers"))[0].view(np.uint16).reshape(-1, REGISTERS)
-        n, component = rows.column("n_shingles").to_numpy(), rows.column("component").to_numpy()
-        side, one_block = rows.column("block").to_numpy(), rows.column("i")[0] == rows.column("j")[0]
-        left = np.arange(len(n)) if one_block else np.flatnonzero(side == rows.column("i")[0].as_py())
-        right = left if one_block else np.flatnonzero(side == rows.column("j")[0].as_py())
-        first, second, more = [], [], []
-        for x in left:
-            others = right[component[right] != component[x]]
-            if one_block:
-                others = others[others > x]
-            agreeing = (held[others] == held[x]).mean(axis=1)
-            good = may_link(agreeing, np.full(len(others), n[x]), n[others])
-            others, agreeing = others[good], agreeing[good]
-            others = others[np.lexsort((-agreeing, component[others]))]
-            begins = np.searchsorted(component[others], component[others])
-            ranked = np.arange(len(others)) - begins
-            named = others[ranked < partners]
-            first.append(np.full(len(named), x))
-            second.append(named)
-            more.append(np.full(len(named), len(named) < len(others)))
+        _, component = np.unique(rows.column("component").to_numpy(), return_inverse=True)
+        links = joining_links(rows.column("text").combine_chunks(), component) if component.any() else []
         ids = rows.column("id")
-        return pa.table({"a": ids.take(pa.array(np.concatenate(first))), "b": ids.take(pa.array(np.concatenate(second))),
-                         "more": pa.array(np.concatenate(more).astype(bool))})
+        return pa.table({c: ids.take(pa.array([link[i] for link in links], pa.int64())) for i, c in enumerate("ab")})
 
-    blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
+    blocks = F.greatest(F.ceil(F.col("size") / BLOCK_ROWS), F.ceil(F.col("weight") / BLOCK_SHINGLES)).cast("int")
     dealt = open_.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.join(members.select("id", "n_shingles", "registers"), "id").select(
-        "bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id",
-        "component", "n_shingles", "registers")
-    found = dealt.groupBy("bucket", "i", "j").applyInArrow(run, f"a {kind}, b {kind}, more boolean")
-    return found.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("more").alias("more"))
+    # Of several blocks every two meet, which brings each block's own members together as well.
+    dealt = dealt.withColumn("other", F.explode(F.expr(
+        "if(blocks = 1, array(0), filter(sequence(0, blocks - 1), x -> x <> block))")))
+    texts = docs.select(F.col(key).alias("id"), F.col("text").cast("string").alias("text"))
+    dealt = dealt.join(texts, "id").select("bucket", F.least("block", "other").alias("i"),
+                                           F.greatest("block", "other").alias("j"), "id", "component", "text")
+    return dealt.groupBy("bucket", "i", "j").applyInArrow(run, f"a {kind}, b {kind}").distinct()
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, key: str) -> DataFrame:
@@ -227,21 +251,13 @@ def link_classes(members: DataFrame, docs: DataFrame, key: str) -> DataFrame:
     buckets = saved(banded.join(shared, "bucket"), "buckets")
     pairs = buckets.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     links = saved(confirmed(saved(likely(pairs, members), "likely"), docs, key), "confirmed")
-    tested, partners = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), "tested"), FIRST_PARTNERS
-    while True:
-        labels = saved(connected_components(links), "labels")
-        placed = buckets.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn(
-            "component", F.coalesce("component", "id"))
-        spread = placed.where("size > 2").groupBy("bucket").agg(
-            F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("bucket")
-        met = saved(across_components(placed.join(spread, "bucket"), members, partners), "met")
-        new = saved(met.join(tested, ["a", "b"], "left_anti"), "new")
-        found = saved(confirmed(new.select("a", "b"), docs, key), "confirmed")
-        if not found.isEmpty():
-            links = links.union(found)
-        elif met.where("more").isEmpty():
-            return labels
-        tested, partners = tested.union(new.select("a", "b")), partners * 16
+    labels = saved(connected_components(links), "labels")
+    placed = buckets.where("size > 2").join(labels.withColumnRenamed("node", "id"), "id", "left").join(
+        members.select("id", "n_shingles"), "id").withColumn("component", F.coalesce("component", "id"))
+    spread = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                                          F.sum("n_shingles").alias("weight")).where("x <> y").drop("x", "y")
+    more = saved(across_components(placed.join(spread, "bucket"), docs, key), "joining")
+    return saved(connected_components(links.union(more)), "labels")
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -16,6 +16,8 @@ import pyarrow as pa
 #: Bytes that end a word: space, and tab to carriage return.
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 NEWLINE = np.arange(256) == 0x0A
+#: Turns A-Z into a-z and leaves every other byte.
+LOWERED = np.where(np.isin(np.arange(256), np.arange(65, 91)), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 
 #: Text bytes worked on at a time; one longer text is a slice of its own.
 SLICE_BYTES = 2 << 20
