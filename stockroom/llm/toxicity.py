@@ -27,6 +27,8 @@ SAMPLE_TEXTS = 2000
 #: many times as frequent there as in ordinary texts.
 PIECE_LENGTHS, LEAST_SHARE, LEAST_RATIO = range(4, 13), 0.06, 20
 COMMON_WORDS = 2000
+#: How often, and with how many words at a time, ordinary words that look toxic join the common part.
+CORRECTIONS, CORRECTED_WORDS = 2, 100
 #: Ends every window and both dictionaries, as zstandard seeks no match in a block's last bytes.
 PAD = b"\n" * 12
 REMEMBERED = 400_000
@@ -73,13 +75,14 @@ def typical_pieces(toxic: Counter[bytes], n_toxic: int, ordinary: Counter[bytes]
         if len(word) < 64:
             elsewhere.update(dict.fromkeys(pieces(word) & likely, n))
     likely = {p for p in likely if marks(counts[p], elsewhere[p])}
+    cost = {p: LEAST_RATIO * elsewhere[p] * n_toxic / n_ordinary for p in likely}
     inside = {w: found & likely for w, found in inside.items()}
     picked = []
     while True:
         counts = Counter()
         for word, found in inside.items():
             counts.update(dict.fromkeys(found, words[word]))
-        best = max(counts, key=lambda p: (counts[p], len(p), p), default=None)
+        best = max(counts, key=lambda p: (counts[p] - cost[p], len(p), p), default=None)
         if best is None or counts[best] < LEAST_SHARE * n_toxic:
             return picked
         picked.append(best)
@@ -91,7 +94,7 @@ class WindowGains:
 
     def __init__(self, toxic: bytes, ordinary: bytes):
         self.compressors = [zstandard.ZstdCompressor(
-            level=1, write_content_size=False, write_checksum=False, write_dict_id=False,
+            level=5, write_content_size=False, write_checksum=False, write_dict_id=False,
             dict_data=zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
             for data in (toxic, ordinary)]
         self.known: dict[bytes, int] = {}
@@ -134,24 +137,31 @@ def train(texts: DataFrame, sample: int = SAMPLE_TEXTS) -> ToxicityModel:
     toxic, ordinary = ([t for t in one if t] for one in held)
     if not toxic or not ordinary:
         return ToxicityModel(PAD, PAD, 1 << 30, 1.0, 0.0)
-    seen = [text_frequency(map(set, one)) for one in (toxic, ordinary)]
-    typical = b"".join(reversed(typical_pieces(seen[0], len(toxic), seen[1], len(ordinary))))
-    common = b" " + b" ".join(w for w, _ in seen[1].most_common(COMMON_WORDS)) + b" " + PAD
-    # Equal lengths, and the common part last in both, so that other windows compress alike.
-    dictionaries = typical + common, bytes(len(typical)) + common
-    gains = window_gains(*dictionaries)
-    found = [[gains(text) for text in one] for one in (toxic, ordinary)]
+    # Every third text is kept for the calibration, unless there are too few.
+    fitted = [[t for i, t in enumerate(one) if i % 3 or len(one) < 30] for one in (toxic, ordinary)]
+    checked = [one[::3] if len(one) >= 30 else one for one in (toxic, ordinary)]
+    seen = [text_frequency(map(set, one)) for one in fitted]
+    typical = b"".join(reversed(typical_pieces(seen[0], len(fitted[0]), seen[1], len(fitted[1]))))
+    common, words = [w for w, _ in seen[1].most_common(COMMON_WORDS)], list(seen[1])
     best = None
-    for least in range(1, 7):
-        counts = [np.array([(g >= least).sum() for g in one]) for one in found]
+    for _ in range(CORRECTIONS + 1):
+        # Equal lengths, and the common part last in both, so that other windows compress alike.
+        shared = b" " + b" ".join(common) + b" " + PAD
+        dictionaries = typical + shared, bytes(len(typical)) + shared
+        gains = window_gains(*dictionaries)
+        found = [[gains(text) for text in one] for one in checked]
         lengths = [np.array([len(g) for g in one]) for one in found]
-        noise = counts[1].sum() / lengths[1].sum()
-        for windows in (0.5, 1.5, 2.5, 4.5):
-            right = [(c > windows + 2 * noise * n) for c, n in zip(counts, lengths)]
-            accuracy = right[0].mean() + 1 - right[1].mean()
-            if best is None or accuracy > best[0]:
-                best = accuracy, least, windows, noise
-    return ToxicityModel(*dictionaries, *best[1:])
+        for least in range(1, 7):
+            counts = [np.array([(g >= least).sum() for g in one]) for one in found]
+            noise = counts[1].sum() / lengths[1].sum()
+            for windows in (0.5, 1.5, 2.5, 4.5):
+                right = [(c > windows + 2 * noise * n) for c, n in zip(counts, lengths)]
+                accuracy = right[0].mean() + 1 - right[1].mean()
+                if best is None or accuracy > best[0]:
+                    best = accuracy, *dictionaries, least, windows, float(noise)
+        wrong = Counter({words[i]: seen[1][words[i]] for i in np.flatnonzero(gains(words) >= 2)})
+        common = [w for w, _ in wrong.most_common(CORRECTED_WORDS)] + common
+    return ToxicityModel(*best[1:])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id") -> DataFrame:
