@@ -80,7 +80,8 @@ def validate_batches(files: DataFrame) -> DataFrame:
                   F.max(is_csv_part()).alias("has_csv")))
     m = _manifests(files)
     both = shape.join(m, BATCH_COLS, "left")
-    parsed_ok = F.col("utf8") & F.try_parse_json("manifest").isNotNull()
+    parsed_ok = F.col("utf8") & (
+        F.try_parse_json("manifest").isNotNull() | F.json_object_keys("manifest").isNotNull())  # keys may repeat
     keys = F.coalesce(F.json_object_keys("manifest"), F.array().cast("array<string>"))
     missing = F.transform(F.array_except(F.array(*[F.lit(k) for k in MANIFEST_KEYS]), keys),
                           lambda k: F.concat(F.lit("missing key: "), k))

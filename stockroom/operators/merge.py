@@ -61,6 +61,15 @@ def evolve_columns(target_cols: list[str] | None, batch_cols: list[str],
     return list(target_cols) + new
 
 
+def stored_spelling(batch: DataFrame, target_cols: list[str]) -> DataFrame:
+    """The batch with each column that a table has in another case named as the table has it."""
+    stored = {c.lower(): c for c in target_cols}
+    names = [stored.get(c.lower(), c) for c in batch.columns]
+    if len(set(names)) < len(names):
+        raise ValueError(f"columns {batch.columns} differ only in case")
+    return batch.toDF(*names)
+
+
 def upsert(target: DataFrame | None, batch: DataFrame, keys: list[str], order: list,
            auto_add_columns: bool = True) -> DataFrame:
     """Insert new keys and replace the whole row of existing ones; never delete.
@@ -77,11 +86,13 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys: list[str], order: l
     """
     require_columns(batch, keys)
     order_names = {c for c in order if isinstance(c, str)}
-    data_cols = [c for c in batch.columns if not c.startswith("_") and c not in order_names]
+    data_cols = [c for c in batch.columns if c not in order_names]
     latest = dedupe_last_wins(batch, keys, order).select(*data_cols)
     if target is None:
         return latest
     require_columns(target, keys)
+    latest = stored_spelling(latest, target.columns)
+    data_cols = latest.columns
     columns = evolve_columns(target.columns, data_cols, auto_add_columns)
     kept = target.join(latest.select(*keys), keys, "left_anti")
     new = latest.select(*[c for c in data_cols if c in columns])

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from stockroom import session
 from stockroom.functions.text import data_row_count
 from stockroom.operators.landing import BATCH_COLS, batch_files, is_csv_part, valid_batches, validate_batches
-from stockroom.operators.merge import drop_null_keys, evolve_columns, upsert
+from stockroom.operators.merge import drop_null_keys, upsert
 from stockroom.operators.store import VersionedTable, snapshot_table
-from stockroom.sources.csv import HeaderError, header_frame, read_csv_text, repair_records
+from stockroom.sources.csv import HeaderError, data_columns, header_frame, read_csv_text, repair_records
 from stockroom.sources.files import write_files
 
 log = logging.getLogger(__name__)
@@ -95,10 +95,6 @@ def read_batches(spark: SparkSession, root: str, parts: list[str], spec: TableSp
 LOAD_ORDER = ["_run_date", "_batch_id", "_name", "_blk", "_mid"]
 
 
-def data_columns(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if not c.startswith("_") and c not in ("source_file", "source_row")]
-
-
 def load_records(records: DataFrame, spec: TableSpec, target: DataFrame | None = None,
                  auto_add_columns: bool = True) -> DataFrame:
     """Drop records with a missing key part and upsert the rest, last in load order."""
@@ -106,8 +102,6 @@ def load_records(records: DataFrame, spec: TableSpec, target: DataFrame | None =
     missing = [k for k in spec.key if k not in cols]
     if missing:
         raise HeaderError(f"{spec.namespace}.{spec.table}: key columns {missing} not in {cols}")
-    if target is not None:
-        cols = [c for c in evolve_columns(target.columns, cols, auto_add_columns) if c in cols]
     rows = drop_null_keys(records, list(spec.key)).select(*cols, *LOAD_ORDER)
     return upsert(target, rows, list(spec.key), LOAD_ORDER, auto_add_columns)
 

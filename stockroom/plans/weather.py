@@ -17,31 +17,33 @@ TABLE_COLS = ["id", *OBSERVATION_COLS, "inserted_at"]
 
 
 def read_observation_table(spark: SparkSession, table_root: str) -> DataFrame | None:
-    if not session.list_dirs(spark, f"{table_root.rstrip('/')}/run=*"):
-        return None
-    return spark.read.parquet(table_root).select(*TABLE_COLS)
+    runs = [r for r in session.list_dirs(spark, f"{table_root.rstrip('/')}/run=*")
+            if session.exists(spark, f"{r}/_SUCCESS")]
+    return spark.read.parquet(*runs).select(*TABLE_COLS) if runs else None
 
 
 def append_observations(spark: SparkSession, payloads: DataFrame, table_root: str,
-                        quarantine_root: str, load_time: dt.datetime) -> int:
+                        quarantine_root: str, load_time: dt.datetime, run_id: str) -> int:
     """Append one run of payloads to the observation table; returns the rows appended.
 
     The table is created on first use. Each success row (repeats included) gets the next
     id in (received_at, request_id) order, continuing from the table's greatest id, and
-    the run's load time. Earlier runs are never rewritten: each run lands in its own
-    folder named after its first id, so a retried run rewrites only itself. Error
-    payloads go to the quarantine folder.
+    the run's load time. Rows and error payloads land in folders named after the caller's
+    ``run_id``. A run that was cut short is written again; one that was finished appends
+    nothing more.
     """
+    run = f"{table_root.rstrip('/')}/run={run_id}"
+    if session.exists(spark, f"{run}/_SUCCESS"):
+        return 0
     existing = read_observation_table(spark, table_root)
     last = 0 if existing is None else (existing.agg(F.max("id")).first()[0] or 0)
     rows = flatten_payloads(payloads, keep=["request_id", "received_at"])
     numbered = sequence_key(rows, ["received_at", "request_id"], "id", start=last + 1)
     out = numbered.select("id", *OBSERVATION_COLS,
                           F.lit(load_time).cast("timestamp").alias("inserted_at"))
-    out.write.mode("overwrite").parquet(f"{table_root.rstrip('/')}/run={last + 1:012d}")
-    quarantine(payloads).write.mode("overwrite").parquet(
-        f"{quarantine_root.rstrip('/')}/run={last + 1:012d}")
-    return spark.read.parquet(f"{table_root.rstrip('/')}/run={last + 1:012d}").count()
+    quarantine(payloads).write.mode("overwrite").parquet(f"{quarantine_root.rstrip('/')}/run={run_id}")
+    out.write.mode("overwrite").parquet(run)
+    return spark.read.parquet(run).count()
 
 
 def daily_moving_average(observations: DataFrame) -> DataFrame:
@@ -67,10 +69,10 @@ def run_append_observations(spark: SparkSession, data_dir: str,
     payloads = read_table(spark, data_dir, "weather_payloads")
     work = session.scratch_dir(spark, "append_observations")
     cut = F.lit(split).cast("timestamp_ntz")
-    for part in (payloads.where(F.col("received_at") < cut),
-                 payloads.where(F.col("received_at") >= cut)):
+    for run_id, part in (("1", payloads.where(F.col("received_at") < cut)),
+                         ("2", payloads.where(F.col("received_at") >= cut))):
         append_observations(spark, part, f"{work}/observations", f"{work}/quarantine",
-                            dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+                            dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), run_id)
     return read_observation_table(spark, f"{work}/observations")
 
 

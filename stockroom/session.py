@@ -14,11 +14,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when the setting is absent (a bare local session) is a folder of our own chosen
-    and recorded in the session, so every later call agrees on it.
+    Only when the setting is absent in a local session is a folder of our own chosen and
+    recorded in the session, so every later call agrees on it. On a cluster that is an error,
+    as executors would write to disks of their own.
     """
     base = spark.conf.get(CHECKPOINT_CONF, None)
     if not base:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all executors share")
         base = tempfile.mkdtemp(prefix="stockroom-")
         spark.conf.set(CHECKPOINT_CONF, base)
         spark.sparkContext.setCheckpointDir(base)

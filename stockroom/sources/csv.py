@@ -39,10 +39,14 @@ JAVA_CHARSETS = {"utf-8": "UTF-8", "utf8": "UTF-8", "cp932": "windows-31j",
                  "iso-8859-1": "ISO-8859-1"}
 PY_CODECS = {"windows-31j": "cp932", "ms932": "cp932"}
 
-# A comma outside double quotes: followed by an even number of quote characters.
-FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-HEADER_BYTES = 1 << 20
-LINEAGE = ["source_file", "_file", "_blk", "_mid"]
+# One field of a record that has a comma put before it. The possessive quantifiers never step
+# back, so a record of any width takes linear time and constant stack.
+FIELD = ',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
+# Bytes read first when looking for a header; more follow until the header record ends.
+HEADER_BYTES = 1 << 16
+# Columns that readers and loaders add beside the data.
+LINEAGE = frozenset(("source_file", "source_row", "_file", "_blk", "_mid", "_first", "_width", "_pos", "_raw",
+                     "_rec", "_run_date", "_batch_id", "_name"))
 
 
 class HeaderError(ValueError):
@@ -64,44 +68,59 @@ def _open_bytes(path: str, limit: int) -> bytes:
         return raw.read(limit)
 
 
-def parse_header(data: bytes, encoding: str, skip_rows: int) -> list[str] | None:
-    """The header fields of a file's first bytes, after ``skip_rows`` preamble lines."""
-    text = data.decode(PY_CODECS.get(encoding.lower(), encoding), errors="replace")
-    if text.startswith("﻿"):
-        text = text[1:]
-    lines = io.StringIO(text, newline="").read().splitlines()
-    if len(lines) <= skip_rows:
-        return None
-    line = lines[skip_rows]
-    if line.startswith("﻿"):
-        line = line[1:]
-    return next(csv.reader([line]), [])
+def data_columns(df: DataFrame) -> list[str]:
+    """The columns that came from the files' headers."""
+    return [c for c in df.columns if c not in LINEAGE]
+
+
+def parse_header(text: str, skip_rows: int) -> tuple[list[str] | None, int, bool]:
+    """The header after ``skip_rows`` preamble lines, the records up to and with it as a CSV
+    reader counts them (blank lines are none), and whether more text follows it."""
+    lines = text.removeprefix("\ufeff").splitlines(keepends=True)
+    preamble = sum(1 for record in csv.reader(lines[:skip_rows]) if record)
+    rest = csv.reader(lines[skip_rows:])
+    for record in rest:
+        if record:
+            record[0] = record[0].removeprefix("\ufeff")
+            return record, preamble + 1, skip_rows + rest.line_num < len(lines)
+    return None, preamble, False
 
 
 def header_frame(spark: SparkSession, paths: list[str], encoding: str = "utf-8",
                  skip_rows: int = 0) -> DataFrame:
-    """(path, header) of every file, read by executor tasks from each file's first bytes."""
+    """(path, header, records) of every file, read by executor tasks from each file's first bytes.
+
+    ``records`` counts the records up to the header. The header is null in a file without one.
+    """
     n = max(1, min(len(paths), spark.sparkContext.defaultParallelism * 4))
     listing = spark.createDataFrame([(p,) for p in paths], "path string").repartition(n)
+    codec = PY_CODECS.get(encoding.lower(), encoding)
+
+    def head(path: str) -> tuple[list[str] | None, int]:
+        limit = HEADER_BYTES
+        while True:
+            data = _open_bytes(path, limit)
+            header, records, more = parse_header(data.decode(codec, errors="replace"), skip_rows)
+            if more or len(data) < limit:
+                return header, records
+            limit *= 4
 
     def heads(batches):
         for pdf in batches:
-            out = []
-            for p in pdf["path"]:
-                h = parse_header(_open_bytes(p, HEADER_BYTES), encoding, skip_rows)
-                out.append(h)
-            yield pd.DataFrame({"path": pdf["path"], "header": out})
+            found = [head(p) for p in pdf["path"]]
+            yield pd.DataFrame({"path": pdf["path"], "header": [h for h, _ in found],
+                                "records": [n for _, n in found]})
 
-    return listing.mapInPandas(heads, "path string, header array<string>")
+    return listing.mapInPandas(heads, "path string, header array<string>, records long")
 
 
 def read_headers(spark: SparkSession, paths: list[str], encoding: str = "utf-8",
-                 skip_rows: int = 0) -> dict[str, list[str] | None]:
-    """Header of every file (one small row per file reaches the driver)."""
+                 skip_rows: int = 0) -> dict[str, tuple[list[str] | None, int]]:
+    """Header of every file and the records up to it (one small row per file reaches the driver)."""
     if not paths:
         return {}
     rows = header_frame(spark, paths, encoding, skip_rows).collect()
-    return {r["path"]: (list(r["header"]) if r["header"] is not None else None) for r in rows}
+    return {r["path"]: (list(r["header"]) if r["header"] is not None else None, r["records"]) for r in rows}
 
 
 def harmonize(headers: list[tuple[str, list[str]]]) -> tuple[list[str], dict[str, list[str]]]:
@@ -127,6 +146,9 @@ def harmonize(headers: list[tuple[str, list[str]]]) -> tuple[list[str], dict[str
                 columns += new
             else:
                 columns.append(name)
+    taken = [c for c in columns if c in LINEAGE]
+    if taken:
+        raise HeaderError(f"header names {taken} are those of lineage columns")
     lowered = Counter(c.lower() for c in columns)
     dups = [c for c in columns if lowered[c.lower()] > 1]
     if dups:
@@ -154,6 +176,7 @@ def _scan(spark: SparkSession, paths: list[str], names: list[str], encoding: str
     reader = (spark.read.schema(T.StructType(fields))
               .option("header", header).option("multiLine", multi_line)
               .option("escape", '"').option("quote", '"').option("mode", "PERMISSIVE")
+              .option("maxColumns", max(20480, 4 * len(names)))
               .option("encoding", java_charset(encoding)))
     if keep_raw:
         reader = reader.option("columnNameOfCorruptRecord", "_raw")
@@ -211,7 +234,7 @@ def read_csv_text(spark: SparkSession, paths: list[str], root: str | None = None
     if encoding.lower() not in ("utf-8", "utf8"):
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     heads = read_headers(spark, paths, encoding, skip_rows)
-    usable = [(p, h) for p, h in sorted(heads.items()) if h]
+    usable = [(p, h) for p, (h, _) in sorted(heads.items()) if h]
     found, per_file = harmonize(usable)
     cols = found if columns is None else columns
     number = record_numbers or skip_rows > 0
@@ -219,9 +242,9 @@ def read_csv_text(spark: SparkSession, paths: list[str], root: str | None = None
         return empty_frame(spark, cols, number)
     groups: dict[tuple, list[str]] = {}
     for p, _ in usable:
-        groups.setdefault(tuple(per_file[p]), []).append(p)
+        groups.setdefault((tuple(per_file[p]), heads[p][1]), []).append(p)
     scans = [_scan(spark, g, list(names), encoding, skip_rows == 0, keep_raw, multi_line)
-             for names, g in groups.items()]
+             .withColumn("_before", F.lit(before)) for (names, before), g in groups.items()]
     df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
     for c in cols:
         if c not in df.columns:
@@ -229,7 +252,7 @@ def read_csv_text(spark: SparkSession, paths: list[str], root: str | None = None
     if number:
         df = add_record_numbers(df)
         # With preamble lines the header is a record too: skip both.
-        drop = skip_rows + 1 if skip_rows > 0 else 0
+        drop = F.col("_before") if skip_rows > 0 else F.lit(0)
         df = df.where(F.col("_rec") > drop).withColumn("source_row", F.col("_rec") - drop)
     base = session.qualify(spark, root).rstrip("/") + "/" if root else None
     src = F.expr(f"substring(_file, {len(base) + 1})") if base else F.col("_file")
@@ -246,7 +269,7 @@ def record_fields(df: DataFrame) -> DataFrame:
     Records whose width matches the header take the parsed values; the rest are split
     from their raw text on commas outside quotes.
     """
-    tokens = F.split(F.col("_raw"), FIELD_SPLIT, -1)
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), F.col("_raw")), F.lit(FIELD), F.lit(1))
     values = F.transform(tokens, _unquote_field)
     fields = F.when(F.col("_raw").isNull(), F.col("_pos")).otherwise(values)
     return df.withColumn("_fields", fields).withColumn("_m", F.size("_fields"))
@@ -255,7 +278,7 @@ def record_fields(df: DataFrame) -> DataFrame:
 def _unquote_field(t: Column) -> Column:
     """A raw CSV field as its value: outer quotes removed, doubled quotes undone."""
     is_quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
-    inner = F.substring(F.regexp_replace(t, '"$', ""), 2, 1 << 30)
+    inner = t.substr(F.lit(2), F.length(t) - 2)
     return F.when(is_quoted, F.regexp_replace(inner, '""', '"')).otherwise(t)
 
 

@@ -26,13 +26,14 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def observation_fields() -> list:
+    """The flat columns; a local time that does not exist is NULL."""
     local = F.col("_p.location.localtime")
     well_formed = local.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$")
     return [F.col("_p.location.name").alias("city"),
             F.col("_p.current.temperature").alias("temperature"),
             F.get(F.col("_p.current.weather_descriptions"), 0).alias("weather_descriptions"),
             F.col("_p.current.wind_speed").alias("wind_speed"),
-            F.when(well_formed, F.to_timestamp_ntz(local, F.lit("yyyy-MM-dd HH:mm"))).alias("time"),
+            F.when(well_formed, F.try_to_timestamp(local, F.lit("yyyy-MM-dd HH:mm")).cast("timestamp_ntz")).alias("time"),
             F.col("_p.location.utc_offset").alias("utc_offset")]
 
 

@@ -79,4 +79,4 @@ def start(spark: SparkSession, drop_dir: str, spec: TableSpec, table_root: str,
 
 def read_table(spark: SparkSession, table_root: str) -> DataFrame | None:
     t = VersionedTable(spark, table_root).read()
-    return None if t is None else t.select(*[c for c in t.columns if not c.startswith("_")])
+    return None if t is None else t.select(*[c for c in t.columns if c not in ORDER])

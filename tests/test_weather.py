@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from stockroom.plans import weather, weather_sql
 from stockroom.sources.weather import flatten_observations, quarantine
 from tests.helpers import assert_same, duck, rows_of
@@ -49,8 +51,24 @@ def test_append_continues_ids_and_keeps_repeats(spark, tmp_path):
     root = str(tmp_path / "obs")
     p = payloads(spark)
     now = dt.datetime(2026, 1, 5, 12, 0)
-    assert weather.append_observations(spark, p, root, str(tmp_path / "q"), now) == 3
-    assert weather.append_observations(spark, p, root, str(tmp_path / "q"), now) == 3
+    assert weather.append_observations(spark, p, root, str(tmp_path / "q"), now, "a") == 3
+    assert weather.append_observations(spark, p, root, str(tmp_path / "q"), now, "b") == 3
+    assert weather.append_observations(spark, p, root, str(tmp_path / "q"), now, "b") == 0
     table = weather.read_observation_table(spark, root)
     assert sorted(r.id for r in table.collect()) == [1, 2, 3, 4, 5, 6]
     assert rows_of(table.select("city").where("id in (1, 2)")) == [("Tokyo",), ("Tokyo",)]
+
+
+def test_impossible_local_time_is_null_and_error_runs_keep_their_quarantine(spark, tmp_path):
+    def payload(rid, text):  # made-up responses
+        return spark.createDataFrame([(rid, text)], "request_id string, payload string").withColumn(
+            "received_at", F.lit("2025-01-01").cast("timestamp_ntz"))
+
+    odd_time = payload("r", '{"location":{"name":"x","localtime":"2025-02-30 10:00"},"current":{"temperature":1}}')
+    assert flatten_observations(odd_time).first()["time"] is None
+    now = dt.datetime(2025, 1, 2)
+    for run in ("1", "2"):
+        assert weather.append_observations(spark, payload(f"e{run}", '{"success":false}'), str(tmp_path / "t"),
+                                           str(tmp_path / "q"), now, run) == 0
+    kept = spark.read.parquet(str(tmp_path / "q")).select("request_id").collect()
+    assert {r.request_id for r in kept} == {"e1", "e2"}
