@@ -190,10 +190,15 @@ def held_out(key: str = "doc_id") -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
-    """(text, toxic) of the labelled documents that may be learned from."""
+def labelled_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", sample: int = SAMPLE_TEXTS) -> DataFrame:
+    """(text, toxic) of labelled documents that may be learned from, at most ``sample`` of each class.
+
+    The few chosen keys are broadcast, so no text is shuffled to find them.
+    """
+    usable = labels.where(~held_out(key)).select(key, "toxic")
+    chosen = [usable.where(F.col("toxic") == label).orderBy(F.xxhash64(key)).limit(sample) for label in (1, 0)]
     return docs.select(key, F.col("text").cast("string").alias("text")).join(
-        labels.where(~held_out(key)).select(key, "toxic"), key).select("text", "toxic")
+        F.broadcast(chosen[0].union(chosen[1])), key).select("text", "toxic")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
