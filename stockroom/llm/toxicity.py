@@ -164,6 +164,14 @@ def train(texts: DataFrame, sample: int = SAMPLE_TEXTS) -> ToxicityModel:
     return ToxicityModel(*best[1:])
 
 
+def scores(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
+    """The score and the number of toxic windows of each text."""
+    ids, bounds, distinct = lower_words(texts)
+    gains = window_gains(model.toxic, model.ordinary)
+    hits = count_in((gains(distinct) >= model.least_gain)[ids], bounds)
+    return hits / (hits + model.windows + 2 * model.noise * np.diff(bounds)), hits
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id") -> DataFrame:
     """Each document's score from 0 to 1, and 1 as ``predicted`` from 0.5 on.
 
@@ -172,13 +180,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id") -
     kind = docs.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gains = window_gains(model.toxic, model.ordinary)
         for batch in batches:
             for rows in slices(batch):
-                ids, bounds, distinct = lower_words(rows.column("text"))
-                hits = count_in((gains(distinct) >= model.least_gain)[ids], bounds)
-                scores = hits / (hits + model.windows + 2 * model.noise * np.diff(bounds))
-                yield pa.RecordBatch.from_pydict({"key": rows.column("key"), "score": scores, "toxic_windows": hits})
+                score, hits = scores(rows.column("text"), model)
+                yield pa.RecordBatch.from_pydict({"key": rows.column("key"), "score": score, "toxic_windows": hits})
 
     scored = docs.select(F.col(key).alias("key"), F.col("text").cast("string").alias("text")).mapInArrow(
         run, f"key {kind}, score double, toxic_windows long")
@@ -202,10 +207,22 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", samp
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The documents that do not look toxic, in the columns that they came with."""
-    scored = score_toxicity(docs, train(labelled_texts(docs, labels, key)), key)
-    gone = scored.where("predicted = 1").select(F.col(key).alias("gone")).distinct()
-    return docs.join(gone, docs[key] == gone["gone"], "left_anti")
+    """The documents that do not look toxic, in the columns that they came with.
+
+    Rows are judged where they are read, so no text is shuffled.
+    """
+    model = train(labelled_texts(docs, labels, key))
+    carried = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"),
+                          docs["text"].cast("string").alias("text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch):
+                clean = scores(rows.column("text"), model)[0] < 0.5
+                yield rows.select(["row"]).filter(pa.array(clean))
+
+    kept = carried.select("row", "text").mapInArrow(run, f"row {carried.schema['row'].dataType.simpleString()}")
+    return kept.select(*(F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -159,3 +159,16 @@ def test_nearest_neighbours_of_odd_vectors(spark):
         hits += len(set(best) & set(mine))
     assert hits >= 0.9 * 20 * 18
     assert ann.nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_pipeline_keeps_columns_and_packs_what_is_left(spark, docs, monkeypatch):
+    import corpus_pipeline
+
+    kept = docs
+    labels = spark.createDataFrame([(3, 0), (9, 0)], "doc_id long, toxic int")
+    monkeypatch.setattr(type(spark.read), "parquet", lambda *_: labels)
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        kept = stage(spark, kept, "")
+    monkeypatch.undo()
+    kept = near_duplicates.drop_near_duplicates(kept)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {3}
