@@ -47,6 +47,30 @@ def revenue_breakdown(obt: DataFrame, year: int) -> DataFrame:
                  F.countDistinct("salesorderid").alias("orders")))
 
 
+# The ways in which a year's revenue is broken down, each with its columns.
+BREAKDOWNS = {
+    "product": ("product_category_name", "product_subcategory_name"),
+    "customer": ("customerid", "fullname", "storename"),
+    "status": ("order_status_name",),
+    "place": ("country_name", "state_name", "city_name"),
+}
+
+
+def annual_revenue_report(obt: DataFrame, year: int) -> DataFrame:
+    """One year's revenue broken down by product, by customer, by order status and by place.
+
+    Each breakdown sums to the year's revenue, as missing names form groups of their own.
+    Columns of the other breakdowns are NULL. One scan feeds all breakdowns.
+    """
+    cols = [c for names in BREAKDOWNS.values() for c in names]
+    sets = [[F.col(c) for c in names] for names in BREAKDOWNS.values()]
+    first = {name: names[0] for name, names in BREAKDOWNS.items()}
+    which = F.coalesce(*[F.when(F.grouping(c) == 0, F.lit(name)) for name, c in first.items()])
+    return (obt.where(F.year("date_day") == year).groupingSets(sets, *[F.col(c) for c in cols])
+            .agg(which.alias("breakdown"), F.sum("revenue").alias("revenue"))
+            .select("breakdown", *cols, "revenue"))
+
+
 def product_period_sales(obt: DataFrame, grain: str = "month") -> DataFrame:
     """Revenue per (period start, product)."""
     return (obt.where(F.col("date_day").isNotNull())
@@ -219,6 +243,12 @@ def run_revenue_breakdown(spark: SparkSession, data_dir: str, year: int = 2024)
     return revenue_breakdown(obt, year)
 
 
+def run_annual_revenue_report(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    obt = sales_lines(spark, data_dir, ("product", "customer", "address", "order_status", "date"),
+                      order_year(year))
+    return annual_revenue_report(obt, year)
+
+
 def run_top_products_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_products_report(sales_lines(spark, data_dir, ("product", "date")), "month", 3)
 

@@ -20,6 +20,16 @@ FROM obt_sales WHERE year(date_day) = 2024
 GROUP BY ALL
 """)
 
+ANNUAL_REVENUE_SQL = over_obt("""
+SELECT CASE WHEN grouping(product_category_name) = 0 THEN 'product' WHEN grouping(customerid) = 0 THEN 'customer'
+            WHEN grouping(order_status_name) = 0 THEN 'status' ELSE 'place' END AS breakdown,
+       product_category_name, product_subcategory_name, customerid, fullname, storename, order_status_name,
+       country_name, state_name, city_name, sum(revenue) AS revenue
+FROM obt_sales WHERE year(date_day) = 2024
+GROUP BY GROUPING SETS ((product_category_name, product_subcategory_name), (customerid, fullname, storename),
+                        (order_status_name), (country_name, state_name, city_name))
+""")
+
 _PRODUCT_MONTH = """
 pm AS (SELECT CAST(date_trunc('month', date_day) AS DATE) AS period, productid,
               sum(revenue) AS sales

@@ -15,6 +15,7 @@ CASES = [
     (reports.run_distinct_values, reports_sql.DISTINCT_CATEGORIES_SQL),
     (reports.run_monthly_sales, reports_sql.MONTHLY_SALES_SQL),
     (reports.run_revenue_breakdown, reports_sql.REVENUE_BREAKDOWN_SQL),
+    (reports.run_annual_revenue_report, reports_sql.ANNUAL_REVENUE_SQL),
     (reports.run_top_products_report, reports_sql.TOP_PRODUCTS_SQL),
     (reports.run_rank_in_period, reports_sql.RANK_IN_PERIOD_SQL),
     (reports.run_share_of_total, reports_sql.SHARE_OF_TOTAL_SQL),
