@@ -3,14 +3,18 @@
 Two zstandard dictionaries are trained on labelled texts. Both hold the common words of ordinary
 text; one also holds what is typical of toxic text alone. Every word of a document is a window that
 is compressed with either dictionary, and a window that the toxic one shortens by enough bytes
-counts against the document. The number of bytes and of windows are calibrated on labelled texts.
+counts against the document. How typical a piece must be, the number of bytes and of windows, and
+the allowance for chance are calibrated on labelled texts.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from itertools import product
+from math import log
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -23,9 +27,13 @@ from stockroom.llm.words import LOWERED, count_in, slices, split, text_bytes
 
 #: Labelled texts of either class that a classifier is fitted on, at most. All documents are scored.
 SAMPLE_TEXTS = 2000
-#: Typical pieces of toxic text are this long, lie in this share of toxic texts at least, and are this
-#: many times as frequent there as in ordinary texts.
-PIECE_LENGTHS, LEAST_SHARE, LEAST_RATIO = range(4, 13), 0.06, 20
+#: Typical pieces of toxic text are this long, and one of these many times as frequent there as in
+#: ordinary texts. The calibration chooses which.
+PIECE_LENGTHS, RATIOS = range(4, 13), (10, 20, 40, 80)
+#: A piece lies in so many toxic texts that fewer than this many pieces would by chance, or in this
+#: share of them if that is less. So a language with few toxic texts has its words learned as well.
+CHANCE_PIECES, ENOUGH_SHARE = 0.1, 0.06
+LONGEST_WORD = 63
 COMMON_WORDS = 2000
 #: How often, and with how many words at a time, ordinary words that look toxic join the common part.
 CORRECTIONS, CORRECTED_WORDS = 2, 100
@@ -41,7 +49,7 @@ class ToxicityModel(NamedTuple):
     ordinary: bytes
     least_gain: int  #: bytes by which a window counts as toxic
     windows: float  #: toxic windows that make either class as likely
-    noise: float  #: share of ordinary text's windows that count as toxic
+    noise: float  #: share of a text's windows that may count as toxic by chance
 
 
 def pieces(word: bytes) -> set[bytes]:
@@ -58,35 +66,58 @@ def text_frequency(texts: Iterable[set[bytes]]) -> Counter[bytes]:
     return found
 
 
-def typical_pieces(toxic: Counter[bytes], n_toxic: int, ordinary: Counter[bytes], n_ordinary: int) -> list[bytes]:
-    """Pieces of words that mark toxic texts, the most frequent first, each for words without another one."""
-
-    def marks(piece_count: int, other_count: int) -> bool:
-        return piece_count * n_ordinary >= LEAST_RATIO * other_count * n_toxic
-
-    words = {w: n for w, n in toxic.items() if n > 1 and len(w) < 64 and marks(n, ordinary[w])}
-    inside = {w: pieces(w) for w in words}
-    counts: Counter[bytes] = Counter()
-    for word, found in inside.items():
-        counts.update(dict.fromkeys(found, words[word]))
-    likely = {p for p, n in counts.items() if n >= LEAST_SHARE * n_toxic}
-    elsewhere: Counter[bytes] = Counter()
-    for word, n in ordinary.items():
-        if len(word) < 64:
-            elsewhere.update(dict.fromkeys(pieces(word) & likely, n))
-    likely = {p for p in likely if marks(counts[p], elsewhere[p])}
-    cost = {p: LEAST_RATIO * elsewhere[p] * n_toxic / n_ordinary for p in likely}
-    inside = {w: found & likely for w, found in inside.items()}
-    picked = []
-    while True:
-        counts = Counter()
-        for word, found in inside.items():
-            counts.update(dict.fromkeys(found, words[word]))
-        best = max(counts, key=lambda p: (counts[p] - cost[p], len(p), p), default=None)
-        if best is None or counts[best] < LEAST_SHARE * n_toxic:
-            return picked
-        picked.append(best)
-        inside = {w: found for w, found in inside.items() if best not in found}
+def frequent_pieces(words: Counter[bytes], least: float) -> Counter[bytes]:
+    """The pieces that occur at least so often. Longer ones are counted only where their parts are frequent."""
+    found: Counter[bytes] = Counter()
+    for size in PIECE_LENGTHS:
+        counts: Counter[bytes] = Counter()
+        for word, n in words.items():
+            padded = b" " + word + b" "
+            counts.update(dict.fromkeys((
+                padded[i:i + size] for i in range(len(padded) - size + 1) if size == PIECE_LENGTHS[0]
+                or padded[i:i + size - 1] in found and padded[i + 1:i + size] in found), n))
+        found.update({p: n for p, n in counts.items() if n >= least})
+    return found
+
+
+class TypicalPieces:
+    """Finds the pieces of words that mark toxic texts, given the sets of words of texts of either class."""
+
+    def __init__(self, toxic: list[set[bytes]], ordinary: list[set[bytes]]):
+        words, others = ({w: n for w, n in text_frequency(texts).items() if len(w) <= LONGEST_WORD}
+                         for texts in (toxic, ordinary))
+        self.odds = len(toxic) / len(ordinary)
+        possible = 1 + sum(max(0, len(w) + 3 - n) for w in words for n in PIECE_LENGTHS)
+        by_chance = log(possible / CHANCE_PIECES) / log(1 + 1 / self.odds)
+        self.least = max(2, min(by_chance, ENOUGH_SHARE * len(toxic)))
+        counts = frequent_pieces(words, self.least)
+        self.elsewhere: Counter[bytes] = Counter()
+        for word, n in others.items():
+            self.elsewhere.update(dict.fromkeys(pieces(word) & counts.keys(), n))
+        likely = {p for p, n in counts.items() if n >= min(RATIOS) * self.odds * self.elsewhere[p]}
+        self.holders: dict[bytes, set[bytes]] = {p: set() for p in likely}
+        for word in words:
+            for piece in pieces(word) & likely:
+                self.holders[piece].add(word)
+        #: The texts that hold a word, as the bits of a number.
+        self.texts = dict.fromkeys(set().union(*self.holders.values()), 0)
+        for i, text in enumerate(toxic):
+            for word in text & self.texts.keys():
+                self.texts[word] |= 1 << i
+
+    def __call__(self, ratio: float) -> list[bytes]:
+        """Pieces ``ratio`` times as frequent in toxic texts, the best first, each for words without another one."""
+        picked, holders = [], self.holders
+        while True:
+            excess = {}
+            for piece, words in holders.items():
+                more = sum(self.texts[w].bit_count() for w in words) - ratio * self.odds * self.elsewhere[piece]
+                if more >= 0 and reduce(or_, (self.texts[w] for w in words), 0).bit_count() >= self.least:
+                    excess[piece] = more
+            if not excess:
+                return picked
+            picked.append(max(excess, key=lambda p: (excess[p], len(p), p)))
+            holders = {p: holders[p] - holders[picked[-1]] for p in excess}
 
 
 class WindowGains:
@@ -124,6 +155,27 @@ def lower_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     return words.ids, words.bounds, words.distinct.to_pylist()
 
 
+def calibrate(typical: bytes, common: list[bytes], checked: list[list[list[bytes]]]) -> tuple[float, ToxicityModel]:
+    """The thresholds that tell toxic from ordinary texts best with these dictionaries, and how well they do."""
+    # Equal lengths, and the common part last in both, so that other windows compress alike.
+    shared = b" " + b" ".join(common) + b" " + PAD
+    dictionaries = typical + shared, bytes(len(typical)) + shared
+    gains = window_gains(*dictionaries)
+    found = [[gains(text) for text in one] for one in checked]
+    lengths = [np.array([len(g) for g in one]) for one in found]
+    best = None
+    for least in range(1, 7):
+        counts = [np.array([(g >= least).sum() for g in one]) for one in found]
+        share = counts[1].sum() / lengths[1].sum()
+        # Look-alikes may gather in one language, so more of them than on average may be allowed for.
+        for noise, windows in product((share, 2 * share, 4 * share), (0.5, 1.5, 2.5, 4.5)):
+            right = [(c > windows + 2 * noise * n) for c, n in zip(counts, lengths)]
+            accuracy = right[0].mean() + 1 - right[1].mean()
+            if best is None or accuracy > best[0]:
+                best = accuracy, ToxicityModel(*dictionaries, least, windows, float(noise))
+    return best
+
+
 def train(texts: DataFrame, sample: int = SAMPLE_TEXTS) -> ToxicityModel:
     """Fit the dictionaries and thresholds on rows of (text, toxic), at most ``sample`` texts of each class.
 
@@ -134,34 +186,31 @@ def train(texts: DataFrame, sample: int = SAMPLE_TEXTS) -> ToxicityModel:
         rows = texts.where(F.col("toxic") == label).select("text").distinct().orderBy(F.xxhash64("text")).limit(sample)
         ids, bounds, distinct = lower_words(pa.array([r["text"] for r in rows.collect()], pa.string()))
         held.append([[distinct[i] for i in ids[a:b]] for a, b in zip(bounds, bounds[1:])])
-    toxic, ordinary = ([t for t in one if t] for one in held)
+    return fit(*held)
+
+
+def fit(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> ToxicityModel:
+    """Fit the dictionaries and thresholds on the words of toxic and of ordinary texts."""
+    toxic, ordinary = ([t for t in one if t] for one in (toxic, ordinary))
     if not toxic or not ordinary:
         return ToxicityModel(PAD, PAD, 1 << 30, 1.0, 0.0)
     # Every third text is kept for the calibration, unless there are too few.
     fitted = [[t for i, t in enumerate(one) if i % 3 or len(one) < 30] for one in (toxic, ordinary)]
     checked = [one[::3] if len(one) >= 30 else one for one in (toxic, ordinary)]
-    seen = [text_frequency(map(set, one)) for one in fitted]
-    typical = b"".join(reversed(typical_pieces(seen[0], len(fitted[0]), seen[1], len(fitted[1]))))
-    common, words = [w for w, _ in seen[1].most_common(COMMON_WORDS)], list(seen[1])
-    best = None
-    for _ in range(CORRECTIONS + 1):
-        # Equal lengths, and the common part last in both, so that other windows compress alike.
-        shared = b" " + b" ".join(common) + b" " + PAD
-        dictionaries = typical + shared, bytes(len(typical)) + shared
-        gains = window_gains(*dictionaries)
-        found = [[gains(text) for text in one] for one in checked]
-        lengths = [np.array([len(g) for g in one]) for one in found]
-        for least in range(1, 7):
-            counts = [np.array([(g >= least).sum() for g in one]) for one in found]
-            noise = counts[1].sum() / lengths[1].sum()
-            for windows in (0.5, 1.5, 2.5, 4.5):
-                right = [(c > windows + 2 * noise * n) for c, n in zip(counts, lengths)]
-                accuracy = right[0].mean() + 1 - right[1].mean()
-                if best is None or accuracy > best[0]:
-                    best = accuracy, *dictionaries, least, windows, float(noise)
-        wrong = Counter({words[i]: seen[1][words[i]] for i in np.flatnonzero(gains(words) >= 2)})
+    typical_pieces = TypicalPieces(*([set(t) for t in one] for one in fitted))
+    seen = text_frequency(map(set, fitted[1]))
+    common, words = [w for w, _ in seen.most_common(COMMON_WORDS)], list(seen)
+    tried = dict.fromkeys(b"".join(reversed(typical_pieces(ratio))) for ratio in RATIOS)
+    accuracy, model, typical = max(((*calibrate(t, common, checked), t) for t in tried), key=lambda found: found[0])
+    latest = model
+    for _ in range(CORRECTIONS):
+        gains = window_gains(latest.toxic, latest.ordinary)
+        wrong = Counter({words[i]: seen[words[i]] for i in np.flatnonzero(gains(words) >= 2)})
         common = [w for w, _ in wrong.most_common(CORRECTED_WORDS)] + common
-    return ToxicityModel(*best[1:])
+        corrected, latest = calibrate(typical, common, checked)
+        if corrected > accuracy:
+            accuracy, model = corrected, latest
+    return model
 
 
 def scores(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:

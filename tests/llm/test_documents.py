@@ -143,6 +143,21 @@ def test_toxicity_separates_texts_kept_from_training(spark):
     assert [r.predicted for r in toxicity.score_toxicity(odd, nothing).collect()] == [0, 0, 0]
 
 
+def test_toxic_words_of_a_rare_language_are_learned():
+    rng = np.random.default_rng(2)
+    # Made-up words in place of two languages and their insults.
+    plain = [[b"river", b"stone", b"garden", b"window"], [b"fluvo", b"petrak", b"hortil", b"fenestu"]]
+    marked = [[b"zorgblat", b"quixfemp"], [b"vlimdork", b"wubjask"]]
+
+    def text(language, toxic):
+        return [*rng.choice(plain[language], 30), *(rng.choice(marked[language], 3) if toxic else ())]
+
+    # One in 25 toxic texts is in the second language.
+    model = toxicity.fit([text(i % 25 == 0, True) for i in range(500)], [text(i % 5 == 0, False) for i in range(1500)])
+    texts = pa.array([b" ".join(text(1, i < 20)).decode() for i in range(40)])
+    assert ((toxicity.scores(texts, model)[0] >= 0.5) == (np.arange(40) < 20)).all()
+
+
 def test_nearest_neighbours_of_odd_vectors(spark):
     rng = np.random.default_rng(1)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(300, 8)))]
