@@ -91,9 +91,9 @@ def registers(shingles: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return out
 
 
-def signatures(docs: DataFrame, key: str) -> DataFrame:
-    """Each document's set size, a digest of its set, its registers and its bands."""
-    kind = docs.schema[key].dataType.simpleString()
+def signatures(rows: DataFrame) -> DataFrame:
+    """Each row's set size, a digest of its set, its registers and its bands, given its number, key and text."""
+    kind = rows.schema["key"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,14 +107,14 @@ def signatures(docs: DataFrame, key: str) -> DataFrame:
                     bands = pa.array(held.view(np.int64).ravel())
                     offsets = pa.array(np.arange(len(held) + 1, dtype=np.int32) * (REGISTERS // BAND_ROWS))
                     yield pa.RecordBatch.from_pydict({
-                        "id": rows.column("id"), "n_shingles": np.diff(edges),
+                        "number": rows.column("number"), "key": rows.column("key"), "n_shingles": np.diff(edges),
                         "set_a": (total[edges[1:]] - total[edges[:-1]]).view(np.int64),
                         "set_b": (other[edges[1:]] - other[edges[:-1]]).view(np.int64),
                         "registers": pa.array([r.tobytes() for r in held], pa.binary()),
                         "bands": pa.ListArray.from_arrays(offsets, bands)})
 
-    return docs.select(F.col(key).alias("id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        run, f"id {kind}, n_shingles long, set_a long, set_b long, registers binary, bands array<long>")
+    return rows.select("number", "key", "text").mapInArrow(
+        run, f"number long, key {kind}, n_shingles long, set_a long, set_b long, registers binary, bands array<long>")
 
 
 def chance_agreement(n: np.ndarray, m: np.ndarray) -> np.ndarray:
@@ -260,30 +260,50 @@ def link_classes(members: DataFrame, docs: DataFrame, key: str) -> DataFrame:
     return saved(connected_components(links.union(more)), "labels")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """A written copy of the rows, each with a number of its own, as (number, row)."""
+    return saved(docs.select(F.monotonically_increasing_id().alias("number"),
+                             F.struct(*(docs[c] for c in docs.columns)).alias("row")), "numbered")
+
+
+def grouped(rows: DataFrame, key: str) -> DataFrame:
+    """The group of each numbered row: number, key, n_shingles, component_id and kept."""
+    rows = rows.select("number", F.col("row")[key].alias("key"), F.col("row")["text"].cast("string").alias("text"))
+    signed = saved(signatures(rows), "signatures")
+    # The least key leads, then the least number; rows without a key come last.
+    order = F.struct(F.col("key").isNull().alias("keyless"), "key", "number")
+    classes = saved(signed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(
+        F.min(order).alias("first"), F.min_by("registers", "number").alias("registers"),
+        F.min_by("bands", "number").alias("bands")), "classes")
+    members = classes.select(F.col("first.number").alias("id"), "n_shingles", "registers", "bands")
+    labels = link_classes(members, rows, "number")
+    firsts = classes.select("set_a", "set_b", "n_shingles", "first", F.col("first.number").alias("node"))
+    leaders = firsts.join(labels, "node").groupBy("component").agg(F.min("first").alias("leader"))
+    named = firsts.join(labels.join(leaders, "component"), "node", "left").select(
+        "set_a", "set_b", "n_shingles", F.coalesce("leader", "first").alias("leader"))
+    return (signed.select("number", "key", "set_a", "set_b", "n_shingles")
+            .join(named, ["set_a", "set_b", "n_shingles"], "left")
+            .select("number", "key", "n_shingles",
+                    F.when(F.col("leader").isNull(), F.col("key")).otherwise(F.col("leader.key")).alias("component_id"),
+                    F.coalesce(F.col("leader.number") == F.col("number"), F.lit(True)).alias("kept")))
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """One row for each document: its set size, its component and whether it is the one to keep.
+    """One row for each row of the documents: its set size, its component and whether it is the one to keep.
 
-    A component is named by its least key. Null, empty and blank texts have no shingles and are
-    linked with nothing. Rows that repeat a key share its component. An empty table gives none.
+    A component is named by its least key, and one row of it is kept, also where keys are repeated or
+    null. Null, empty and blank texts have no shingles and are linked with nothing, so they are all
+    kept. An empty table gives none.
     """
-    signed = saved(signatures(docs, key), "signatures")
-    classes = saved(signed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(
-        F.min("id").alias("first"), F.min_by("registers", "id").alias("registers"),
-        F.min_by("bands", "id").alias("bands")), "classes")
-    members = classes.select(F.col("first").alias("id"), "n_shingles", "registers", "bands")
-    labels = link_classes(members, docs, key)
-    named = classes.select("set_a", "set_b", "n_shingles", "first").join(
-        labels.withColumnRenamed("node", "first"), "first", "left")
-    return (signed.select("id", "set_a", "set_b", "n_shingles").join(named, ["set_a", "set_b", "n_shingles"], "left")
-            .select(F.col("id").alias(key), "n_shingles",
-                    F.coalesce("component", "first", "id").alias("component_id"))
-            .withColumn("kept", F.col("component_id") == F.col(key)))
+    return grouped(numbered(docs.select(key, "text")), key).select(
+        F.col("key").alias(key), "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The documents with one left of each group, in the columns that they came with."""
-    gone = near_duplicate_groups(docs, key).where("not kept").select(F.col(key).alias("gone"))
-    return docs.join(gone, docs[key] == gone["gone"], "left_anti")
+    """The documents with one row left of each group, in the columns that they came with."""
+    rows = numbered(docs)
+    left = rows.join(grouped(rows, key).where("not kept").select("number"), "number", "left_anti")
+    return left.select(*(F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
