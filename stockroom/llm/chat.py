@@ -11,7 +11,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,7 +54,7 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
 def leaf_paths(nodes: DataFrame) -> DataFrame:
     """Every node on the way from each leaf to its root: tree, leaf, node and its distance from the leaf.
 
-    ``nodes`` has tree, node and parent (null or not on file: a root). Nodes of a cycle have no leaf
+    ``nodes`` has tree (never null), node and parent (null or not on file: a root). Nodes of a cycle have no leaf
     and are left out.
     """
     links = nodes.select("tree", "node", "parent")
@@ -78,9 +78,12 @@ def format_trees(nodes: DataFrame, branches: int | None = None) -> DataFrame:
     """Each tree's best root-to-leaf paths as formatted conversations, all of them by default.
 
     ``nodes`` has tree, node, parent, role, text and score. A branch's rank is its mean score, ties
-    going to the lesser leaf. Null roles and texts count as empty and null scores as 0. The result has
-    tree, leaf, branch (from 1), formatted and loss_spans.
+    going to the lesser leaf. Null roles and texts count as empty and null scores as 0. Nodes
+    without a tree make up one tree, which is null. The result has tree, leaf, branch (from 1),
+    formatted and loss_spans.
     """
+    # A struct is never null itself, so joins find the nodes without a tree as well.
+    nodes = nodes.withColumn("tree", F.struct(F.col("tree").alias("value")))
     content = nodes.select("tree", "node", F.coalesce("role", F.lit("")).alias("role"),
                            F.coalesce("text", F.lit("")).alias("text"), F.coalesce("score", F.lit(0.0)).alias("score"))
     paths = leaf_paths(nodes)
@@ -90,23 +93,27 @@ def format_trees(nodes: DataFrame, branches: int | None = None) -> DataFrame:
     chosen = ranked.where(F.col("branch") <= branches) if branches else ranked
     turn = F.struct((-F.col("distance")).alias("at"), "role", "text")
     whole = (paths.join(chosen.drop("mean"), ["tree", "leaf"]).join(content, ["tree", "node"])
-             .groupBy("tree", "leaf", "branch").agg(F.sort_array(F.collect_list(turn)).alias("turns")))
+             .groupBy("tree", "leaf", "branch").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+             .select(F.col("tree.value").alias("tree"), "leaf", "branch", "turns"))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = [format_turns([(t["role"], t["text"]) for t in turns]) for turns in batch.turns]
-            yield batch.drop(columns="turns").assign(
-                formatted=[d[0] for d in done], loss_spans=[[list(span) for span in d[1]] for d in done])
+            done = [format_turns([(t["role"], t["text"]) for t in turns])
+                    for turns in batch.column("turns").to_pylist()]
+            yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in ("tree", "leaf", "branch")} | {
+                "formatted": pa.array([d[0] for d in done], pa.string()),
+                "loss_spans": pa.array([d[1] for d in done], pa.list_(pa.list_(pa.int64())))})
 
     kinds = [whole.schema[c].dataType.simpleString() for c in ("tree", "leaf")]
-    return whole.mapInPandas(run, f"tree {kinds[0]}, leaf {kinds[1]}, branch int, formatted string, "
-                                  "loss_spans array<array<long>>")
+    return whole.mapInArrow(run, f"tree {kinds[0]}, leaf {kinds[1]}, branch int, formatted string, "
+                                 "loss_spans array<array<long>>")
 
 
 def conversation_nodes(conversations: DataFrame) -> DataFrame:
     """Plain conversations as trees of one branch: each row replies to the row before it.
 
     Rows are ordered by turn, then by role and text, so repeated turns all stay; null turns come first.
+    Rows without a conv_id make up one conversation.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     numbered = conversations.select("conv_id", "role", "text", F.row_number().over(order).cast("long").alias("node"))
@@ -117,20 +124,22 @@ def conversation_nodes(conversations: DataFrame) -> DataFrame:
 def digest_conversations(formatted: DataFrame) -> DataFrame:
     """Counts and digests of the turns and loss texts read back from formatted conversations."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for tree, text, spans in zip(batch.tree, batch.formatted, batch.loss_spans):
+            for text, spans in zip(batch.column("formatted").to_pylist(), batch.column("loss_spans").to_pylist()):
                 turns = parse_turns(text)
                 loss = "".join(unescape(text[begin:end]) for begin, end in spans)
-                rows.append((tree, len(turns), hashlib.sha256("".join(
-                    f"{role}\n{said}\n" for role, said in turns).encode()).hexdigest(), len(loss),
-                    hashlib.sha256(loss.encode()).hexdigest(), len(text)))
-            yield pd.DataFrame(rows, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256",
-                                              "formatted_chars"])
+                rows.append({"n_turns": len(turns), "turns_sha256": hashlib.sha256("".join(
+                    f"{role}\n{said}\n" for role, said in turns).encode()).hexdigest(), "loss_chars": len(loss),
+                    "loss_sha256": hashlib.sha256(loss.encode()).hexdigest(), "formatted_chars": len(text)})
+            if rows:
+                digests = pa.RecordBatch.from_pylist(rows)
+                yield pa.RecordBatch.from_arrays([batch.column("tree"), *digests.columns],
+                                                 ["conv_id", *digests.schema.names])
 
     kind = formatted.schema["tree"].dataType.simpleString()
-    return formatted.select("tree", "formatted", "loss_spans").mapInPandas(
+    return formatted.select("tree", "formatted", "loss_spans").mapInArrow(
         run, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
              "formatted_chars long")
 

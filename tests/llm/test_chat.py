@@ -32,3 +32,12 @@ def test_rows_of_a_conversation_keep_their_order_and_repeats(spark):
     rows = [(1, 1, "assistant", "b"), (1, 0, "user", "a"), (1, 1, "assistant", "b"), (1, None, None, None)]
     found = chat.chat_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).first()
     assert (found.n_turns, found.loss_chars) == (4, 2)
+
+
+def test_rows_without_a_conversation_are_kept(spark):
+    # Made-up turns; the other id has more digits than a floating-point number holds.
+    large = 2 ** 60 + 1
+    rows = [(None, 0, "user", "a"), (None, 1, "assistant", "bcd"), (large, 0, "assistant", "e")]
+    nodes = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").coalesce(1)
+    assert {(r.conv_id, r.n_turns, r.loss_chars) for r in chat.chat_digests(nodes).collect()} == {
+        (None, 2, 3), (large, 1, 1)}
