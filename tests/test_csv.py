@@ -140,3 +140,16 @@ def test_select_by_header_uses_each_files_first_cell(spark, tmp_path):
     write(root / "b.csv", b"tmdbId,movieId\n20,2\n  ,3\n")
     got = rows_of(raw_files.select_by_header(spark, str(root), "*.csv", ["movieId", "tmdbId"]))
     assert got == [("a.csv", 1, "1", "10"), ("b.csv", 1, "2", "20")]
+
+
+def test_seed_without_line_breaks_is_split_among_tasks(spark, tmp_path):
+    path = tmp_path / "seed.csv"
+    path.write_text("id,name\n" + "".join(f"{i},n{i}\n" for i in range(2000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        seed = raw_files.load_seed(spark, str(path), {"id": "int", "name": "string"}, multi_line=False)
+        assert seed.rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, seed.collect())) == [(i, f"n{i}") for i in range(2000)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
