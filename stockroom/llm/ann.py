@@ -79,11 +79,11 @@ class CentroidGraph:
 
 
 def usable(vectors: DataFrame, key: str, column: str) -> DataFrame:
-    """Vectors as doubles, without those that are null, zero or hold a null or non-finite part."""
+    """Vectors as doubles, without those that have no id, are null or zero, or hold a null or non-finite part."""
     whole = F.col(column).cast("array<double>")
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
     return vectors.select(F.col(key).cast("long").alias("id"), whole.alias("vector")).where(
-        finite & F.exists("vector", lambda x: x != 0))
+        F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
 
 
 def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
@@ -121,12 +121,13 @@ def in_lists(vectors: DataFrame, graph: Broadcast, longest: float, wanted: int,
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", column: str = "embedding",
-                       nearest: int = NEAREST) -> DataFrame:
+                       nearest: int = NEAREST, exact: bool = False) -> DataFrame:
     """The nearest rows of ``vectors`` to each query by inner product, the query's own id left out.
 
     Ties go to the lesser id. Equal vectors are indexed once with their least ids, as more than
     ``nearest`` + 1 of them can never be asked for. Vectors that are null, zero or hold a null or
-    non-finite part take no part. All vectors must have one length; an empty side gives no rows.
+    non-finite part take no part, nor do rows without an id. All vectors must have one length; an empty side
+    gives no rows. An ``exact`` search reads every list for every query.
     """
     spark = vectors.sparkSession
     all_rows, asked = saved(usable(vectors, key, column), "vectors"), usable(queries, key, column)
@@ -143,7 +144,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, key: str = "vec_i
         "place", F.row_number().over(Window.partitionBy("list").orderBy(F.element_at("ids", 1)))), "lists")
     blocks = lists.withColumn("block", F.floor((F.col("place") - 1) / BLOCK_ROWS).cast("int"))
     sizes = blocks.groupBy("list").agg(F.max("block").alias("last"))
-    reading = in_lists(asked, graph, longest, PROBES, PROBE_RATIO, queries=True).join(sizes, "list").select(
+    near = (asked.withColumn("list", F.explode(F.sequence(F.lit(0), F.lit(len(graph.value.centres) - 1)))) if exact
+            else in_lists(asked, graph, longest, PROBES, PROBE_RATIO, queries=True))
+    reading = near.join(sizes, "list").select(
         "id", "vector", "list", F.explode(F.sequence(F.lit(0), "last")).alias("block"))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:

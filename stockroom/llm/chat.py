@@ -51,17 +51,34 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in turns]
 
 
+def rooted(links: DataFrame) -> DataFrame:
+    """The links of nodes that have a root; those of a cycle, and all replies below one, have none.
+
+    Where parents have lesser numbers than their replies there is no cycle to look for.
+    """
+    if links.where("parent >= node").isEmpty():
+        return links
+    largest = links.groupBy("tree").count().agg(F.max("count")).first()[0]
+    jumps = links.select("tree", "node", F.col("parent").alias("up")).join(
+        links.select("tree", F.col("node").alias("up")), ["tree", "up"])
+    for _ in range(largest.bit_length()):  # a way longer than the largest tree never ends
+        jumps = saved(jumps, "jumps")
+        further = jumps.select("tree", F.col("node").alias("up"), F.col("up").alias("top"))
+        jumps = jumps.join(further, ["tree", "up"]).select("tree", "node", F.col("top").alias("up"))
+    return links.join(jumps, ["tree", "node"], "left_anti")
+
+
 def leaf_paths(nodes: DataFrame) -> DataFrame:
     """Every node on the way from each leaf to its root: tree, leaf, node and its distance from the leaf.
 
-    ``nodes`` has tree (never null), node and parent (null or not on file: a root). Nodes of a cycle have no leaf
-    and are left out.
+    ``nodes`` has tree (never null), node and parent (null or not on file: a root). Nodes of a cycle and
+    all replies below them have no root and are left out.
     """
-    links = nodes.select("tree", "node", "parent")
+    links = rooted(nodes.select("tree", "node", "parent"))
     parents = links.where("parent is not null").select("tree", F.col("parent").alias("node")).distinct()
     paths = saved(links.join(parents, ["tree", "node"], "left_anti").select(
         "tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("distance")), "paths")
-    known = nodes.select("tree", F.col("node").alias("up"))
+    known = links.select("tree", F.col("node").alias("up"))
     jumps = saved(links.select("tree", "node", F.col("parent").alias("up")).join(known, ["tree", "up"]), "jumps")
     step = 1
     while not jumps.isEmpty():

@@ -11,7 +11,6 @@ file system that Spark can write to will do.
 
 from __future__ import annotations
 
-import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -19,7 +18,7 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.llm.tokens import chunk_encoder, tokenizer_path
@@ -28,6 +27,8 @@ from stockroom.session import scratch_dir
 
 HEAD = struct.Struct("<QI")
 PAYLOAD = struct.Struct("<qB")
+#: Stands for a missing key, so records without one come first.
+NO_KEY = -(1 << 63)
 CHECK = struct.Struct("<I")
 #: Bytes of a frame besides its payload: head, payload checksum, line feed.
 FRAME = HEAD.size + CHECK.size + 1
@@ -70,8 +71,8 @@ def read_record(file: BinaryIO, offset: int, length: int) -> tuple[int, np.ndarr
 def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID, key: str = "doc_id") -> None:
     """Encode every document, end it with ``end_id`` and write the records in ascending key order.
 
-    A null or empty text gives a record with the end id alone. Repeated keys lie side by side, a null
-    key is an error, and an empty table gives no records.
+    A null or empty text gives a record with the end id alone. Repeated keys lie side by side, rows
+    without a key come first, and an empty table gives no records.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +88,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = EN
                     pa.binary())})
 
     text = F.col("text").cast("string")
-    (docs.select(F.col(key).cast("long").alias("key"), text.alias("text"))
+    (docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"), text.alias("text"))
      .repartitionByRange("key").sortWithinPartitions("key", "text")
      .mapInArrow(run, "record binary")
      .select(F.col("record").cast("string"))
@@ -97,7 +98,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = EN
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record with its place: file, byte offset and length there, and the ids before it there.
 
-    The ids come as bytes of little-endian 32-bit numbers. A damaged record is an error.
+    The ids come as bytes of little-endian 32-bit numbers, a missing key as null. A damaged record is an error.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +107,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
                 content, offset, before, rows = memoryview(content.as_buffer()), 0, 0, []
                 while offset < len(content):
                     key, ids, following = record_at(content, offset)
-                    rows.append((path.as_py(), offset, following - offset, before, key, len(ids),
+                    rows.append((path.as_py(), offset, following - offset, before, None if key == NO_KEY else key, len(ids),
                                  ids.astype("<u4").tobytes()))
                     before, offset = before + len(ids), following
                     if len(rows) == 2000 or offset >= len(content):
@@ -126,14 +127,11 @@ def write_index(spark: SparkSession, folder: str, index: str) -> DataFrame:
 
 
 def file_starts(index: DataFrame) -> DataFrame:
-    """The ids in all files before each file; one row for each file passes Spark's driver."""
-    totals = index.groupBy("file").agg(F.sum("n_tokens").alias("n")).collect()
-    order = sorted(totals, key=lambda r: [int(x) for x in re.findall(r"part-(\d+).*?(?:-c(\d+))?\.", r["file"])[0] if x])
-    rows, before = [], 0
-    for row in order:
-        rows.append((row["file"], before))
-        before += row["n"]
-    return index.sparkSession.createDataFrame(rows, "file string, first long")
+    """The ids in all files before each file, a running sum over one row for each file."""
+    totals = index.groupBy("file").agg(F.sum("n_tokens").alias("n"))
+    numbers = [F.regexp_extract("file", pattern, 1).try_cast("long") for pattern in (r"part-(\d+)", r"-c(\d+)\.[^/]*$")]
+    before = Window.orderBy(*numbers).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
 
 
 def run_token_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +140,6 @@ def run_token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     write_records(spark.read.parquet(f"{data_dir}/documents.parquet"), f"{folder}/files",
                   tokenizer_path("byte_bpe_50k.json"))
     starts = file_starts(write_index(spark, f"{folder}/files", f"{folder}/index"))
-    return (read_records(spark, f"{folder}/files").join(F.broadcast(starts), "file")
+    return (read_records(spark, f"{folder}/files").join(starts, "file")
             .select(F.col("key").alias("doc_id"), (F.col("first") + F.col("before")).alias("start"), "n_tokens",
                     F.crc32("ids").alias("ids_crc32")))

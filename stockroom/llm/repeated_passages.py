@@ -269,7 +269,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         if count:
             yield from send_pieces(gathered, buckets)
 
-    found = saved(texts.mapInArrow(read, SENT).groupBy("bucket").applyInArrow(settle_pieces, FOUND), "pieces")
+    found = saved(texts.mapInArrow(read, SENT).repartition(buckets, "bucket").groupBy("bucket").applyInArrow(
+        settle_pieces, FOUND), "pieces")
     open_pieces = found.where("anchor is not null")
     spans = found.where("anchor is null").select("key", "mark", "begin", "end")
     compared, crowded = open_pieces.agg(F.count("*"), F.count_if("crowded")).first()
@@ -286,8 +287,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         spans = spans.union(strings.join(first, "piece").where("key > first").select(
             "key", "mark", "begin", F.col("begin") + PASSAGE))
         pieces = pieces.where("not crowded")
-    group = F.pmod(F.hash("anchor"), F.lit(compared // COMPARED + 1))
-    return spans.union(pieces.select("key", "mark", "begin", "piece", group.alias("part")).groupBy("part").applyInArrow(
+    groups = compared // COMPARED + 1
+    dealt = pieces.select("key", "mark", "begin", "piece", F.pmod(F.hash("anchor"), F.lit(groups)).alias("part"))
+    return spans.union(dealt.repartition(groups, "part").groupBy("part").applyInArrow(
         compare_pieces, "key long, mark int, begin int, end int"))
 
 

@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm.tokens import REMEMBERED, stop_cuts, tokenizer_path
+from stockroom.llm.tokens import stop_cuts, tokenizer_path
 from stockroom.llm.words import SPACES, binary_array, slices, text_bytes
 
 LIMIT = 2048
@@ -31,6 +31,8 @@ WORD_END = "</w>"
 LAST = 256
 #: States kept before the machine is compiled afresh.
 MOST_STATES = 300_000
+#: Distinct chunks whose counts a worker remembers.
+REMEMBERED = 400_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -139,7 +141,7 @@ class CountingTransducer:
         starts = np.flatnonzero(first)
         before = np.append(0, np.cumsum(inside))
         coded = binary_array(data[inside], np.diff(np.append(before[starts], before[-1]))).dictionary_encode()
-        if len(self.known) > 2 * REMEMBERED:
+        if len(self.known) > REMEMBERED:
             self.known = {}
         if len(self.states) > MOST_STATES:
             self.reset()

@@ -14,11 +14,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from stockroom.llm.words import SPACES, binary_array, text_bytes
+from stockroom.llm.words import SPACES, binary_array, mix, text_bytes
 
-#: A worker remembers the chunks it met since this many distinct ones, and as many before them.
-REMEMBERED = 200_000
+#: Distinct chunks that a worker remembers, at about 50 bytes each, before it starts anew.
+REMEMBERED = 1_500_000
 #: First bytes of characters that may be white space, and control characters that some
 #: definitions count as such. No text is cut before them.
 MAYBE_SPACE = SPACES | np.isin(np.arange(256), [0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3])
@@ -62,6 +63,44 @@ def lay_out(distinct: pa.Array, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return data.view(np.uint32), np.diff(bounds) // 4
 
 
+def chunk_hashes(chunks: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each chunk; none is empty."""
+    data, bounds = text_bytes(chunks)
+    if not len(data):
+        return np.zeros(0, np.uint64)
+    lengths = np.diff(bounds)
+    powers = np.cumprod(np.full(lengths.max(), 0x9E3779B97F4A7C15, np.uint64))
+    place = np.arange(len(data)) - np.repeat(bounds[:-1], lengths)
+    return mix(np.add.reduceat((data.astype(np.uint64) + np.uint64(1)) * powers[place], bounds[:-1]))
+
+
+class ChunkMemory:
+    """Chunks met before and their ids: two Arrow columns, found by sorted hashes and then compared."""
+
+    def __init__(self) -> None:
+        self.chunks = self.ids = pa.array([], pa.large_binary())
+        self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def find(self, chunks: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The place of each chunk, or -1."""
+        found = np.full(len(chunks), -1)
+        at = np.searchsorted(self.hashes, hashes)
+        at[at == len(self.hashes)] = 0
+        alike = np.flatnonzero(self.hashes[at] == hashes) if len(self.hashes) else np.zeros(0, np.int64)
+        places = self.places[at[alike]]
+        same = pc.equal(self.chunks.take(pa.array(places)), chunks.take(pa.array(alike))).to_numpy(zero_copy_only=False)
+        found[alike[same]] = places[same]
+        return found
+
+    def add(self, chunks: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
+        """Remember new chunks."""
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.hashes = np.insert(self.hashes, at, hashes[order])
+        self.places = np.insert(self.places, at, order + len(self.chunks))
+        self.chunks, self.ids = pa.concat_arrays([self.chunks, chunks]), pa.concat_arrays([self.ids, ids])
+
+
 class ChunkEncoder:
     """Encodes batches of texts chunk by chunk; subclasses encode the chunks not met before."""
 
@@ -70,8 +109,7 @@ class ChunkEncoder:
     closed = MAYBE_SPACE
 
     def __init__(self) -> None:
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
+        self.memory = ChunkMemory()
 
     def encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
         """The ids of each chunk, as little-endian 32-bit numbers."""
@@ -79,22 +117,17 @@ class ChunkEncoder:
 
     def chunk_ids(self, distinct: pa.Array) -> pa.Array:
         """The ids of each distinct chunk, as bytes."""
-        found = []
-        missing = []
-        for at, chunk in enumerate(distinct.to_pylist()):
-            ids = self.known.get(chunk)
-            if ids is None:
-                ids = self.older.get(chunk)
-                if ids is None:
-                    missing.append((at, chunk))
-                else:
-                    self.known[chunk] = ids
-            found.append(ids)
-        for (at, chunk), ids in zip(missing, self.encode_chunks([chunk for _, chunk in missing])):
-            found[at] = self.known[chunk] = ids
-        if len(self.known) > REMEMBERED:
-            self.known, self.older = {}, self.known
-        return binary_array(np.frombuffer(b"".join(found), np.uint8), np.fromiter(map(len, found), np.int64, len(found)))
+        if len(self.memory.chunks) > REMEMBERED:
+            self.memory = ChunkMemory()
+        hashes = chunk_hashes(distinct)
+        places = self.memory.find(distinct, hashes)
+        missing = np.flatnonzero(places < 0)
+        if len(missing):
+            chunks = distinct.take(pa.array(missing))
+            places[missing] = len(self.memory.chunks) + np.arange(len(missing))
+            self.memory.add(chunks, hashes[missing],
+                            pa.array(self.encode_chunks(chunks.to_pylist()), pa.large_binary()))
+        return self.memory.ids.take(pa.array(places))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after another, and the number of ids of each text."""

@@ -27,6 +27,15 @@ def test_branches_of_a_tree_are_ranked_and_formatted(spark):
     assert chat.format_trees(nodes.limit(0)).count() == 0
 
 
+def test_cycles_and_what_hangs_from_them_are_left_out(spark):
+    # Made-up links: 1 and 2 reply to each other, 3 hangs from them, 4 to itself; 5, 6 and 9 are sound.
+    links = [("t", 1, 2), ("t", 2, 1), ("t", 3, 2), ("t", 4, 4), ("t", 5, 9), ("t", 9, None), ("u", 6, None)]
+    nodes = spark.createDataFrame([(*link, "user", str(link[1]), 0.0) for link in links],
+                                  "tree string, node long, parent long, role string, text string, score double")
+    found = {(r.tree, r.leaf): chat.parse_turns(r.formatted) for r in chat.format_trees(nodes).collect()}
+    assert found == {("t", 5): [("user", "9"), ("user", "5")], ("u", 6): [("user", "6")]}
+
+
 def test_rows_of_a_conversation_keep_their_order_and_repeats(spark):
     # Made-up turns, one of them repeated and one without a number.
     rows = [(1, 1, "assistant", "b"), (1, 0, "user", "a"), (1, 1, "assistant", "b"), (1, None, None, None)]

@@ -60,6 +60,33 @@ def test_records_read_back_in_key_order(spark, docs, tmp_path):
         records.record_at(bytes(damaged), 0)
 
 
+def test_ids_stay_the_same_when_the_memory_is_full(monkeypatch):
+    texts = pa.array([t or "" for t in TEXTS])
+    encoder = tokens.LibraryEncoder(path("byte_bpe_50k.json"))
+    first, counts = encoder.encode(texts)
+    again, _ = encoder.encode(texts)
+    monkeypatch.setattr(tokens, "REMEMBERED", 3)
+    anew, _ = encoder.encode(texts)
+    assert first.tolist() == again.tolist() == anew.tolist() == sum(library_ids("byte_bpe_50k.json"), [])
+    # Chunks with one hash are told apart by their bytes.
+    monkeypatch.setattr(tokens, "chunk_hashes", lambda chunks: np.zeros(len(chunks), np.uint64))
+    assert encoder.encode(texts)[0].tolist() == first.tolist() and counts.sum() == len(first)
+
+
+def test_records_without_a_key_come_first_and_starts_cross_files(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(records, "RECORDS_PER_FILE", 2)
+    rows = [(5, "five words are in here"), (None, "no key"), (2, None), (9, "two words"), (2, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    records.write_records(docs, str(tmp_path / "files"), path("byte_bpe_50k.json"))
+    starts = records.file_starts(records.write_index(spark, str(tmp_path / "files"), str(tmp_path / "index")))
+    read = records.read_records(spark, str(tmp_path / "files")).join(starts, "file").collect()
+    assert starts.count() >= 3
+    before = 0
+    for row, key in zip(sorted(read, key=lambda r: r.first + r.before), [None, 2, 2, 5, 9], strict=True):
+        assert (row.first + row.before, row.key) == (before, key)
+        before += row.n_tokens
+
+
 def test_matrix_encoding_equals_the_library_and_decodes(docs):
     ranks = path("byte_bpe_multi_50k.tiktoken")
     library = tiktoken.Encoding("own", pat_str=encoding.PATTERN, special_tokens={},
@@ -162,15 +189,17 @@ def test_nearest_neighbours_of_odd_vectors(spark):
     rng = np.random.default_rng(1)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(300, 8)))]
     rows += [(i, [1.0] * 8) for i in range(300, 360)]  # one vector many times
-    rows += [(400, None), (401, [0.0] * 8), (402, [float("nan")] * 8), (403, [None] + [1.0] * 7)]
+    rows += [(400, None), (401, [0.0] * 8), (402, [float("nan")] * 8), (403, [None] + [1.0] * 7), (None, [2.0] * 8)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = ann.nearest_neighbours(table, table.where("vec_id % 20 = 0")).collect()
+    exact = ann.nearest_neighbours(table, table.where("vec_id % 20 = 0"), exact=True).collect()
     good = {i: np.array(v) for i, v in rows[:360]}
     hits = 0
     for query in range(0, 360, 20):
         best = sorted((i for i in good if i != query), key=lambda i: (-round(float(good[i] @ good[query]), 9), i))[:20]
         mine = [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query]
         assert len(mine) == 20
+        assert [r.vec_id for r in sorted(exact, key=lambda r: r["rank"]) if r.query_id == query] == best
         hits += len(set(best) & set(mine))
     assert hits >= 0.9 * 20 * 18
     assert ann.nearest_neighbours(table.limit(0), table).count() == 0
