@@ -106,6 +106,7 @@ def replace_by_keys(target: DataFrame, batch: DataFrame, replace_keys: list[str]
     hot replace key collapses before the shuffle; the anti join is broadcast by adaptive
     execution when those keys are small and falls back to a skew-aware sort-merge join.
     """
+    batch = stored_spelling(batch, target.columns)
     require_columns(batch, replace_keys, "replace key")
     require_columns(target, replace_keys, "replace key")
     present = batch.select(*replace_keys).distinct()
@@ -121,25 +122,3 @@ def star_except(df: DataFrame, *cols: str) -> DataFrame:
     if unknown:
         raise ValueError(f"columns {unknown} are not columns of {df.columns}")
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in cols])
-
-
-def upsert_newest(target: DataFrame | None, batch: DataFrame, keys: list[str],
-                  order: list[str]) -> DataFrame:
-    """Upsert where the table keeps its rows' ``order`` columns and a new row replaces a
-    stored one only if it comes later in that order.
-
-    The result is the last row per key over everything ever merged, whatever batches the
-    rows arrived in. Only the batch is shuffled; the stored table is joined with the
-    batch's keys twice (to read the stored order of those keys, then to drop replaced
-    rows), joins that adaptive execution broadcasts when the batch is small.
-    """
-    latest = dedupe_last_wins(batch, keys, order)
-    if target is None:
-        return latest
-    stamp = F.struct(*[F.col(c) for c in order])
-    stored = target.select(*keys, stamp.alias("_stored"))
-    newer = (latest.join(stored, keys, "left")
-             .where(F.col("_stored").isNull() | (stamp > F.col("_stored")))
-             .drop("_stored"))
-    kept = target.join(newer.select(*keys), keys, "left_anti")
-    return kept.unionByName(newer, allowMissingColumns=True).select(*target.columns)

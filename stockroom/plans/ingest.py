@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stockroom import session
 from stockroom.operators.merge import dedupe_last_wins, drop_null_keys, replace_by_keys, upsert
 from stockroom.operators.quality import check_not_null, check_unique, group_having, run_tests
-from stockroom.operators.store import VersionedTable, snapshot_table
+from stockroom.operators.store import KeyedTable, snapshot_table
 from stockroom.sources.tables import read_table
 
 LOAD_ORDER = ["run_date", "batch_id", "source_file", "source_row"]
@@ -39,12 +39,11 @@ def load_rows(rows: DataFrame, keys: list[str], cols: list[str],
 def ingest(spark: SparkSession, rows: DataFrame, keys: list[str], cols: list[str],
            table_root: str, snapshot_root: str | None = None, name: str = "table",
            snapshot_date: str | None = None) -> DataFrame:
-    """Upsert landed rows into the versioned table at ``table_root`` and optionally write
-    a dated snapshot. Returns the stored table."""
-    table = VersionedTable(spark, table_root)
-    merged = load_rows(rows, keys, cols, table.read())
-    version = table.write(merged)
-    stored = table.read(version)
+    """Upsert landed rows into the keyed table at ``table_root`` and optionally write a dated
+    snapshot. Returns the stored table."""
+    table = KeyedTable(spark, table_root, keys)
+    table.upsert(drop_null_keys(rows, keys).select(*cols, *LOAD_ORDER), LOAD_ORDER)
+    stored = table.read()
     if snapshot_root:
         snapshot_table(stored, snapshot_root, snapshot_date or today(), name)
     return stored

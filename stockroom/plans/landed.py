@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from stockroom import session
 from stockroom.functions.text import data_row_count
-from stockroom.operators.landing import BATCH_COLS, batch_files, is_csv_part, valid_batches, validate_batches
-from stockroom.operators.merge import drop_null_keys, upsert
-from stockroom.operators.store import VersionedTable, snapshot_table
+from stockroom.operators.landing import (BATCH_COLS, batch_files, is_csv_part, is_part, loadable, resolve_batch,
+                                         valid_batches, validate_batches)
+from stockroom.operators.merge import dedupe_last_wins, drop_null_keys, upsert
+from stockroom.operators.store import KeyedTable, snapshot_table
 from stockroom.sources.csv import HeaderError, data_columns, header_frame, read_csv_text, repair_records
 from stockroom.sources.files import write_files
 
@@ -32,12 +33,24 @@ log = logging.getLogger(__name__)
 
 @dataclasses.dataclass(frozen=True)
 class TableSpec:
-    """How one landed table loads: its key, encoding and preamble lines."""
+    """How one landed table loads: its key, encoding, preamble lines and load mode.
+
+    In ``upsert`` mode a row replaces the stored row with its key. In ``replace`` mode a batch
+    replaces all rows that share ``replace_keys`` with one of its rows.
+    """
     namespace: str
     table: str
     key: tuple[str, ...]
     encoding: str = "utf-8"
     skip_rows: int = 0
+    mode: str = "upsert"
+    replace_keys: tuple[str, ...] = ()
+
+    def __post_init__(self):
+        if self.mode not in ("upsert", "replace"):
+            raise ValueError(f"unknown load mode: {self.mode}")
+        if self.mode == "replace" and not self.replace_keys:
+            raise ValueError(f"{self.namespace}.{self.table}: replace mode needs replace keys")
 
 
 # The tables of the landing zone and their keys (key parts as named in the CSV headers).
@@ -57,17 +70,19 @@ def spec_for(namespace: str, table: str) -> TableSpec:
     raise LookupError(f"no table spec for {namespace}.{table}")
 
 
-def list_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Files of a landing tree as (path, size, modified_at, content); content is read
-    for manifests only, straight from the files, and is NULL for the rest."""
+def list_tree(spark: SparkSession, root: str, spec: TableSpec | None = None) -> DataFrame:
+    """Files of a landing tree, or of one table's batches, as (path, size, modified_at, content);
+    content is read for manifests only, straight from the files, and is NULL for the rest."""
     base = session.qualify(spark, root).rstrip("/") + "/"
-    rows = [(rel, size, dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).replace(tzinfo=None))
-            for rel, size, ms in session.list_tree_meta(spark, root)]
+    table = f"landing/namespace={spec.namespace}/table={spec.table}" if spec else "landing/namespace=*/table=*"
+    below = f"{table}/" if spec else ""
+    rows = [(below + rel, size, dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).replace(tzinfo=None))
+            for rel, size, ms in session.list_tree_meta(spark, f"{root.rstrip('/')}/{below}")]
     listing = spark.createDataFrame(rows, "path string, size bigint, modified_at timestamp_ntz")
     if not any(r[0].endswith("/manifest.json") for r in rows):
         return listing.withColumn("content", F.lit(None).cast("binary"))
     # One glob for all manifests, so the read lists folders once instead of per path.
-    pattern = f"{root.rstrip('/')}/landing/namespace=*/table=*/run_date=*/batch_id=*/manifest.json"
+    pattern = f"{root.rstrip('/')}/{table}/run_date=*/batch_id=*/manifest.json"
     content = (spark.read.format("binaryFile").load(pattern)
                .select(F.expr(f"substring(path, {len(base) + 1})").alias("path"), "content"))
     return listing.join(content, "path", "left")
@@ -85,7 +100,7 @@ def read_batches(spark: SparkSession, root: str, parts: list[str], spec: TableSp
     file name without .gz, and the position within the file."""
     paths = [f"{root.rstrip('/')}/{p}" for p in sorted(parts)]
     df = read_csv_text(spark, paths, root, encoding=spec.encoding, skip_rows=spec.skip_rows,
-                       keep_raw=keep_raw)
+                       keep_raw=keep_raw, record_numbers=keep_raw)
     rx = r"run_date=([^/]*)/batch_id=([^/]*)/parts/(.*?)(\.gz)?$"
     return (df.withColumn("_run_date", F.regexp_extract("source_file", rx, 1))
             .withColumn("_batch_id", F.regexp_extract("source_file", rx, 2))
@@ -95,15 +110,46 @@ def read_batches(spark: SparkSession, root: str, parts: list[str], spec: TableSp
 LOAD_ORDER = ["_run_date", "_batch_id", "_name", "_blk", "_mid"]
 
 
-def load_records(records: DataFrame, spec: TableSpec, target: DataFrame | None = None,
-                 auto_add_columns: bool = True) -> DataFrame:
-    """Drop records with a missing key part and upsert the rest, last in load order."""
+def keyed_rows(records: DataFrame, spec: TableSpec) -> DataFrame:
+    """The records with a whole key, as their data columns and their place in load order."""
     cols = data_columns(records)
-    missing = [k for k in spec.key if k not in cols]
+    missing = [k for k in (*spec.key, *spec.replace_keys) if k not in cols]
     if missing:
         raise HeaderError(f"{spec.namespace}.{spec.table}: key columns {missing} not in {cols}")
-    rows = drop_null_keys(records, list(spec.key)).select(*cols, *LOAD_ORDER)
-    return upsert(target, rows, list(spec.key), LOAD_ORDER, auto_add_columns)
+    return drop_null_keys(records, list(spec.key)).select(*cols, *LOAD_ORDER)
+
+
+def last_replacements(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """What is left after each batch in turn has replaced all rows that share its replace keys.
+
+    Each replace key keeps the rows of the last batch that has any, so one pass finds them.
+    """
+    batch = F.struct("_run_date", "_batch_id")
+    last = rows.groupBy(*spec.replace_keys).agg(F.max(batch).alias("_last"))
+    return dedupe_last_wins(rows.join(last, list(spec.replace_keys)).where(batch == F.col("_last")).drop("_last"),
+                            list(spec.key), LOAD_ORDER).drop(*LOAD_ORDER)
+
+
+def stored_table(spark: SparkSession, spec: TableSpec, table_root: str) -> KeyedTable:
+    return KeyedTable(spark, table_root, spec.replace_keys or spec.key)
+
+
+def load_records(records: DataFrame, spec: TableSpec, table_root: str | None = None,
+                 auto_add_columns: bool = True) -> DataFrame:
+    """Load records into the stored table, or into an empty one that is not stored."""
+    rows = keyed_rows(records, spec)
+    if spec.mode == "replace":
+        rows = last_replacements(rows, spec)
+        if table_root is None:
+            return rows
+        table = stored_table(records.sparkSession, spec, table_root)
+        table.replace(rows)
+        return table.read()
+    if table_root is None:
+        return upsert(None, rows, list(spec.key), LOAD_ORDER)
+    table = stored_table(records.sparkSession, spec, table_root)
+    table.upsert(rows, LOAD_ORDER, auto_add_columns)
+    return table.read()
 
 
 def valid_table_batches(files: DataFrame, spec: TableSpec) -> DataFrame:
@@ -138,7 +184,7 @@ def load_landed(spark: SparkSession, root: str, spec: TableSpec, table_root: str
     """
     # The listing is one small row per file (contents only for manifests); it is kept in
     # memory while the batch checks below run over it several times.
-    files = list_tree(spark, root).persist()
+    files = list_tree(spark, root, spec).persist()
     try:
         for r in skipped_batches(files, spec).collect():
             log.warning("skipping batch %s/%s: %s", r["run_date"], r["batch_id"], r["reason"])
@@ -148,12 +194,18 @@ def load_landed(spark: SparkSession, root: str, spec: TableSpec, table_root: str
         parts = [r["path"] for r in batch_parts(files, chosen).collect()]
     finally:
         files.unpersist()
-    records = read_batches(spark, root, parts, spec)
-    if table_root is None:
-        return load_records(records, spec)
-    table = VersionedTable(spark, table_root)
-    version = table.write(load_records(records, spec, table.read()))
-    stored = table.read(version)
+    return load_parts(spark, root, spec, parts, table_root, snapshot_root, snapshot_date)
+
+
+def load_parts(spark: SparkSession, root: str, spec: TableSpec, parts: list[str], table_root: str | None = None,
+               snapshot_root: str | None = None, snapshot_date: str | None = None) -> DataFrame:
+    """Load the given part files. Without any, the table stays as it is; one not yet stored has no rows."""
+    if parts:
+        stored = load_records(read_batches(spark, root, parts, spec), spec, table_root)
+    else:
+        stored = stored_table(spark, spec, table_root).read() if table_root else None
+        if stored is None:
+            return spark.createDataFrame([], ", ".join(f"`{k}` string" for k in spec.key))
     if snapshot_root:
         snapshot_table(stored, snapshot_root,
                        snapshot_date or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d"),
@@ -161,22 +213,36 @@ def load_landed(spark: SparkSession, root: str, spec: TableSpec, table_root: str
     return stored
 
 
+def named_parts(spark: SparkSession, root: str, spec: TableSpec, run_date: str | None = None,
+                batch_id: str | None = None) -> tuple[str, str, list[str]]:
+    """Run date, id and part files of the named batch, else of the greatest one that fits. None is an error."""
+    files = list_tree(spark, root, spec).persist()
+    try:
+        run_date, batch_id = resolve_batch(files, spec.namespace, spec.table, run_date, batch_id)
+        this = (F.col("run_date") == run_date) & (F.col("batch_id") == batch_id)
+        parts = batch_files(files.select("path")).where(this & is_csv_part()).collect()
+        return run_date, batch_id, sorted(r["path"] for r in parts)
+    finally:
+        files.unpersist()
+
+
+def load_named_batch(spark: SparkSession, root: str, spec: TableSpec, table_root: str, run_date: str,
+                     batch_id: str | None = None) -> DataFrame:
+    """Load one landed batch again into the stored table, as when an earlier delivery is restored.
+
+    Its rows replace stored ones with their keys, also those of later batches. Without ``batch_id``
+    the run date's greatest is taken; a batch that does not exist is an error.
+    """
+    return load_parts(spark, root, spec, named_parts(spark, root, spec, run_date, batch_id)[2], table_root)
+
+
 def promoted_rows(spark: SparkSession, root: str, spec: TableSpec, run_date: str | None = None,
                   batch_id: str | None = None) -> DataFrame:
     """Records of the batch a load should read (the named one, else the greatest run date
     and batch id), with lineage: run_date, batch_id, source_file and source_row. A batch
     that does not exist is an error."""
-    from stockroom.operators.landing import resolve_batch
-    files = list_tree(spark, root).persist()
-    try:
-        rd, bid = resolve_batch(files, spec.namespace, spec.table, run_date, batch_id)
-        this = ((F.col("namespace") == spec.namespace) & (F.col("table_name") == spec.table)
-                & (F.col("run_date") == rd) & (F.col("batch_id") == bid))
-        parts = [r["path"] for r in batch_files(files.select("path")).where(this & is_csv_part())
-                 .collect()]
-    finally:
-        files.unpersist()
-    paths = [f"{root.rstrip('/')}/{p}" for p in sorted(parts)]
+    rd, bid, parts = named_parts(spark, root, spec, run_date, batch_id)
+    paths = [f"{root.rstrip('/')}/{p}" for p in parts]
     df = read_csv_text(spark, paths, root, encoding=spec.encoding, skip_rows=spec.skip_rows,
                        record_numbers=True)
     return df.select(F.lit(rd).alias("run_date"), F.lit(bid).alias("batch_id"), "source_file",
@@ -193,7 +259,7 @@ def evolve_schema(spark: SparkSession, root: str, spec: TableSpec,
     ``auto_add_columns`` off, only the first header's columns are kept and the others
     are reported in a warning.
     """
-    files = list_tree(spark, root).persist()
+    files = list_tree(spark, root, spec).persist()
     try:
         parts = batch_parts(files, valid_table_batches(files, spec)).collect()
     finally:
@@ -359,6 +425,53 @@ def split_wide(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return r.where(~F.col("too_wide")), r.where(F.col("too_wide"))
 
 
+def rejected(wide: DataFrame) -> DataFrame:
+    """Records set aside as too wide: file, record number, the header's fields and the record's, uncut."""
+    return wide.select("source_file", "source_row", F.col("_width").alias("header_fields"), F.col("_fields").alias("fields"))
+
+
+def rejected_records(spark: SparkSession, drop_root: str, quarantine: str,
+                     specs: list[TableSpec] = TABLE_SPECS) -> DataFrame:
+    """Every record of the drop folders that is still wider than its header after the repair.
+
+    The records are written below ``quarantine`` and read back. Columns are taken by position, so
+    folders whose headers cannot be loaded are looked through as well.
+    """
+    known = {(s.namespace, s.table): s for s in specs}
+    found = session.glob_files(spark, f"{drop_root.rstrip('/')}/drop/namespace=*/table=*/*.csv")
+    folders: dict[tuple[str, str], list[str]] = {}
+    for path in found:
+        namespace, table = (part.split("=", 1)[1] for part in path.split("/")[-3:-1])
+        folders.setdefault((namespace, table), []).append(path)
+    for (namespace, table), paths in folders.items():
+        spec = known.get((namespace, table), TableSpec(namespace, table, ()))
+        records = read_csv_text(spark, paths, None, spec.encoding, spec.skip_rows, record_numbers=True, keep_raw=True,
+                                by_name=False)
+        if "_width" in records.columns:
+            rejected(split_wide(records)[1]).select(
+                F.lit(namespace).alias("namespace"), F.lit(table).alias("table_name"),
+                F.element_at(F.split("source_file", "/"), -1).alias("source_file"), "source_row", "header_fields",
+                "fields").write.mode("append").parquet(quarantine)
+    schema = ("namespace string, table_name string, source_file string, source_row bigint, header_fields int, "
+              "fields array<string>")
+    return spark.read.schema(schema).parquet(quarantine) if folders else spark.createDataFrame([], schema)
+
+
+def load_repaired(spark: SparkSession, landing_root: str, parts: list[str], spec: TableSpec, table_root: str,
+                  quarantine: str) -> DataFrame:
+    """Load landed part files after the trailing-comma repair; records still too wide go to ``quarantine``.
+
+    Returns all records read, those set aside included.
+    """
+    records = read_batches(spark, landing_root, parts, spec, keep_raw=True)
+    good, wide = split_wide(records)
+    good = good.drop("fields", "changed", "too_wide", "_fields", "_m")
+    keyed_rows(good, spec)  # nothing is set aside for a table that cannot load
+    rejected(wide).write.mode("overwrite").parquet(quarantine)
+    load_records(good, spec, table_root)
+    return records
+
+
 def run_ingest_flow(spark: SparkSession, drop_root: str, landing_root: str, table_root: str,
                     spec: TableSpec, run_date: str, snapshot_root: str | None = None,
                     now: dt.datetime | None = None) -> DataFrame:
@@ -368,80 +481,80 @@ def run_ingest_flow(spark: SparkSession, drop_root: str, landing_root: str, tabl
     Records still wider than their header are set aside under ``table_root/_rejected``.
     With no drop files the flow does nothing and returns the current table.
     """
-    table = VersionedTable(spark, table_root)
+    table = stored_table(spark, spec, table_root)
     landed = land_drop_files(spark, drop_root, landing_root, run_date, now,
                              only=(spec.namespace, spec.table)).collect()
     if not landed:
         return table.read()
     bid = landed[0]["batch_id"]
-    files = list_tree(spark, landing_root)
-    this = ((F.col("namespace") == spec.namespace) & (F.col("table_name") == spec.table)
-            & (F.col("run_date") == run_date) & (F.col("batch_id") == bid))
+    files = list_tree(spark, landing_root, spec)
+    this = (F.col("run_date") == run_date) & (F.col("batch_id") == bid)
     problems = validate_batches(files).where(this).collect()
     if problems:
         log.error("batch %s failed validation: %s", bid, [p["problem"] for p in problems])
         return table.read()
-    parts = [r["path"] for r in batch_parts(files, batch_files(files.select("path")).where(this)
-                                            .select(*BATCH_COLS).distinct()).collect()]
-    records = read_batches(spark, landing_root, parts, spec, keep_raw=True)
-    good, wide = split_wide(records)
-    wide.select("source_file", "_raw").write.mode("overwrite").parquet(
-        f"{table_root.rstrip('/')}/_rejected/batch_id={bid}")
-    version = table.write(load_records(good.drop("fields", "changed", "too_wide", "_fields", "_m"),
-                                       spec, table.read()))
-    stored = table.read(version)
+    parts = [r["path"] for r in batch_files(files.select("path")).where(this & is_csv_part()).collect()]
+    load_repaired(spark, landing_root, parts, spec, table_root, f"{table.root}/_rejected/batch_id={bid}")
+    stored = stored_table(spark, spec, table_root).read()
     if snapshot_root:
         snapshot_table(stored, snapshot_root, run_date, spec.table)
     return stored
 
 
+def loaded_batches(spark: SparkSession, tables_root: str) -> set[str]:
+    """Ids of the landed batches that earlier sweeps have loaded, from one small file for each."""
+    return {path.rsplit("/", 1)[1] for path in session.glob_files(spark, f"{tables_root.rstrip('/')}/_loaded/*/*/*")}
+
+
 def sweep_drop_folders(spark: SparkSession, drop_root: str, landing_root: str, tables_root: str,
                        run_date: str, now: dt.datetime | None = None,
                        specs: list[TableSpec] = TABLE_SPECS, parallel: int = 4) -> DataFrame:
     """Land and load every drop folder that holds files, each into its own table.
 
-    Per folder: files landed, data records read (after preamble and header), distinct
-    keys loaded, and 'ok', or 'failed' when the folder cannot load (it fails validation
-    or a key column is missing); one folder's failure does not stop the others. Records
-    still wider than their header are set aside under ``tables_root/_rejected``. Files
-    already landed with the same name and checksum are not landed again. Folders are
-    independent, so up to ``parallel`` of them are loaded at once as concurrent jobs.
+    Files already landed with the same name and checksum are not landed again. Then every landed
+    batch that no sweep has loaded yet is upserted, oldest first, and noted as loaded; so a sweep
+    that stopped between the two steps is made good by the next one. Per folder with batches to
+    load: their files, data records (after preamble and header), distinct keys loaded, and 'ok', or
+    'failed' when it fails validation or lacks a key column. One folder's failure does not stop the
+    others, and its batches stay due. Records still wider than their header are set aside under
+    ``tables_root/_rejected``. Up to ``parallel`` folders are loaded at once.
     """
-    landed = land_drop_files(spark, drop_root, landing_root, run_date, now,
-                             skip_landed=True, parallel=parallel).collect()
+    land_drop_files(spark, drop_root, landing_root, run_date, now, skip_landed=True, parallel=parallel)
+    done, tables = loaded_batches(spark, tables_root), tables_root.rstrip("/")
     files = list_tree(spark, landing_root).persist()
     try:
         failed = {r["batch_id"] for r in validate_batches(files).select("batch_id").distinct().collect()}
-        parts: dict[str, list[str]] = {}
-        for r in batch_files(files.select("path")).where(is_csv_part()).select("batch_id", "path").collect():
-            parts.setdefault(r["batch_id"], []).append(r["path"])
+        landed = batch_files(files.select("path")).where(loadable() & is_part()).select(
+            *BATCH_COLS, "path", is_csv_part().alias("csv")).collect()
     finally:
         files.unpersist()
+    due: dict[tuple[str, str], list] = {}
+    for r in landed:
+        if r["batch_id"] not in done:
+            due.setdefault((r["namespace"], r["table_name"]), []).append(r)
     known = {(s.namespace, s.table): s for s in specs}
 
-    def one(b):
-        spec = known.get((b["namespace"], b["table_name"]))
+    def one(folder: tuple[str, str]) -> tuple:
+        rows, spec, name = due[folder], known.get(folder), "/".join(folder)
+        batches = sorted({(r["run_date"], r["batch_id"]) for r in rows})
         try:
             if spec is None:
                 raise ValueError("no table spec")
-            if b["batch_id"] in failed:
-                raise ValueError("batch failed validation")
-            records = read_batches(spark, landing_root, parts.get(b["batch_id"], []), spec,
-                                   keep_raw=True)
-            good, wide = split_wide(records)
-            loaded = load_records(good.drop("fields", "changed", "too_wide", "_fields", "_m"), spec)
-            folder = f"{spec.namespace}/{spec.table}"
-            wide.select("source_file", "_raw").write.mode("overwrite").parquet(
-                f"{tables_root.rstrip('/')}/_rejected/{folder}/batch_id={b['batch_id']}")
-            table = VersionedTable(spark, f"{tables_root.rstrip('/')}/{folder}")
-            stored = table.read(table.write(loaded))
-            keys = stored.select(*spec.key).distinct().count()
-            return (spec.namespace, spec.table, b["files"], records.count(), keys, "ok")
+            if failed & {b for _, b in batches}:
+                raise ValueError("a batch failed validation")
+            records = load_repaired(spark, landing_root, [r["path"] for r in rows if r["csv"]], spec,
+                                    f"{tables}/{name}", f"{tables}/_rejected/{name}/batch_id={batches[-1][1]}")
+            good = split_wide(records)[0]
+            keys = F.count_distinct(*[F.when(good[k] != "", good[k]) for k in spec.key])
+            counts = good.agg(keys.alias("keys")).first()["keys"], records.count()
+            for _, batch_id in batches:
+                session.write_text_file(spark, f"{tables}/_loaded/{name}/{batch_id}", "")
+            return (*folder, len(rows), counts[1], counts[0], "ok")
         except (HeaderError, ValueError) as e:
-            log.error("folder %s.%s failed: %s", b["namespace"], b["table_name"], e)
-            return (b["namespace"], b["table_name"], b["files"], None, None, "failed")
+            log.error("folder %s failed: %s", name, e)
+            return (*folder, len(rows), None, None, "failed")
 
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(landed)))) as pool:
-        out = list(pool.map(one, landed))
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(due)))) as pool:
+        out = list(pool.map(one, sorted(due)))
     return spark.createDataFrame(out, "namespace string, table_name string, files bigint, "
                                       "records bigint, keys bigint, status string")

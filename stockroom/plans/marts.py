@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions.keys import surrogate_key
+from stockroom.operators.store import KeyedTable, Merged
 from stockroom.sources.tables import sales_tables
 
 ORDER_STATUS_NAMES = {
@@ -336,17 +337,16 @@ def run_obt_sales_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_fact(spark: SparkSession, order_headers: DataFrame, order_details: DataFrame,
-                     table_root: str, state_path: str, upper: str | None = None) -> int | None:
+                     table_root: str, state_path: str, upper: str | None = None) -> Merged | None:
     """Transform only orders changed since the last run and upsert them by sales_key.
 
     Orders with modifieddate at or after the recorded high-water mark (and before
     ``upper`` when given) are transformed with their lines and upserted. The new mark
-    (``upper``, or just past the newest change seen) is recorded after the write. A run
-    with no new rows writes nothing. Returns the table version written, if any.
+    (``upper``, or the newest change seen) is recorded after the write. Orders changed at
+    exactly that time are read again by the next run, as more of them may still arrive;
+    rows already stored change nothing. Returns what the merge did, if there were orders.
     """
     from stockroom import session
-    from stockroom.operators.merge import upsert
-    from stockroom.operators.store import VersionedTable
     state = session.read_text_file(spark, state_path)
     mark = json.loads(state)["mark"] if state else None
     changed = order_headers
@@ -357,26 +357,21 @@ def incremental_fact(spark: SparkSession, order_headers: DataFrame, order_detail
     newest = changed.agg(F.max("modifieddate").alias("m")).first()["m"]
     if newest is None:
         return None
-    table = VersionedTable(spark, table_root)
-    batch = fct_sales(changed, order_details)
-    version = table.write(upsert(table.read(), batch, ["sales_key"], [F.lit(0)]))
-    new_mark = upper if upper is not None else (
-        (newest + dt.timedelta(microseconds=1)).isoformat(sep=" "))
-    session.write_text_file(spark, state_path, json.dumps({"mark": new_mark}))
-    return version
+    merged = KeyedTable(spark, table_root, ["sales_key"]).upsert(fct_sales(changed, order_details), [F.lit(0)])
+    session.write_text_file(spark, state_path, json.dumps({"mark": upper or newest.isoformat(sep=" ")}))
+    return merged
 
 
 def run_incremental_fct_sales(spark: SparkSession, data_dir: str,
                               first_upper: str = "2024-07-01 00:00:00") -> DataFrame:
     """First run: orders changed before ``first_upper``; second run: everything since."""
     from stockroom import session
-    from stockroom.operators.store import VersionedTable
     t = sales_tables(spark, data_dir)
     work = session.scratch_dir(spark, "incremental_fct_sales")
     root, state = f"{work}/fct_sales", f"{work}/state/high_water_mark.json"
     incremental_fact(spark, t["order_headers"], t["order_details"], root, state, first_upper)
     incremental_fact(spark, t["order_headers"], t["order_details"], root, state)
-    return VersionedTable(spark, root).read()
+    return KeyedTable(spark, root, ["sales_key"]).read()
 
 
 def sales_lines(spark: SparkSession, data_dir: str, dims=tuple(STAR),

@@ -20,7 +20,7 @@ text in ``_raw`` when ``keep_raw`` is set, for repair or setting aside.
 from __future__ import annotations
 
 import csv
-import io
+import re
 from collections import Counter
 from functools import reduce
 
@@ -42,8 +42,12 @@ PY_CODECS = {"windows-31j": "cp932", "ms932": "cp932"}
 # One field of a record that has a comma put before it. The possessive quantifiers never step
 # back, so a record of any width takes linear time and constant stack.
 FIELD = ',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
+# A line with its end; only carriage returns and line feeds end one.
+LINE = re.compile(r"[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+")
 # Bytes read first when looking for a header; more follow until the header record ends.
 HEADER_BYTES = 1 << 16
+# Fields that a record may have at most. Spark's reader sets room aside for them, so small files get less.
+MOST_FIELDS = 1 << 20
 # Columns that readers and loaders add beside the data.
 LINEAGE = frozenset(("source_file", "source_row", "_file", "_blk", "_mid", "_first", "_width", "_pos", "_raw",
                      "_rec", "_run_date", "_batch_id", "_name"))
@@ -76,7 +80,7 @@ def data_columns(df: DataFrame) -> list[str]:
 def parse_header(text: str, skip_rows: int) -> tuple[list[str] | None, int, bool]:
     """The header after ``skip_rows`` preamble lines, the records up to and with it as a CSV
     reader counts them (blank lines are none), and whether more text follows it."""
-    lines = text.removeprefix("\ufeff").splitlines(keepends=True)
+    lines = LINE.findall(text.removeprefix("\ufeff"))
     preamble = sum(1 for record in csv.reader(lines[:skip_rows]) if record)
     rest = csv.reader(lines[skip_rows:])
     for record in rest:
@@ -88,80 +92,61 @@ def parse_header(text: str, skip_rows: int) -> tuple[list[str] | None, int, bool
 
 def header_frame(spark: SparkSession, paths: list[str], encoding: str = "utf-8",
                  skip_rows: int = 0) -> DataFrame:
-    """(path, header, records) of every file, read by executor tasks from each file's first bytes.
+    """(path, header, records, most) of every file, read by executor tasks from each file's first bytes.
 
     ``records`` counts the records up to the header. The header is null in a file without one.
+    No record of the file has more than ``most`` fields.
     """
     n = max(1, min(len(paths), spark.sparkContext.defaultParallelism * 4))
     listing = spark.createDataFrame([(p,) for p in paths], "path string").repartition(n)
     codec = PY_CODECS.get(encoding.lower(), encoding)
 
-    def head(path: str) -> tuple[list[str] | None, int]:
+    def head(path: str) -> tuple[list[str] | None, int, int]:
         limit = HEADER_BYTES
         while True:
             data = _open_bytes(path, limit)
             header, records, more = parse_header(data.decode(codec, errors="replace"), skip_rows)
             if more or len(data) < limit:
-                return header, records
+                return header, records, min(len(data) + 1, MOST_FIELDS) if len(data) < limit else MOST_FIELDS
             limit *= 4
 
     def heads(batches):
         for pdf in batches:
             found = [head(p) for p in pdf["path"]]
-            yield pd.DataFrame({"path": pdf["path"], "header": [h for h, _ in found],
-                                "records": [n for _, n in found]})
-
-    return listing.mapInPandas(heads, "path string, header array<string>, records long")
-
-
-def read_headers(spark: SparkSession, paths: list[str], encoding: str = "utf-8",
-                 skip_rows: int = 0) -> dict[str, tuple[list[str] | None, int]]:
-    """Header of every file and the records up to it (one small row per file reaches the driver)."""
-    if not paths:
-        return {}
-    rows = header_frame(spark, paths, encoding, skip_rows).collect()
-    return {r["path"]: (list(r["header"]) if r["header"] is not None else None, r["records"]) for r in rows}
-
-
-def harmonize(headers: list[tuple[str, list[str]]]) -> tuple[list[str], dict[str, list[str]]]:
-    """Unified column list (first-seen order over files in path order) and each file's
-    positional output names. Repeated names become name_1..name_k in every file."""
-    most: Counter = Counter()
-    for _, h in headers:
-        for name, c in Counter(h).items():
-            most[name] = max(most[name], c)
-    raw_names = set(most)
-    columns: list[str] = []
-    seen: set[str] = set()
-    for _, h in headers:
-        for name in h:
-            if name in seen:
-                continue
-            seen.add(name)
-            if most[name] > 1:
-                new = [f"{name}_{j}" for j in range(1, most[name] + 1)]
-                clash = [x for x in new if x in raw_names]
-                if clash:
-                    raise HeaderError(f"renamed column {clash} collides with an existing column")
-                columns += new
-            else:
-                columns.append(name)
+            yield pd.DataFrame({"path": pdf["path"]} | {
+                name: [f[i] for f in found] for i, name in enumerate(("header", "records", "most"))})
+
+    return listing.mapInPandas(heads, "path string, header array<string>, records long, most int")
+
+
+def header_groups(heads: DataFrame) -> DataFrame:
+    """One row for each distinct header: its columns, records before the data, most fields and files.
+
+    A column has the name it gets in the result, where any file repeats it with its number, and
+    ``place``: the file and position that first had it.
+    """
+    cells = heads.select("path", "records", "most", F.posexplode("header").alias("at", "name"))
+    named = Window.partitionBy("name")
+    cells = (cells.withColumn("copy", F.row_number().over(Window.partitionBy("path", "name").orderBy("at")))
+             .withColumn("copies", F.max("copy").over(named))
+             .withColumn("place", F.min(F.struct("path", "at")).over(named)))
+    name = F.when(F.col("copies") > 1, F.concat_ws("_", "name", "copy")).otherwise(F.col("name"))
+    files = cells.groupBy("path", "records", "most").agg(
+        F.sort_array(F.collect_list(F.struct("at", "place", "copy", name.alias("name")))).alias("columns"))
+    return files.groupBy("columns", "records").agg(F.max("most").alias("most"),
+                                                   F.sort_array(F.collect_list("path")).alias("paths"))
+
+
+def all_columns(groups: list) -> list[str]:
+    """The columns of all headers together, each where it was first seen."""
+    columns = [name for _, name in sorted({((*c.place, c.copy), c.name) for g in groups for c in g["columns"]})]
     taken = [c for c in columns if c in LINEAGE]
     if taken:
         raise HeaderError(f"header names {taken} are those of lineage columns")
-    lowered = Counter(c.lower() for c in columns)
-    dups = [c for c in columns if lowered[c.lower()] > 1]
-    if dups:
-        raise HeaderError(f"column names differ only in case: {dups}")
-    per_file = {}
-    for path, h in headers:
-        count: Counter = Counter()
-        names = []
-        for name in h:
-            count[name] += 1
-            names.append(f"{name}_{count[name]}" if most[name] > 1 else name)
-        per_file[path] = names
-    return columns, per_file
+    seen = Counter(c.lower() for c in columns)
+    if len(seen) < len(columns):
+        raise HeaderError(f"column names collide: {[c for c in columns if seen[c.lower()] > 1]}")
+    return columns
 
 
 def java_charset(encoding: str) -> str:
@@ -169,14 +154,14 @@ def java_charset(encoding: str) -> str:
 
 
 def _scan(spark: SparkSession, paths: list[str], names: list[str], encoding: str,
-          header: bool, keep_raw: bool, multi_line: bool) -> DataFrame:
+          header: bool, keep_raw: bool, multi_line: bool, most: int) -> DataFrame:
     fields = [T.StructField(n, T.StringType()) for n in names]
     if keep_raw:
         fields.append(T.StructField("_raw", T.StringType()))
     reader = (spark.read.schema(T.StructType(fields))
               .option("header", header).option("multiLine", multi_line)
               .option("escape", '"').option("quote", '"').option("mode", "PERMISSIVE")
-              .option("maxColumns", max(20480, 4 * len(names)))
+              .option("maxColumns", max(most, len(names) + 1))
               .option("encoding", java_charset(encoding)))
     if keep_raw:
         reader = reader.option("columnNameOfCorruptRecord", "_raw")
@@ -221,7 +206,7 @@ def empty_frame(spark: SparkSession, columns: list[str], record_numbers: bool) -
 def read_csv_text(spark: SparkSession, paths: list[str], root: str | None = None,
                   encoding: str = "utf-8", skip_rows: int = 0, record_numbers: bool = False,
                   keep_raw: bool = False, multi_line: bool = True,
-                  columns: list[str] | None = None) -> DataFrame:
+                  columns: list[str] | None = None, by_name: bool = True) -> DataFrame:
     """Read CSV files (``.csv`` and ``.csv.gz`` alike) into one all-text DataFrame.
 
     Output: ``source_file`` (relative to ``root`` when given), ``source_row`` when
@@ -229,22 +214,24 @@ def read_csv_text(spark: SparkSession, paths: list[str], root: str | None = None
     first-seen order, the lineage columns ``_file``, ``_blk``, ``_mid``, and ``_first``
     (the record's value in its own file's first column). With
     ``keep_raw``, also ``_width`` (the file's header width), ``_pos`` (the fields in file
-    order) and ``_raw`` (raw text of records whose width differs from the header).
+    order) and ``_raw`` (raw text of records whose width differs from the header). Unless ``by_name``,
+    columns are called c0, c1 and so on by their place in each file, whatever the headers say.
     """
     if encoding.lower() not in ("utf-8", "utf8"):
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    heads = read_headers(spark, paths, encoding, skip_rows)
-    usable = [(p, h) for p, (h, _) in sorted(heads.items()) if h]
-    found, per_file = harmonize(usable)
+    groups = []
+    if paths:
+        heads = header_frame(spark, paths, encoding, skip_rows)
+        if not by_name:
+            heads = heads.withColumn("header", F.transform("header", lambda _, at: F.concat(F.lit("c"), at)))
+        groups = header_groups(heads).collect()
+    found = all_columns(groups)
     cols = found if columns is None else columns
     number = record_numbers or skip_rows > 0
-    if not usable:
+    if not groups:
         return empty_frame(spark, cols, number)
-    groups: dict[tuple, list[str]] = {}
-    for p, _ in usable:
-        groups.setdefault((tuple(per_file[p]), heads[p][1]), []).append(p)
-    scans = [_scan(spark, g, list(names), encoding, skip_rows == 0, keep_raw, multi_line)
-             .withColumn("_before", F.lit(before)) for (names, before), g in groups.items()]
+    scans = [_scan(spark, g["paths"], [c.name for c in g["columns"]], encoding, skip_rows == 0, keep_raw, multi_line,
+                   g["most"]).withColumn("_before", F.lit(g["records"])) for g in groups]
     df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
     for c in cols:
         if c not in df.columns:

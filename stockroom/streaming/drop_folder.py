@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockroom.operators.merge import drop_null_keys, upsert_newest
-from stockroom.operators.store import VersionedTable
+from stockroom.operators.merge import drop_null_keys
+from stockroom.operators.store import KeyedTable
 from stockroom.plans.landed import TableSpec, data_columns, split_wide
 from stockroom.sources.csv import HeaderError, read_csv_text
 
@@ -25,19 +25,14 @@ ORDER = ["_name", "_row"]
 
 def merge_files(spark: SparkSession, paths: list[str], spec: TableSpec, table_root: str,
                 batch_id: int) -> None:
-    table = VersionedTable(spark, table_root)
-    version = batch_id + 1
-    base = table.latest_before(version)
     if not paths:
-        if base is not None:
-            table.write(table.read(base), version)
         return
+    stored = KeyedTable(spark, table_root, spec.key).read()
     records = read_csv_text(spark, sorted(paths), encoding=spec.encoding,
                             skip_rows=spec.skip_rows, record_numbers=True, keep_raw=True)
     good, wide = split_wide(records)
     wide.select(F.col("_file").alias("source_file"), "source_row", "_raw").write.mode("overwrite") \
         .parquet(f"{table_root.rstrip('/')}/_rejected/batch={batch_id}")
-    stored = None if base is None else table.read(base)
     cols = data_columns(good.drop("fields", "changed", "too_wide"))
     if stored is not None:
         # A name the table already holds numbered (x_1, x_2 from a file that repeated it)
@@ -52,13 +47,7 @@ def merge_files(spark: SparkSession, paths: list[str], spec: TableSpec, table_ro
     rows = (drop_null_keys(good, list(spec.key))
             .select(*cols, F.regexp_extract("_file", r"([^/]*?)(\.gz)?$", 1).alias("_name"),
                     F.col("source_row").alias("_row")))
-    if stored is not None:
-        for c in stored.columns:
-            if c not in rows.columns:
-                rows = rows.withColumn(c, F.lit(None).cast("string"))
-        stored = stored.select(*stored.columns, *[F.lit(None).cast("string").alias(c)
-                                                  for c in rows.columns if c not in stored.columns])
-    table.write(upsert_newest(stored, rows, list(spec.key), ORDER), version)
+    KeyedTable(spark, table_root, spec.key).upsert(rows, ORDER, newest=True)
 
 
 def start(spark: SparkSession, drop_dir: str, spec: TableSpec, table_root: str,
@@ -77,6 +66,6 @@ def start(spark: SparkSession, drop_dir: str, spec: TableSpec, table_root: str,
     return writer.start()
 
 
-def read_table(spark: SparkSession, table_root: str) -> DataFrame | None:
-    t = VersionedTable(spark, table_root).read()
+def read_table(spark: SparkSession, table_root: str, spec: TableSpec) -> DataFrame | None:
+    t = KeyedTable(spark, table_root, spec.key).read()
     return None if t is None else t.select(*[c for c in t.columns if c not in ORDER])

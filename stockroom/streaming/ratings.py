@@ -1,4 +1,4 @@
-"""Continuous ratings ingestion: each micro-batch is upserted into a versioned keyed table.
+"""Continuous ratings ingestion: each micro-batch is upserted into a keyed table.
 
 The table keeps each row's arrival-order lineage (batch id, source file, source row), and
 a merge replaces a stored row only with a row that comes later in that order. The final table is therefore the same whatever the grouping of batches into
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockroom.operators.merge import drop_null_keys, upsert_newest
-from stockroom.operators.store import VersionedTable
+from stockroom.operators.merge import drop_null_keys
+from stockroom.operators.store import KeyedTable
 
 RATING_ROWS_SCHEMA = ("batch_id string, run_date string, source_file string, source_row bigint, "
                       "userid string, movieid string, rating string, rated_at string, "
@@ -23,21 +23,13 @@ VALUES = ["userid", "movieid", "rating", "rated_at", "channel"]
 ARRIVAL = ["_batch_id", "_source_file", "_source_row"]
 
 
-def merge_micro_batch(spark: SparkSession, table_root: str, rows: DataFrame, batch_id: int) -> None:
-    """Upsert one micro-batch into version ``batch_id + 1`` of the table.
-
-    The merge starts from the newest version older than that, so a retried micro-batch
-    recomputes and rewrites the same version.
-    """
-    table = VersionedTable(spark, table_root)
-    version = batch_id + 1
+def merge_micro_batch(spark: SparkSession, table_root: str, rows: DataFrame) -> None:
+    """Upsert one micro-batch; a retried one finds its rows stored and changes nothing."""
     incoming = (drop_null_keys(rows, KEY)
                 .select(*VALUES, F.col("batch_id").alias("_batch_id"),
                         F.col("source_file").alias("_source_file"),
                         F.col("source_row").alias("_source_row")))
-    base = table.latest_before(version)
-    stored = None if base is None else table.read(base)
-    table.write(upsert_newest(stored, incoming, KEY, ARRIVAL), version)
+    KeyedTable(spark, table_root, KEY).upsert(incoming, ARRIVAL, newest=True)
 
 
 def start(spark: SparkSession, source_dir: str, table_root: str, checkpoint: str,
@@ -48,7 +40,7 @@ def start(spark: SparkSession, source_dir: str, table_root: str, checkpoint: str
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_dir))
     writer = (stream.writeStream.foreachBatch(
-        lambda df, bid: merge_micro_batch(spark, table_root, df, bid))
+        lambda df, _: merge_micro_batch(spark, table_root, df))
         .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -56,7 +48,7 @@ def start(spark: SparkSession, source_dir: str, table_root: str, checkpoint: str
 
 def read_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The ingested ratings table (text values, lineage dropped)."""
-    t = VersionedTable(spark, table_root).read()
+    t = KeyedTable(spark, table_root, KEY).read()
     if t is None:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in VALUES))
     return t.select(*VALUES)

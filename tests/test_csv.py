@@ -7,7 +7,7 @@ import io
 import pytest
 
 from stockroom.plans import raw_files
-from stockroom.sources.csv import HeaderError, harmonize, read_csv_text
+from stockroom.sources.csv import HeaderError, read_csv_text
 from tests.helpers import rows_of
 
 
@@ -67,14 +67,21 @@ def test_empty_folder_gives_no_rows(spark, tmp_path):
     assert raw_files.read_raw_csv(spark, str(tmp_path), "none/*.csv").count() == 0
 
 
-def test_harmonize_rules():
-    cols, per_file = harmonize([("f1", ["k", "a", "a"]), ("f2", ["b", "a", "k"])])
-    assert cols == ["k", "a_1", "a_2", "b"]
-    assert per_file["f2"] == ["b", "a_1", "k"]
+@pytest.mark.parametrize("headers", [["a,a", "a_1"], ["Id", "id"]])
+def test_headers_whose_columns_collide_are_an_error(spark, tmp_path, headers):
+    for i, header in enumerate(headers):
+        (tmp_path / f"{i}.csv").write_text(header + "\n1,2\n")
     with pytest.raises(HeaderError):
-        harmonize([("f1", ["a", "a"]), ("f2", ["a_1"])])
-    with pytest.raises(HeaderError):
-        harmonize([("f1", ["Id"]), ("f2", ["id"])])
+        read_csv_text(spark, [str(tmp_path / f"{i}.csv") for i in range(2)])
+
+
+def test_repeated_names_are_numbered_where_first_seen(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("k,a,a\n1,2,3\n")
+    (tmp_path / "2.csv").write_text("b,a,k\n4,5,6\n")
+    found = read_csv_text(spark, [str(tmp_path / "1.csv"), str(tmp_path / "2.csv")]).select("k", "a_1", "a_2", "b", "_first")
+    assert sorted(map(tuple, found.collect())) == [("1", "2", "3", None, "1"), ("6", "5", None, "4", "4")]
+    columns = read_csv_text(spark, [str(tmp_path / "1.csv"), str(tmp_path / "2.csv")]).columns
+    assert columns[1:5] == ["k", "a_1", "a_2", "b"]
 
 
 def test_trailing_comma_repair(spark, tmp_path):

@@ -1,13 +1,14 @@
 """Nothing is lost or numbered twice, whatever the size or the spelling of the input."""
 
 import csv
+import io
 
 import pytest
 from pyspark.sql import functions as F
 
 from stockroom.functions.keys import sequence_key
 from stockroom.functions.text import like
-from stockroom.operators.merge import upsert
+from stockroom.operators.merge import replace_by_keys, upsert
 from stockroom.plans import raw_files
 from stockroom.sources.csv import HeaderError
 
@@ -20,11 +21,11 @@ def test_sequence_numbers_have_no_gaps_beyond_the_range_sample(spark):
 
 
 @pytest.mark.parametrize("text", [
-    "\na,b\n1,2\n", "a,b\r\n1,x\r\n2,y\n", '"a\nb",c\n1,2\n', "_id,k\n1,2\n", ",".join(f"c{i}" for i in range(500)) + "\n"
+    "\na,b\n1,2\n", "a\x0cb,c\x85d,e\u2028f\n1,2,3\n", "a,b\r\n1,x\r\n2,y\n", '"a\nb",c\n1,2\n', "_id,k\n1,2\n", ",".join(f"c{i}" for i in range(500)) + "\n"
     + ",".join("1" * 500) + "\n"])
 def test_records_equal_those_of_a_plain_reader(spark, tmp_path, text):
     (tmp_path / "f.csv").write_bytes(text.encode())
-    header, *records = [r for r in csv.reader(text.replace("\r\n", "\n").splitlines(keepends=True)) if r]
+    header, *records = [r for r in csv.reader(io.StringIO(text.replace("\r\n", "\n"), newline="")) if r]
     found = raw_files.read_raw_csv(spark, str(tmp_path), "*.csv")
     assert found.columns == ["source_file", "source_row", *header]
     assert [list(r)[2:] for r in found.orderBy("source_row").collect()] == records
@@ -43,10 +44,10 @@ def test_a_header_named_like_lineage_is_an_error(spark, tmp_path):
 
 
 def test_very_wide_quoted_records_are_flagged(spark, tmp_path):
-    (tmp_path / "f.csv").write_text('a,b\n"x, ""y""",,\n' + ",".join(['"v"'] * 15_000) + "\n")
+    (tmp_path / "f.csv").write_text('a,b\n"x, ""y""",,\n' + ",".join(['"v"'] * 100_000) + "\n")
     rows = raw_files.repair_trailing_commas(spark, str(tmp_path), "*.csv").orderBy("source_row").collect()
     assert (rows[0].fields, rows[0].changed, rows[0].too_wide) == (['x, "y"', ""], True, False)
-    assert (len(rows[1].fields), rows[1].too_wide) == (15_000, True)
+    assert (len(rows[1].fields), rows[1].too_wide) == (100_000, True)
 
 
 def test_columns_differing_in_case_keep_their_values(spark):
@@ -56,6 +57,18 @@ def test_columns_differing_in_case_keep_their_values(spark):
     assert [tuple(r) for r in rows] == [("1", "4"), ("2", "5")]
 
 
+def test_replacing_columns_that_differ_in_case_keeps_their_values(spark):
+    old = spark.createDataFrame([("1", "5"), ("2", "5")], "k string, Rating string")
+    new = spark.createDataFrame([("1", "4")], "K string, rating string")
+    assert sorted(map(tuple, replace_by_keys(old, new, ["k"]).collect())) == [("1", "4"), ("2", "5")]
+
+
+def test_line_feeds_alone_end_preamble_lines(spark, tmp_path):
+    (tmp_path / "f.csv").write_bytes("one\x0cline\ntwo\u2028\na,b\n1,2\n".encode())
+    found = raw_files.read_encoded_csv(spark, str(tmp_path), "*.csv", "utf-8", 2)
+    assert [(r.source_row, r.a, r.b) for r in found.collect()] == [(1, "1", "2")]
+
+
 def test_a_backslash_in_a_pattern_is_plain_text(spark):
     rows = spark.createDataFrame([("a\\bc",), ("abc",)], "t string")
     assert [r.t for r in rows.where(like("t", "a\\b%")).collect()] == ["a\\bc"]

@@ -4,7 +4,11 @@ import datetime as dt
 import gzip
 import json
 
+import numpy as np
+import pytest
+
 from stockroom.plans import landed
+from stockroom.sources.csv import HeaderError
 from tests.helpers import rows_of
 
 NOW = dt.datetime(2026, 1, 5, 9, 30, tzinfo=dt.timezone.utc)
@@ -70,7 +74,16 @@ def test_sweep_reports_each_folder_and_does_not_reland(spark, tmp_path):
            for r in landed.sweep_drop_folders(spark, str(drop), land, tables, "20260105", NOW).collect()}
     assert got == {"links": (1, 3, 2, "ok"), "tags": (1, None, None, "failed")}
     again = landed.sweep_drop_folders(spark, str(drop), land, tables, "20260105", NOW).collect()
-    assert again == []
+    assert [(r.table_name, r.files, r.status) for r in again] == [("tags", 1, "failed")]  # still due
+    assert len(list((tmp_path / "landing").rglob("manifest.json"))) == 2
+    # New files add to the table, whether landed by this sweep or by one that stopped before loading.
+    write(drop / "drop/namespace=cinema/table=links/b.csv", b"movieId,imdbId\n4,6\n7,8\n")
+    landed.land_drop_files(spark, str(drop), land, "20260106", NOW, skip_landed=True)
+    write(drop / "drop/namespace=cinema/table=links/c.csv", b"movieId,imdbId\n9,9\n,1\n")
+    third = landed.sweep_drop_folders(spark, str(drop), land, tables, "20260107", NOW).collect()
+    assert [tuple(r) for r in third if r.status == "ok"] == [("cinema", "links", 2, 4, 3, "ok")]
+    stored = landed.stored_table(spark, landed.spec_for("cinema", "links"), f"{tables}/cinema/links").read()
+    assert rows_of(stored) == [("1", "3"), ("4", "6"), ("7", "8"), ("9", "9")]
 
 
 def test_dry_run_writes_nothing(spark, tmp_path):
@@ -96,6 +109,13 @@ def test_replay_since_equals_loading_everything(spark, tmp_path):
     again = landed.load_landed(spark, str(root), spec, table, since="20250201")
     assert rows_of(again) == rows_of(full)
     assert rows_of(landed.load_landed(spark, str(root), spec, table, since="20250201")) == rows_of(full)
+    assert rows_of(landed.load_landed(spark, str(root), spec, table, since="20990101")) == rows_of(full)
+    assert landed.load_landed(spark, str(root), spec, since="20990101").count() == 0
+    # An earlier delivery restored: its rows replace later ones, all others stay.
+    restored = landed.load_named_batch(spark, str(root), spec, table, "20250101")
+    assert rows_of(restored) == [("1", "11", "100.0"), ("2", "22", "200.0"), ("3", "33", "300.0")]
+    with pytest.raises(LookupError):
+        landed.load_named_batch(spark, str(root), spec, table, "20250102")
 
 
 def test_evolve_schema_appends_new_columns_in_first_seen_order(spark, tmp_path):
@@ -165,3 +185,36 @@ def test_manifests_are_written_sorted_by_path(spark, tmp_path):
     doc = json.loads((tmp_path / "m/drop/namespace=n/table=t/manifest.json").read_text())
     assert [(f["path"], f["size"], f["rows"]) for f in doc["files"]] == [
         ("drop/namespace=n/table=t/a.csv", 4, 1), ("drop/namespace=n/table=t/b.csv", 2, 0)]
+
+
+def test_replace_mode_equals_a_batch_by_batch_loop(spark, tmp_path):
+    rng, want = np.random.default_rng(6), []
+    root, spec = tmp_path / "tree", landed.TableSpec("cinema", "tags", ("userId", "movieId"), mode="replace",
+                                                     replace_keys=("userId",))
+    for day in range(1, 6):
+        rows = [(str(rng.integers(1, 7)), str(rng.choice(["", "1", "2", "3"])), f"{day}-{i}") for i in range(4)]
+        batch(root, "tags", f"2025010{day}", f"2025010{day}T000000Z_aaaaaaaa",
+              {"t.csv": "".join(f"{u},{m},{t}\n" for u, m, t in [("userId", "movieId", "tag"), *rows]).encode()})
+        last = {(u, m): (u, m, t) for u, m, t in rows if m}
+        want = [r for r in want if r[0] not in {u for u, _ in last}] + list(last.values())
+    assert rows_of(landed.load_landed(spark, str(root), spec)) == sorted(want)
+    table = str(tmp_path / "t")
+    for _ in range(2):
+        assert rows_of(landed.load_landed(spark, str(root), spec, table)) == sorted(want)
+    assert rows_of(landed.load_landed(spark, str(root), spec, table, since="20250105")) == sorted(want)
+    with pytest.raises(ValueError):
+        landed.TableSpec("cinema", "tags", ("userId",), mode="replace")
+    with pytest.raises(HeaderError):
+        landed.load_landed(spark, str(root), landed.TableSpec("cinema", "tags", ("userId",), mode="replace",
+                                                              replace_keys=("name",)))
+
+
+def test_rejected_records_keep_all_their_fields(spark, tmp_path):
+    # Made-up drop files with surplus fields; the second folder's headers collide, so it cannot be loaded.
+    write(tmp_path / "drop/namespace=cinema/table=links/a.csv", b'\xef\xbb\xbfa,b\r\n1,2,,\r\n"x, ""y""",, ,z\r\n1,2, \r\n')
+    write(tmp_path / "drop/namespace=cinema/table=other/a.csv", b"id,Id,id\n1,2,3,4\n1\n\n\"p\nq\",,,,r\n")
+    found = landed.rejected_records(spark, str(tmp_path), str(tmp_path / "quarantine"))
+    assert rows_of(found) == [("cinema", "links", "a.csv", 2, 2, ('x, "y"', "", " ", "z")),
+                              ("cinema", "links", "a.csv", 3, 2, ("1", "2", " ")),
+                              ("cinema", "other", "a.csv", 1, 3, ("1", "2", "3", "4")),
+                              ("cinema", "other", "a.csv", 3, 3, ("p\nq", "", "", "", "r"))]

@@ -139,15 +139,6 @@ def test_retention_plan(spark):
                    "20250805": (True, True, False), "20251735": (True, False, False)}
 
 
-def test_upsert_newest_ignores_older_rows(spark):
-    from stockroom.operators.merge import upsert_newest
-    target = spark.createDataFrame([("1", "new", "B2"), ("2", "x", "B1")], "k string, v string, b string")
-    batch = spark.createDataFrame([("1", "old", "B1"), ("2", "y", "B3"), ("3", "z", "B1")],
-                                  "k string, v string, b string")
-    got = rows_of(upsert_newest(target, batch, ["k"], ["b"]))
-    assert got == [("1", "new", "B2"), ("2", "y", "B3"), ("3", "z", "B1")]
-
-
 def test_materialize_and_scan(spark, tmp_path):
     from stockroom.operators.store import materialize, snapshot_table
     from stockroom.sources.tables import scan

@@ -36,9 +36,9 @@ def test_ratings_stream_restart(spark, tmp_path):
 def test_ratings_micro_batch_retry_is_idempotent(spark, tmp_path):
     table = str(tmp_path / "t")
     df = rating_rows(spark, [("B1", "1", "f", 1, "1", "1", "1", "1", None)])
-    ratings.merge_micro_batch(spark, table, df, 0)
-    ratings.merge_micro_batch(spark, table, rating_rows(spark, [("B2", "1", "f", 1, "1", "1", "2", "2", None)]), 1)
-    ratings.merge_micro_batch(spark, table, rating_rows(spark, [("B2", "1", "f", 1, "1", "1", "2", "2", None)]), 1)
+    ratings.merge_micro_batch(spark, table, df)
+    ratings.merge_micro_batch(spark, table, rating_rows(spark, [("B2", "1", "f", 1, "1", "1", "2", "2", None)]))
+    ratings.merge_micro_batch(spark, table, rating_rows(spark, [("B2", "1", "f", 1, "1", "1", "2", "2", None)]))
     assert rows_of(ratings.read_table(spark, table)) == [("1", "1", "2", "2", None)]
 
 
@@ -69,5 +69,5 @@ def test_drop_folder_stream_loads_in_name_order(spark, tmp_path):
     # A file named earlier that arrives later does not override later-named files.
     (drop / "a.csv").write_bytes(b"v,k\nearly,1\nfirst,4\n")
     drop_folder.start(spark, str(drop), spec, table, ckpt).awaitTermination()
-    got = rows_of(drop_folder.read_table(spark, table).select("k", "v"))
+    got = rows_of(drop_folder.read_table(spark, table, spec).select("k", "v"))
     assert got == [("1", "late"), ("2", "x"), ("4", "first")]
