@@ -65,8 +65,8 @@ def test_incremental_rerun_changes_nothing(spark, sf01, tmp_path):
     from stockroom.sources.tables import sales_tables
     t = sales_tables(spark, sf01)
     root, state = str(tmp_path / "f"), str(tmp_path / "hwm.json")
-    assert marts.incremental_fact(spark, t["order_headers"], t["order_details"], root, state) == 1
-    assert marts.incremental_fact(spark, t["order_headers"], t["order_details"], root, state) is None
+    assert marts.incremental_fact(spark, t["order_headers"], t["order_details"], root, state).inserted > 0
+    assert marts.incremental_fact(spark, t["order_headers"], t["order_details"], root, state) == (0, 0, 0)
 
 
 def test_build_warehouse_reports_43_tests(spark, sf01, tmp_path):
