@@ -140,6 +140,8 @@ def run_token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     write_records(spark.read.parquet(f"{data_dir}/documents.parquet"), f"{folder}/files",
                   tokenizer_path("byte_bpe_50k.json"))
     starts = file_starts(write_index(spark, f"{folder}/files", f"{folder}/index"))
-    return (read_records(spark, f"{folder}/files").join(starts, "file")
-            .select(F.col("key").alias("doc_id"), (F.col("first") + F.col("before")).alias("start"), "n_tokens",
-                    F.crc32("ids").alias("ids_crc32")))
+    # The ids are summed up before the join, so they take part in no shuffle.
+    read = read_records(spark, f"{folder}/files").withColumn("ids", F.crc32("ids"))
+    return read.join(starts, "file").select(
+        F.col("key").alias("doc_id"), (F.col("first") + F.col("before")).alias("start"), "n_tokens",
+        F.col("ids").alias("ids_crc32"))
