@@ -160,3 +160,11 @@ def test_seed_without_line_breaks_is_split_among_tasks(spark, tmp_path):
         assert sorted(map(tuple, seed.collect())) == [(i, f"n{i}") for i in range(2000)]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_inferred_types_and_values(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,score,day,name\n1,2.5,2025-01-02,"x, ""y"""\n2,3,2025-01-03,NA\n')
+    found = raw_files.read_csv_inferred(spark, str(tmp_path), "*.csv")
+    assert [kind for _, kind in found.dtypes] == ["int", "double", "date", "string"]
+    assert sorted((r.id, r.score, str(r.day), r.name) for r in found.collect()) == [
+        (1, 2.5, "2025-01-02", 'x, "y"'), (2, 3.0, "2025-01-03", "NA")]

@@ -95,3 +95,22 @@ def test_verify_manifests_matches_brute_force(spark, folder, request):
     got = sorted(rows_of(landing.run_verify_manifests(spark, data_dir)),
                  key=lambda r: tuple(str(x) for x in r))
     assert got == brute_verify(data_dir)
+
+
+def test_compressed_copies_hold_the_same_bytes(spark, tmp_path):
+    from stockroom.operators.landing import compress_batches
+    folder = "landing/namespace=n/table=t/run_date={0}/batch_id=b{0}/parts/"
+    old, new = folder.format("20250101"), folder.format("20250102")
+    contents = {f"{old}a.csv": b"k\n1\n", f"{old}b.csv": b"k\n2\n", f"{old}b.csv.gz": gzip.compress(b"k\n3\n"),
+                f"{old}empty.csv": b"", f"{old}note.txt": b"x", f"{new}a.csv": b"k\n4\n"}
+    files = spark.createDataFrame([(p, len(c), None, bytearray(c)) for p, c in contents.items()],
+                                  "path string, size bigint, modified_at timestamp_ntz, content binary")
+    marks = spark.createDataFrame([("n", "t", "20250101", "b20250101", True), ("n", "t", "20250102", "b20250102", False)],
+                                  "namespace string, table_name string, run_date string, batch_id string, compress boolean")
+    found = {r.path: tuple(r)[1:] for r in compress_batches(files, marks, str(tmp_path)).collect()}
+    md5 = {text: hashlib.md5(text).hexdigest() for text in (b"k\n1\n", b"k\n2\n", b"k\n3\n", b"")}
+    assert found == {f"{old}a.csv": (f"{old}a.csv.gz", True, 4, md5[b"k\n1\n"], md5[b"k\n1\n"]),
+                     f"{old}b.csv": (f"{old}b.csv.gz", False, 4, md5[b"k\n2\n"], md5[b"k\n3\n"]),
+                     f"{old}empty.csv": (f"{old}empty.csv.gz", True, 0, md5[b""], md5[b""])}
+    written = {str(p.relative_to(tmp_path)): gzip.decompress(p.read_bytes()) for p in tmp_path.rglob("*.gz")}
+    assert written == {f"{old}a.csv.gz": b"k\n1\n", f"{old}empty.csv.gz": b""}
