@@ -9,7 +9,6 @@ them only when their measured size is under the threshold.
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
