@@ -6,8 +6,9 @@ band, and documents that agree in a band are candidates. An estimate corrected f
 agreement drops most false ones, and full shingle sets confirm every link.
 
 Texts with equal shingle sets are one class and take part once. Within a band's bucket all members
-are first compared with one leader. Where a bucket still spans several components, its members' full
-sets are intersected in blocks, and a block returns no more links than it takes to join components.
+are first compared with one leader, and large buckets with further ones while that joins many. Where a
+bucket still spans several components, its members' full sets are intersected in blocks, and a block
+returns no more links than it takes to join components.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm.components import connected_components, saved
@@ -35,6 +36,8 @@ SLICE_ROWS = 1 << (64 - HASH_BITS)
 ERRORS = 5
 #: Members and shingles of a bucket in one block at most, on average. Two blocks are compared at once.
 BLOCK_ROWS, BLOCK_SHINGLES = 1000, 1_000_000
+#: Large buckets get new leaders while each leaves at most this share of the members apart that were so before.
+SETTLING = 0.9
 #: For each register a fixed random order of registers to borrow from when it is empty.
 DONORS = (mix(np.arange(1, REGISTERS * 4096 + 1)) % np.uint64(REGISTERS)).astype(np.int64).reshape(4096, REGISTERS)
 
@@ -195,11 +198,45 @@ def joining_links(texts: pa.Array, component: np.ndarray) -> list[tuple[int, int
     return links
 
 
+def unsettled(buckets: DataFrame, labels: DataFrame, members: DataFrame) -> DataFrame:
+    """The members of each bucket that spans several components, as (bucket, id, component, main, rest_blocks, main_blocks).
+
+    ``main`` is the component that most of the bucket's members belong to. They make ``main_blocks``
+    blocks of bounded size, and all others ``rest_blocks``.
+    """
+    placed = buckets.where("size > 2").select("bucket", "id").join(labels.withColumnRenamed("node", "id"), "id", "left").join(
+        members.select("id", "n_shingles"), "id").withColumn("component", F.coalesce("component", "id"))
+    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("weight"))
+    main = F.max(F.struct("size", "component", "weight"))
+    sizes = parts.groupBy("bucket").agg(main.alias("most"), F.sum("size").alias("size"), F.sum("weight").alias("weight"))
+    rest = (F.col("size") - F.col("most.size"), F.col("weight") - F.col("most.weight"))
+
+    def blocks(size: Column, weight: Column) -> Column:
+        return F.greatest(F.ceil(size / BLOCK_ROWS), F.ceil(weight / BLOCK_SHINGLES)).cast("int")
+
+    return placed.drop("n_shingles").join(sizes.where(rest[0] > 0).select(
+        "bucket", F.col("most.component").alias("main"), blocks(*rest).alias("rest_blocks"),
+        blocks(F.col("most.size"), F.col("most.weight")).alias("main_blocks")), "bucket")
+
+
+def dealt_to_blocks(open_: DataFrame) -> DataFrame:
+    """The members of unsettled buckets once for each pair (i, j) of blocks that they take part in.
+
+    Members of the main component are joined already, so their blocks meet only those of the rest, and
+    copies grow with the bucket, not with its square. The rest's blocks, numbered first, also meet each other.
+    """
+    is_main, own = F.col("component") == F.col("main"), F.xxhash64("id")
+    block = F.when(is_main, F.col("rest_blocks") + F.pmod(own, "main_blocks")).otherwise(F.pmod(own, "rest_blocks"))
+    last = F.when(is_main, F.col("rest_blocks")).otherwise(F.col("rest_blocks") + F.col("main_blocks")) - 1
+    met = open_.withColumn("block", block.cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    return met.where("block <> other").select("bucket", F.least("block", "other").alias("i"),
+                                              F.greatest("block", "other").alias("j"), "id", "component")
+
+
 def across_components(open_: DataFrame, docs: DataFrame, key: str) -> DataFrame:
     """Links that join the components which meet in a bucket, found by their full shingle sets.
 
-    ``open_`` has bucket, id, component, size and weight (the bucket's shingles). A large bucket is dealt
-    to blocks, and each pair of blocks is a group of its own, so no task holds more than two blocks.
+    Each pair of blocks is a group of its own, so no task holds more than two blocks.
     """
     kind = open_.schema["id"].dataType.simpleString()
 
@@ -210,14 +247,8 @@ def across_components(open_: DataFrame, docs: DataFrame, key: str) -> DataFrame:
         ids = rows.column("id")
         return pa.table({c: ids.take(pa.array([link[i] for link in links], pa.int64())) for i, c in enumerate("ab")})
 
-    blocks = F.greatest(F.ceil(F.col("size") / BLOCK_ROWS), F.ceil(F.col("weight") / BLOCK_SHINGLES)).cast("int")
-    dealt = open_.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    # Of several blocks every two meet, which brings each block's own members together as well.
-    dealt = dealt.withColumn("other", F.explode(F.expr(
-        "if(blocks = 1, array(0), filter(sequence(0, blocks - 1), x -> x <> block))")))
     texts = docs.select(F.col(key).alias("id"), F.col("text").cast("string").alias("text"))
-    dealt = dealt.join(texts, "id").select("bucket", F.least("block", "other").alias("i"),
-                                           F.greatest("block", "other").alias("j"), "id", "component", "text")
+    dealt = dealt_to_blocks(open_).join(texts, "id").select("bucket", "i", "j", "id", "component", "text")
     return dealt.groupBy("bucket", "i", "j").applyInArrow(run, f"a {kind}, b {kind}").distinct()
 
 
@@ -249,14 +280,23 @@ def link_classes(members: DataFrame, docs: DataFrame, key: str) -> DataFrame:
         "id", F.xxhash64("band", "value").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1")
     buckets = saved(banded.join(shared, "bucket"), "buckets")
-    pairs = buckets.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    links = saved(confirmed(saved(likely(pairs, members), "likely"), docs, key), "confirmed")
-    labels = saved(connected_components(links), "labels")
-    placed = buckets.where("size > 2").join(labels.withColumnRenamed("node", "id"), "id", "left").join(
-        members.select("id", "n_shingles"), "id").withColumn("component", F.coalesce("component", "id"))
-    spread = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"),
-                                          F.sum("n_shingles").alias("weight")).where("x <> y").drop("x", "y")
-    more = saved(across_components(placed.join(spread, "bucket"), docs, key), "joining")
+    pairs = buckets.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b"))
+    links, before = None, None
+    while True:
+        found = saved(confirmed(saved(likely(pairs.distinct(), members), "likely"), docs, key), "confirmed")
+        links = saved(connected_components(found if links is None else links.union(found)), "labels")
+        open_ = saved(unsettled(buckets, links, members), "unsettled")
+        large = open_.where("rest_blocks + main_blocks > 2")
+        apart = large.where("component <> main").count()
+        if not apart or before is not None and apart > SETTLING * before:
+            break
+        before = apart
+        # Any member leads next, so the larger a part of the bucket, the sooner it is led by its own.
+        leaders = large.groupBy("bucket").agg(
+            F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(apart))).alias("leader"))
+        pairs = large.join(leaders, "bucket").where("component <> leader.component").select(
+            F.col("leader.id").alias("a"), F.col("id").alias("b"))
+    more = saved(across_components(open_, docs, key), "joining")
     return saved(connected_components(links.union(more)), "labels")
 
 
