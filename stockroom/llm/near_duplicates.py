@@ -269,7 +269,10 @@ def confirmed(pairs: DataFrame, docs: DataFrame, key: str) -> DataFrame:
                     good.append(100 * both >= SIMILAR_PERCENT * (len(one) + len(two) - both))
                 yield rows.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    texts = docs.select(F.col(key).alias("id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    # Few texts have a likely partner. The written ids let Spark see how few, and leave the others where they are.
+    paired = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired")
+    texts = docs.select(F.col(key).alias("id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).join(
+        paired, "id", "left_semi")
     found = (pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a"))
     return found.select("a", "b", "text_a", "text_b").mapInArrow(run, f"a {kind}, b {kind}")
 
