@@ -21,6 +21,9 @@ from stockroom.plans.landed import TableSpec, data_columns, split_wide
 from stockroom.sources.csv import HeaderError, read_csv_text
 
 ORDER = ["_name", "_row"]
+#: Files that one micro-batch takes at most. Each micro-batch merges into the whole table, so a folder
+#: of many small files is loaded in few of them.
+FILES_PER_BATCH = 1000
 
 
 def merge_files(spark: SparkSession, paths: list[str], spec: TableSpec, table_root: str,
@@ -51,7 +54,7 @@ def merge_files(spark: SparkSession, paths: list[str], spec: TableSpec, table_ro
 
 
 def start(spark: SparkSession, drop_dir: str, spec: TableSpec, table_root: str,
-          checkpoint: str, max_files_per_trigger: int = 1,
+          checkpoint: str, max_files_per_trigger: int = FILES_PER_BATCH,
           available_now: bool = True) -> StreamingQuery:
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     files = (spark.readStream.format("binaryFile").schema(schema)

@@ -71,3 +71,17 @@ def test_drop_folder_stream_loads_in_name_order(spark, tmp_path):
     drop_folder.start(spark, str(drop), spec, table, ckpt).awaitTermination()
     got = rows_of(drop_folder.read_table(spark, table, spec).select("k", "v"))
     assert got == [("1", "late"), ("2", "x"), ("4", "first")]
+
+
+def test_drop_folder_stream_merges_many_files_at_once(spark, tmp_path):
+    from stockroom.plans.landed import TableSpec
+    from stockroom.streaming import drop_folder
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    for i in range(6):
+        (drop / f"{i}.csv").write_text(f"k,v\n{i},own\nall,{i}\n")
+    spec, table = TableSpec("n", "t", ("k",)), tmp_path / "t"
+    drop_folder.start(spark, str(drop), spec, str(table), str(tmp_path / "c")).awaitTermination()
+    assert len(list((table / "_rejected").glob("batch=*"))) == 1
+    got = rows_of(drop_folder.read_table(spark, str(table), spec).select("k", "v"))
+    assert got == [*((str(i), "own") for i in range(6)), ("all", "5")]
