@@ -162,6 +162,24 @@ def test_seed_without_line_breaks_is_split_among_tasks(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_seed_is_split_unless_a_field_holds_a_line_break(spark, tmp_path):
+    types = {"id": "int", "name": "string"}
+    rows = [(i, f'n, "{i}"') for i in range(2000)]
+    body = "id,name\n" + "".join('{},"n, ""{}"""\n'.format(i, i) for i in range(2000))
+    (tmp_path / "plain.csv").write_text(body)
+    (tmp_path / "broken.csv").write_text(body + '2000,"two\n2001,lines"\n')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        seed = raw_files.load_seed(spark, str(tmp_path / "plain.csv"), types)
+        assert seed.rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, seed.collect())) == rows
+        seed = raw_files.load_seed(spark, str(tmp_path / "broken.csv"), types)
+        assert sorted(map(tuple, seed.collect())) == [*rows, (2000, "two\n2001,lines")]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_inferred_types_and_values(spark, tmp_path):
     (tmp_path / "a.csv").write_text('id,score,day,name\n1,2.5,2025-01-02,"x, ""y"""\n2,3,2025-01-03,NA\n')
     found = raw_files.read_csv_inferred(spark, str(tmp_path), "*.csv")
