@@ -182,20 +182,19 @@ def obt_sales(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     otherwise still run.
     """
     from stockroom.operators.merge import star_except
-    out = fact
-    attrs: list[str] = []
-    for name in STAR:
-        if name not in dims:
-            continue
+    used = [name for name in STAR if name in dims]
+    attrs = [c for name in used for c in dims[name].columns if c != STAR[name][1]]
+    # Keys travel as the 16 bytes that their 32 hex digits stand for.
+    keys = [fk for fk, _, _ in STAR.values()]
+    out = fact.withColumns({k: F.unhex(k) for k in ["sales_key", *keys]})
+    # Joins that may shuffle the fact come first, those that add the fewest columns leading, while its rows are narrow.
+    for name in sorted(used, key=lambda n: (STAR[n][2], len(dims[n].columns))):
         fk, dk, small = STAR[name]
-        dim = dims[name].withColumnRenamed(dk, fk)
-        dim = F.broadcast(dim) if small else dim
-        out = out.join(dim, fk, "left")
-        attrs += [c for c in dims[name].columns if c != dk]
+        dim = dims[name].withColumnRenamed(dk, fk).withColumn(fk, F.unhex(fk))
+        out = out.join(F.broadcast(dim) if small else dim, fk, "left")
     # Fact columns first, then each dimension's attributes; surrogate keys other than
     # sales_key are dropped.
-    keys = [fk for fk, _, _ in STAR.values()]
-    return star_except(out.select(*fact.columns, *attrs), *keys)
+    return star_except(out.withColumn("sales_key", F.lower(F.hex("sales_key"))).select(*fact.columns, *attrs), *keys)
 
 
 def star_dimensions(t: dict[str, DataFrame], names=tuple(STAR)) -> dict[str, DataFrame]:

@@ -92,3 +92,10 @@ def test_natural_id_lines_equal_the_star_join(spark, folder, request):
 def test_build_warehouse_matches_expected_sql(spark, sf01, tmp_path):
     out = marts.build_warehouse(spark, sf01, str(tmp_path / "wh"))
     assert_same(out, duck(sf01), marts_sql.WAREHOUSE_TESTS_SQL)
+
+
+def test_wide_table_is_widened_after_its_shuffles(spark, sf01):
+    plan = marts.run_obt_sales(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line and "_key#" in line]
+    # The outermost join comes first.
+    assert ["strategy=broadcast" in line for line in joins] == [True] * 3 + [False] * 3
