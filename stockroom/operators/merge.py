@@ -3,10 +3,10 @@
 Keys compare as exact text: '17', ' 17', '17.0' and '017' are four keys. "Last" follows a
 load order given as columns (for landed rows: run date, batch id, file, row).
 
-The new rows are cut to the last row per key with ``row_number() == 1``, which Spark
-plans with a partial group limit before the shuffle, so a key repeated many times (a hot
-user, a re-sent batch) is cut down on the map side. The stored table is then anti-joined
-with the new keys and the new rows are added.
+The new rows are dealt out by key and then cut to the last row per key. They are not sorted
+before the shuffle, as a task would then need memory for a whole piece of an input file,
+which may unpack to many times its size. The stored table is then anti-joined with the new
+keys and the new rows are added.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def dedupe_last_wins(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     """Keep the last row per key in ``order`` (all columns kept, nothing merged)."""
     require_columns(df, keys)
     w = Window.partitionBy(*keys).orderBy(*[c.desc() for c in _cols(order)])
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return df.repartition(*keys).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def evolve_columns(target_cols: list[str] | None, batch_cols: list[str],
