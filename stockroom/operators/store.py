@@ -106,7 +106,7 @@ class KeyedTable:
         row = F.struct(*[F.col(f"`{n}`") for n in (order if newest else schema.names)])
         differs = row > F.col("_held") if newest else row != F.col("_held")
         new = F.col("_held").isNull()
-        changed = (latest.join(stored.select(*self.keys, PART, row.alias("_held")), [*self.keys, PART], "left")
+        changed = (latest.join(stored.select(*self.keys, row.alias("_held")), self.keys, "left")
                    .where(new | differs).select(*latest.columns, new.alias("_new")).persist())
         counts = changed.groupBy(PART).agg(F.count_if("_new").alias("new"), F.count("*").alias("all")).collect()
         if changes:
