@@ -23,13 +23,17 @@ VALUES = ["userid", "movieid", "rating", "rated_at", "channel"]
 ARRIVAL = ["_batch_id", "_source_file", "_source_row"]
 
 
+def arrivals(rows: DataFrame) -> DataFrame:
+    """Rows with a key, dealt out by it before any sort, so no task sorts a whole piece of an input file."""
+    return (drop_null_keys(rows, KEY)
+            .select(*VALUES, F.col("batch_id").alias("_batch_id"),
+                    F.col("source_file").alias("_source_file"),
+                    F.col("source_row").alias("_source_row")).repartition(*KEY))
+
+
 def merge_micro_batch(spark: SparkSession, table_root: str, rows: DataFrame) -> None:
     """Upsert one micro-batch; a retried one finds its rows stored and changes nothing."""
-    incoming = (drop_null_keys(rows, KEY)
-                .select(*VALUES, F.col("batch_id").alias("_batch_id"),
-                        F.col("source_file").alias("_source_file"),
-                        F.col("source_row").alias("_source_row")))
-    KeyedTable(spark, table_root, KEY).upsert(incoming, ARRIVAL, newest=True)
+    KeyedTable(spark, table_root, KEY).upsert(arrivals(rows), ARRIVAL, newest=True)
 
 
 def start(spark: SparkSession, source_dir: str, table_root: str, checkpoint: str,

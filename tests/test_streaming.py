@@ -85,3 +85,11 @@ def test_drop_folder_stream_merges_many_files_at_once(spark, tmp_path):
     assert len(list((table / "_rejected").glob("batch=*"))) == 1
     got = rows_of(drop_folder.read_table(spark, str(table), spec).select("k", "v"))
     assert got == [*((str(i), "own") for i in range(6)), ("all", "5")]
+
+
+def test_ratings_are_sorted_only_after_the_shuffle(spark):
+    from stockroom.operators.merge import dedupe_last_wins
+    rows = rating_rows(spark, [("B1", "1", "f", 1, "1", "1", "1", "1", None)])
+    latest = dedupe_last_wins(ratings.arrivals(rows), ratings.KEY, ratings.ARRIVAL)
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(" Sort [") == 1 and plan.index(" Sort [") < plan.index("Exchange hashpartitioning")
