@@ -95,7 +95,7 @@ def registers(shingles: np.ndarray, edges: np.ndarray) -> np.ndarray:
 
 
 def signatures(rows: DataFrame) -> DataFrame:
-    """Each row's set size, a digest of its set, its registers and its bands, given its number, key and text."""
+    """Each row's set size, a digest of its set and its registers, given its number, key and text."""
     kind = rows.schema["key"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,17 +107,14 @@ def signatures(rows: DataFrame) -> DataFrame:
                     held = registers(shingles, edges)
                     total = np.append(np.uint64(0), np.cumsum(mix(shingles + np.uint64(1))))
                     other = np.append(np.uint64(0), np.cumsum(mix(shingles ^ np.uint64(0x5BD1E995A5A5A5A5))))
-                    bands = pa.array(held.view(np.int64).ravel())
-                    offsets = pa.array(np.arange(len(held) + 1, dtype=np.int32) * (REGISTERS // BAND_ROWS))
                     yield pa.RecordBatch.from_pydict({
                         "number": rows.column("number"), "key": rows.column("key"), "n_shingles": np.diff(edges),
                         "set_a": (total[edges[1:]] - total[edges[:-1]]).view(np.int64),
                         "set_b": (other[edges[1:]] - other[edges[:-1]]).view(np.int64),
-                        "registers": pa.array([r.tobytes() for r in held], pa.binary()),
-                        "bands": pa.ListArray.from_arrays(offsets, bands)})
+                        "registers": pa.array([r.tobytes() for r in held], pa.binary())})
 
     return rows.select("number", "key", "text").mapInArrow(
-        run, f"number long, key {kind}, n_shingles long, set_a long, set_b long, registers binary, bands array<long>")
+        run, f"number long, key {kind}, n_shingles long, set_a long, set_b long, registers binary")
 
 
 def chance_agreement(n: np.ndarray, m: np.ndarray) -> np.ndarray:
@@ -202,19 +199,27 @@ def unsettled(buckets: DataFrame, labels: DataFrame, members: DataFrame) -> Data
     """The members of each bucket that spans several components, as (bucket, id, component, main, rest_blocks, main_blocks).
 
     ``main`` is the component that most of the bucket's members belong to. They make ``main_blocks``
-    blocks of bounded size, and all others ``rest_blocks``.
+    blocks of bounded size, and all others ``rest_blocks``. Similar texts meet in many bands, so of
+    buckets with the same members only one is returned.
     """
-    placed = buckets.where("size > 2").select("bucket", "id").join(labels.withColumnRenamed("node", "id"), "id", "left").join(
-        members.select("id", "n_shingles"), "id").withColumn("component", F.coalesce("component", "id"))
-    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("weight"))
+    held = buckets.where("size > 2").groupBy("id").agg(F.collect_list("bucket").alias("buckets"))
+    placed = held.join(labels.withColumnRenamed("node", "id"), "id", "left").join(members.select("id", "n_shingles"), "id").select(
+        F.explode("buckets").alias("bucket"), "id", F.coalesce("component", "id").alias("component"), "n_shingles")
+    digests = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"digest_{i}") for i in range(2)]
+    parts = placed.groupBy("bucket", "component").agg(
+        F.count("*").alias("size"), F.sum("n_shingles").alias("weight"), *digests)
     main = F.max(F.struct("size", "component", "weight"))
-    sizes = parts.groupBy("bucket").agg(main.alias("most"), F.sum("size").alias("size"), F.sum("weight").alias("weight"))
+    sizes = parts.groupBy("bucket").agg(
+        main.alias("most"), F.sum("size").alias("size"), F.sum("weight").alias("weight"),
+        *(F.bit_xor(f"digest_{i}").alias(f"digest_{i}") for i in range(2)))
+    sizes = sizes.where("size > most.size").groupBy("digest_0", "digest_1", "size", "weight", "most").agg(
+        F.min("bucket").alias("bucket"))
     rest = (F.col("size") - F.col("most.size"), F.col("weight") - F.col("most.weight"))
 
     def blocks(size: Column, weight: Column) -> Column:
         return F.greatest(F.ceil(size / BLOCK_ROWS), F.ceil(weight / BLOCK_SHINGLES)).cast("int")
 
-    return placed.drop("n_shingles").join(sizes.where(rest[0] > 0).select(
+    return placed.drop("n_shingles").join(sizes.select(
         "bucket", F.col("most.component").alias("main"), blocks(*rest).alias("rest_blocks"),
         blocks(F.col("most.size"), F.col("most.weight")).alias("main_blocks")), "bucket")
 
@@ -233,6 +238,15 @@ def dealt_to_blocks(open_: DataFrame) -> DataFrame:
                                               F.greatest("block", "other").alias("j"), "id", "component")
 
 
+def texts_of(ids: DataFrame, docs: DataFrame, key: str) -> DataFrame:
+    """The (id, text) of the documents with these ids, which may repeat.
+
+    Few texts take part in any comparison. The written ids let Spark see how few, and leave the others where they are.
+    """
+    texts = docs.select(F.col(key).alias("id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    return texts.join(saved(ids.distinct(), "compared"), "id", "left_semi")
+
+
 def across_components(open_: DataFrame, docs: DataFrame, key: str) -> DataFrame:
     """Links that join the components which meet in a bucket, found by their full shingle sets.
 
@@ -247,8 +261,7 @@ def across_components(open_: DataFrame, docs: DataFrame, key: str) -> DataFrame:
         ids = rows.column("id")
         return pa.table({c: ids.take(pa.array([link[i] for link in links], pa.int64())) for i, c in enumerate("ab")})
 
-    texts = docs.select(F.col(key).alias("id"), F.col("text").cast("string").alias("text"))
-    dealt = dealt_to_blocks(open_).join(texts, "id").select("bucket", "i", "j", "id", "component", "text")
+    dealt = dealt_to_blocks(open_).join(texts_of(open_.select("id"), docs, key), "id").select("bucket", "i", "j", "id", "component", "text")
     return dealt.groupBy("bucket", "i", "j").applyInArrow(run, f"a {kind}, b {kind}").distinct()
 
 
@@ -269,18 +282,17 @@ def confirmed(pairs: DataFrame, docs: DataFrame, key: str) -> DataFrame:
                     good.append(100 * both >= SIMILAR_PERCENT * (len(one) + len(two) - both))
                 yield rows.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    # Few texts have a likely partner. The written ids let Spark see how few, and leave the others where they are.
-    paired = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired")
-    texts = docs.select(F.col(key).alias("id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).join(
-        paired, "id", "left_semi")
+    texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), docs, key)
     found = (pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a"))
     return found.select("a", "b", "text_a", "text_b").mapInArrow(run, f"a {kind}, b {kind}")
 
 
 def link_classes(members: DataFrame, docs: DataFrame, key: str) -> DataFrame:
     """The component of every class member that is linked to another, as (node, component)."""
-    banded = members.select("id", F.posexplode("bands").alias("band", "value")).select(
-        "id", F.xxhash64("band", "value").alias("bucket"))
+    width = 2 * BAND_ROWS
+    bands = [F.xxhash64(F.lit(i), F.substring("registers", i * width + 1, width)) for i in range(REGISTERS // BAND_ROWS)]
+    # Dealt out once, for the sizes of the buckets and for the join with them.
+    banded = members.select("id", F.explode(F.array(*bands)).alias("bucket")).repartition("bucket")
     shared = banded.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1")
     buckets = saved(banded.join(shared, "bucket"), "buckets")
     pairs = buckets.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b"))
@@ -316,9 +328,8 @@ def grouped(rows: DataFrame, key: str) -> DataFrame:
     # The least key leads, then the least number; rows without a key come last.
     order = F.struct(F.col("key").isNull().alias("keyless"), "key", "number")
     classes = saved(signed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(
-        F.min(order).alias("first"), F.min_by("registers", "number").alias("registers"),
-        F.min_by("bands", "number").alias("bands")), "classes")
-    members = classes.select(F.col("first.number").alias("id"), "n_shingles", "registers", "bands")
+        F.min(order).alias("first"), F.min_by("registers", "number").alias("registers")), "classes")
+    members = classes.select(F.col("first.number").alias("id"), "n_shingles", "registers")
     labels = link_classes(members, rows, "number")
     firsts = classes.select("set_a", "set_b", "n_shingles", "first", F.col("first.number").alias("node"))
     leaders = firsts.join(labels, "node").groupBy("component").agg(F.min("first").alias("leader"))

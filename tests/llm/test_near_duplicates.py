@@ -59,3 +59,12 @@ def test_copies_for_blocks_grow_with_the_bucket(spark, monkeypatch):
     main, rest = 199, 2  # blocks of the one component, and of the 15 members apart from it
     assert {(r.i, r.j) for r in met} == {(0, 1), *((i, rest + j) for i in range(rest) for j in range(main))}
     assert sum(r["count"] for r in met) == 1985 * rest + 15 * (main + rest - 1)
+
+
+def test_buckets_with_the_same_members_are_compared_once(spark):
+    buckets = spark.createDataFrame([(b, i, 3) for b, ids in ((5, (1, 2, 3)), (6, (1, 2, 3)), (7, (1, 2, 4))) for i in ids],
+                                    "bucket long, id long, size long")
+    labels = spark.createDataFrame([(1, 1), (2, 1)], "node long, component long")
+    members = spark.range(1, 5).selectExpr("id", "50L as n_shingles")
+    found = near_duplicates.unsettled(buckets, labels, members).collect()
+    assert {(r.bucket, r.id, r.component) for r in found} == {(5, 1, 1), (5, 2, 1), (5, 3, 3), (7, 1, 1), (7, 2, 1), (7, 4, 4)}
