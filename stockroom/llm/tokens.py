@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 
 from stockroom.llm.words import SPACES, binary_array, mix, text_bytes
 
-#: Distinct chunks that a worker remembers, at about 50 bytes each, before it starts anew.
-REMEMBERED = 1_500_000
+#: Bytes of distinct chunks, with their ids and hashes, that a worker remembers before it starts anew.
+#: Most chunks take about 50, but one without spaces or stops can be as long as its text.
+REMEMBERED = 40 << 20
 #: First bytes of characters that may be white space, and control characters that some
 #: definitions count as such. No text is cut before them.
 MAYBE_SPACE = SPACES | np.isin(np.arange(256), [0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3])
@@ -81,6 +82,10 @@ class ChunkMemory:
         self.chunks = self.ids = pa.array([], pa.large_binary())
         self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
+    @property
+    def nbytes(self) -> int:
+        return sum(held.nbytes for held in (self.chunks, self.ids, self.hashes, self.places))
+
     def find(self, chunks: pa.Array, hashes: np.ndarray) -> np.ndarray:
         """The place of each chunk, or -1."""
         found = np.full(len(chunks), -1)
@@ -117,7 +122,7 @@ class ChunkEncoder:
 
     def chunk_ids(self, distinct: pa.Array) -> pa.Array:
         """The ids of each distinct chunk, as bytes."""
-        if len(self.memory.chunks) > REMEMBERED:
+        if self.memory.nbytes > REMEMBERED:
             self.memory = ChunkMemory()
         hashes = chunk_hashes(distinct)
         places = self.memory.find(distinct, hashes)

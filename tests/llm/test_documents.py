@@ -73,6 +73,14 @@ def test_ids_stay_the_same_when_the_memory_is_full(monkeypatch):
     assert encoder.encode(texts)[0].tolist() == first.tolist() and counts.sum() == len(first)
 
 
+def test_long_words_do_not_fill_the_memory(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 50_000)
+    encoder = tokens.LibraryEncoder(path("byte_bpe_50k.json"))
+    for i in range(30):  # made-up words of 10,000 letters
+        encoder.encode(pa.array([f"{i:04}".translate(str.maketrans("0123456789", "abcdefghij")) * 2500]))
+        assert encoder.memory.chunks.nbytes < 70_000
+
+
 def test_records_without_a_key_come_first_and_starts_cross_files(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(records, "RECORDS_PER_FILE", 2)
     rows = [(5, "five words are in here"), (None, "no key"), (2, None), (9, "two words"), (2, "x")]
