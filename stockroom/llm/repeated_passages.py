@@ -276,17 +276,20 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     compared, crowded = open_pieces.agg(F.count("*"), F.count_if("crowded")).first()
     if not compared:
         return spans
-    listed = open_pieces.groupBy("key", "mark").agg(
-        F.collect_list(F.struct("begin", "end", "anchor", "crowded")).alias("pieces"))
-    pieces = texts.join(listed, ["key", "mark"]).mapInArrow(
-        piece_texts, "key long, mark int, begin int, anchor int, crowded boolean, piece binary")
+
+    def texts_of(listed: DataFrame) -> DataFrame:
+        # All joins are parts of one query, in which Spark deals the texts out by key and mark only once.
+        lists = listed.groupBy("key", "mark").agg(
+            F.collect_list(F.struct("begin", "end", "anchor", "crowded")).alias("pieces"))
+        return texts.join(lists, ["key", "mark"]).mapInArrow(
+            piece_texts, "key long, mark int, begin int, anchor int, crowded boolean, piece binary")
+
     if crowded:
-        pieces = saved(pieces, "piece-texts")
-        strings = pieces.where("crowded")
+        strings = texts_of(open_pieces.where("crowded"))
         first = strings.groupBy("piece").agg(F.min("key").alias("first"))
         spans = spans.union(strings.join(first, "piece").where("key > first").select(
             "key", "mark", "begin", F.col("begin") + PASSAGE))
-        pieces = pieces.where("not crowded")
+    pieces = texts_of(open_pieces.where("not crowded"))
     groups = compared // COMPARED + 1
     dealt = pieces.select("key", "mark", "begin", "piece", F.pmod(F.hash("anchor"), F.lit(groups)).alias("part"))
     return spans.union(dealt.repartition(groups, "part").groupBy("part").applyInArrow(

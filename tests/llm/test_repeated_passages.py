@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 
@@ -39,17 +41,19 @@ def made_up_rows():
                               (70, long[7:] + "b" * 60), (-5, shared[2])]
 
 
+def crowd_early(monkeypatch, crowd):
+    """Count an anchor as crowded from ``crowd`` differing pieces on."""
+    settle = repeated_passages.settle_pieces
+    monkeypatch.setattr(repeated_passages, "CROWD", crowd)
+    # A function that its module no longer holds is sent to tasks whole, with the limit as it is here.
+    monkeypatch.setattr(repeated_passages, "settle_pieces", lambda rows: settle(rows))
+
+
 @pytest.mark.parametrize("crowd", [repeated_passages.CROWD, 3])
 def test_cuts_equal_a_plain_version(spark, monkeypatch, crowd):
     monkeypatch.setattr(repeated_passages, "COMPARED", 50)
     monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", 5000)
-    settle = repeated_passages.settle_pieces
-
-    def crowded_early(rows):  # the limit travels with the function, as tasks import the module afresh
-        repeated_passages.CROWD = crowd
-        return settle(rows)
-
-    monkeypatch.setattr(repeated_passages, "settle_pieces", crowded_early)
+    crowd_early(monkeypatch, crowd)
     rows = made_up_rows()
     docs = spark.createDataFrame([(key, text, "x", 0) for key, text in rows],
                                  "doc_id long, text string, mark string, begin int").repartition(3)
@@ -58,6 +62,19 @@ def test_cuts_equal_a_plain_version(spark, monkeypatch, crowd):
     assert repeated_passages.cut_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_texts_are_shuffled_once_though_anchors_are_crowded(spark, monkeypatch, tmp_path):
+    crowd_early(monkeypatch, 1)
+    spark.createDataFrame(made_up_rows(), "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cut = repeated_passages.cut_repeated_passages(spark.read.parquet(str(tmp_path / "docs")))
+        cut.collect()
+        plan = cut._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(re.findall(r"ReusedExchange \[key#\d+L?, mark#\d+, text#\d+\]", plan)) >= 2, plan
+
+
 def test_nearest_lesser_entries():
     values = np.random.default_rng(5).integers(0, 9, 300)
     want = [max((j for j in range(i) if values[j] < values[i]), default=-1) for i in range(300)]
