@@ -6,7 +6,7 @@ import json
 import re
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,13 +36,17 @@ class KeyedTable:
     commits that write the old files stay in place, so a stopped merge leaves the table readable;
     running it again completes it. The columns and the number of folders are kept in a small file
     beside them. One writer at a time is assumed, and rows read before a merge must be read again.
+
+    A new table can keep rows with one value of the column ``near`` together, if a key never changes
+    its value there. Rows dealt out by that column with ``deal`` can then be merged without moving.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str] | tuple[str, ...], parts: int = PARTS):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str] | tuple[str, ...], parts: int = PARTS,
+                 near: str | None = None):
         self.spark, self.root, self.keys = spark, root.rstrip("/"), list(keys)
         layout = session.read_text_file(spark, f"{self.root}/{LAYOUT}")
         layout = json.loads(layout) if layout else {"parts": parts, "schema": None}
-        self.parts = layout["parts"]
+        self.parts, self.near = layout["parts"], layout.get("near") if layout["schema"] else near
         self.schema = layout["schema"] and T.StructType.fromJson(layout["schema"])
 
     def _rows(self) -> DataFrame:
@@ -53,15 +57,18 @@ class KeyedTable:
         return self._rows().drop(PART) if self.schema else None
 
     def _placed(self, rows: DataFrame) -> DataFrame:
+        if self.near:
+            near = F.col(self.near).cast((self.schema or rows.schema)[self.near].dataType)
+            return rows.withColumn(PART, F.pmod(F.hash(near), F.lit(self.parts)))
         text = [F.col(f"`{k}`").cast("string") for k in self.keys]
         return rows.withColumn(PART, F.pmod(F.xxhash64(*text), F.lit(self.parts)).cast("int"))
 
-    def _write(self, rows: DataFrame, schema: T.StructType) -> None:
+    def _write(self, rows: DataFrame, schema: T.StructType, dealt: bool = False) -> None:
         if schema != self.schema:  # columns without values yet do no harm if the write stops
             self.schema = schema
             session.write_text_file(self.spark, f"{self.root}/{LAYOUT}",
-                                    json.dumps({"parts": self.parts, "schema": schema.jsonValue()}))
-        (rows.hint("rebalance", PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                                    json.dumps({"parts": self.parts, "near": self.near, "schema": schema.jsonValue()}))
+        ((rows if dealt else rows.hint("rebalance", PART)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PART).parquet(self.root))
 
     def _whole(self, rows: DataFrame, schema: T.StructType) -> DataFrame:
@@ -76,10 +83,10 @@ class KeyedTable:
         names = evolve_columns(self.schema.names, batch.columns, auto_add_columns)
         return batch, T.StructType([T.StructField(n, kinds[n]) for n in names])
 
-    def _first_load(self, rows: DataFrame) -> Merged:
+    def _first_load(self, rows: DataFrame, dealt: bool = False) -> Merged:
         schema = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema])
         counted = Observation()
-        self._write(self._placed(rows).observe(counted, F.count(F.lit(1)).alias("rows")), schema)
+        self._write(self._placed(rows).observe(counted, F.count(F.lit(1)).alias("rows")), schema, dealt)
         return Merged(self.parts, counted.get["rows"], 0)
 
     def upsert(self, batch: DataFrame, order: list, auto_add_columns: bool = True, newest: bool = False,
@@ -120,6 +127,41 @@ class KeyedTable:
         inserted = sum(r["new"] for r in counts)
         return Merged(len(counts), inserted, sum(r["all"] for r in counts) - inserted)
 
+    def deal(self, rows: DataFrame, column: str) -> DataFrame:
+        """Rows shuffled by ``column`` into a multiple of the number of folders.
+
+        Spark deals rows out by the same hash that places them in folders, so all rows of a task
+        belong to one folder.
+        """
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartition(-(-tasks // self.parts) * self.parts, column)
+
+    def upsert_dealt(self, batch: DataFrame, near: str) -> Merged:
+        """Insert and replace rows like ``upsert``, for a batch that may be as large as the table.
+
+        The batch has been dealt out by the column ``near`` and has one row for each key. Stored rows are
+        shuffled once, to meet it; nothing is shuffled to be written if the table keeps rows together by ``near``.
+        """
+        require_columns(batch, [*self.keys, near])
+        dealt = self.near == near  # else a task's rows belong to many folders
+        if self.schema is None:
+            return self._first_load(batch, dealt)
+        batch, schema = self._evolved(batch, True)
+        row = F.struct(*[F.col(f"`{n}`") for n in schema.names])
+        both = (self.deal(self._whole(self._rows(), schema), near).withColumn("_new", F.lit(False))
+                .unionByName(self._whole(self._placed(batch), schema).withColumn("_new", F.lit(True))))
+        versions = Window.partitionBy(near, *self.keys).orderBy(F.desc("_new"))
+        merged = (both.withColumns({"_at": F.row_number().over(versions), "_held": F.lead(row).over(versions)}).where("_at = 1")
+                  .withColumn("_did", F.when(F.col("_new") & F.col("_held").isNull(), "inserted")
+                              .when(F.col("_new") & (row != F.col("_held")), "changed"))
+                  .drop("_new", "_at", "_held").persist())
+        counts = merged.groupBy(PART).agg(*[F.count_if(F.col("_did") == d).alias(d) for d in ("inserted", "changed")]).where(
+            "inserted + changed > 0").collect()
+        if counts:
+            self._write(merged.where(F.col(PART).isin([r[PART] for r in counts])).drop("_did"), schema, dealt)
+        merged.unpersist()
+        return Merged(len(counts), sum(r["inserted"] for r in counts), sum(r["changed"] for r in counts))
+
     def replace(self, batch: DataFrame) -> None:
         """Put the batch's rows in place of all stored rows with their keys; here a key may have several rows."""
         require_columns(batch, self.keys)

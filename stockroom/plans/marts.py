@@ -147,16 +147,27 @@ def fct_sales(order_headers: DataFrame, order_details: DataFrame) -> DataFrame:
                              "status", "orderdate")
     d = order_details.select("salesorderid", "salesorderdetailid", "productid", "unitprice",
                              "orderqty")
-    return (d.join(h, "salesorderid", "inner")
-            .select(surrogate_key("salesorderid", "salesorderdetailid").alias("sales_key"),
-                    surrogate_key("productid").alias("product_key"),
-                    surrogate_key("customerid").alias("customer_key"),
-                    surrogate_key("creditcardid").alias("creditcard_key"),
-                    surrogate_key("shiptoaddressid").alias("ship_address_key"),
-                    surrogate_key("status").alias("order_status_key"),
-                    surrogate_key(F.to_date("orderdate")).alias("order_date_key"),
-                    "salesorderid", "salesorderdetailid", "unitprice", "orderqty",
-                    (F.col("unitprice") * F.col("orderqty")).alias("revenue")))
+    return d.join(h, "salesorderid", "inner").select(*fact_columns())
+
+
+def fact_columns() -> list[Column]:
+    """The columns of the fact, computed from those of an order line and its order."""
+    key, *measures = fact_measures()
+    return [key,
+            surrogate_key("productid").alias("product_key"),
+            surrogate_key("customerid").alias("customer_key"),
+            surrogate_key("creditcardid").alias("creditcard_key"),
+            surrogate_key("shiptoaddressid").alias("ship_address_key"),
+            surrogate_key("status").alias("order_status_key"),
+            surrogate_key(F.to_date("orderdate")).alias("order_date_key"),
+            *measures]
+
+
+def fact_measures() -> list[Column]:
+    """The fact's key and its columns that refer to no dimension."""
+    return [surrogate_key("salesorderid", "salesorderdetailid").alias("sales_key"),
+            *[F.col(c) for c in ("salesorderid", "salesorderdetailid", "unitprice", "orderqty")],
+            (F.col("unitprice") * F.col("orderqty")).alias("revenue")]
 
 
 FACT_MEASURES = ["sales_key", "salesorderid", "salesorderdetailid", "unitprice", "orderqty",
@@ -172,6 +183,10 @@ STAR = {
     "date": ("order_date_key", "date_key", True),
 }
 
+# dimension name -> the id that its key is hashed from
+NATURAL_IDS = {"product": "productid", "customer": "customerid", "credit_card": "creditcardid", "address": "addressid",
+               "order_status": "order_status", "date": "date_day"}
+
 
 def obt_sales(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """The wide sales table: every fact row with the attributes of the named dimensions.
@@ -197,6 +212,34 @@ def obt_sales(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return star_except(out.withColumn("sales_key", F.lower(F.hex("sales_key"))).select(*fact.columns, *attrs), *keys)
 
 
+def order_attributes(orders: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Orders with the attributes of their customer, card and ship-to address, found by natural ids."""
+    for name, own in (("credit_card", "creditcardid"), ("address", "shiptoaddressid"), ("customer", "customerid")):
+        orders = _with_dimension(orders, name, own, dims[name])
+    return orders
+
+
+def line_attributes(lines: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Order lines with the attributes of their product, status and order date, found by natural ids."""
+    for name, own in (("product", "productid"), ("order_status", "status"), ("date", F.to_date("orderdate"))):
+        lines = _with_dimension(lines, name, own, F.broadcast(dims[name]))
+    return lines
+
+
+def _with_dimension(rows: DataFrame, name: str, own: str | Column, dim: DataFrame) -> DataFrame:
+    """Rows with a dimension's columns, each named ``dimension.column``. Ids match where their hashed keys would: null
+    equals null."""
+    own = rows[own] if isinstance(own, str) else own
+    dim = dim.select(*[F.col(c).alias(f"{name}.{c}") for c in dim.columns if c != STAR[name][1]])
+    return rows.join(dim, own.eqNullSafe(F.col(f"`{name}.{NATURAL_IDS[name]}`")), "left")
+
+
+def wide_columns(dims: dict[str, DataFrame]) -> list[Column]:
+    """The columns of ``obt_sales``, taken from order lines with all attributes."""
+    attrs = [(name, c) for name in STAR for c in dims[name].columns if c != STAR[name][1]]
+    return [*fact_measures(), *[F.col(f"`{name}.{c}`").alias(c) for name, c in attrs]]
+
+
 def star_dimensions(t: dict[str, DataFrame], names=tuple(STAR)) -> dict[str, DataFrame]:
     """Build the requested dimensions from the export tables."""
     makers = {

@@ -64,3 +64,24 @@ def test_all_rows_of_a_key_are_replaced_together(spark, tmp_path):
     for rows in ([("a", 1), ("a", 2), ("b", 3)], [("a", 9), ("c", 4), ("c", 5)]):
         table.replace(spark.createDataFrame(rows, "user string, item int"))
     assert rows_of(table) == [("a", 9), ("b", 3), ("c", 4), ("c", 5)]
+
+
+@pytest.mark.parametrize("near", ["o", None])
+def test_dealt_merges_equal_a_dictionary(spark, tmp_path, near):
+    rng = np.random.default_rng(3)
+    want = {}
+    for batch in range(4):
+        table = KeyedTable(spark, str(tmp_path), ["k"], parts=7, near=near)
+        rows = {f"{o}-{i}": (f"{o}-{i}", int(o), rng.choice(["a", "b", None])) for o in rng.integers(0, 30, 12) for i in range(3)}
+        done = (len(rows.keys() - want.keys()), sum(k in want and want[k] != row for k, row in rows.items()))
+        want |= rows
+        frame = table.deal(spark.createDataFrame(list(rows.values()), "k string, o bigint, v string"), "o")
+        assert table.upsert_dealt(frame, "o")[1:] == done
+        assert rows_of(KeyedTable(spark, str(tmp_path), ["k"])) == sorted(want.values(), key=repr)
+
+
+def test_dealt_rows_of_a_task_belong_to_one_folder(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k"], parts=7, near="o")
+    rows = spark.range(5000).selectExpr("cast(id as string) k", "id div 3 o")
+    table.upsert_dealt(table.deal(rows, "o"), "o")
+    assert len(files(tmp_path)) == table.deal(rows, "o").rdd.getNumPartitions()

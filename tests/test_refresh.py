@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from stockroom.operators.store import KeyedTable
+from stockroom.operators.store import PART, KeyedTable
 from stockroom.plans import marts, refresh
 from stockroom.sources.tables import sales_tables
 from tests.helpers import norm, rows_of
@@ -39,6 +39,27 @@ def test_refresh_equals_building_anew(spark, sf01, tmp_path):
     assert spark.read.parquet(str(tmp_path / "column_tests")).count() == 43
 
 
+def test_lines_of_an_order_are_stored_together(spark, sf01, tmp_path):
+    tables = sales_tables(spark, sf01)
+    refresh.refresh_warehouse(spark, tables, str(tmp_path))
+    for name in ("fct_sales", "obt_sales"):
+        folders = spark.read.parquet(str(tmp_path / name)).groupBy("salesorderid").agg(F.count_distinct(PART).alias("n"))
+        assert folders.where("n > 1").count() == 0 and folders.count() > 1000
+    wide = marts.obt_sales(marts.fct_sales(tables["order_headers"], tables["order_details"]), marts.star_dimensions(tables))
+    assert KeyedTable(spark, str(tmp_path / "obt_sales"), ["sales_key"]).read().dtypes == wide.dtypes
+
+
+def test_the_last_changed_row_of_an_order_counts(spark, sf01, tmp_path):
+    tables = sales_tables(spark, sf01)
+    order = tables["order_headers"].join(tables["order_details"], "salesorderid", "left_semi").where("status is not null").limit(1)
+    later = order.withColumns({"status": F.lit(None).cast("smallint"), "modifieddate": F.lit("2031-01-01").cast("timestamp_ntz")})
+    lines = tables["order_details"].join(order, "salesorderid", "left_semi").count()
+    refresh.refresh_warehouse(spark, tables, str(tmp_path))
+    both = tables | {"order_headers": tables["order_headers"].unionByName(later)}
+    found = {r.model: (r.inserted, r.changed) for r in refresh.refresh_warehouse(spark, both, str(tmp_path)).collect()}
+    assert found["fct_sales"] == found["obt_sales"] == (0, lines)
+
+
 def test_late_orders_with_the_newest_change_time_are_loaded(spark, sf01, tmp_path):
     t = sales_tables(spark, sf01)
     newest = t["order_headers"].agg(F.max("modifieddate")).first()[0]
